@@ -1,16 +1,14 @@
-"""Reference SQL of the packaged jobs, for testing them against an independent engine.
-
-Each ``fleetlake/jobs/<name>.sql`` file states in DuckDB SQL what job ``<name>``
-returns, over the raw tables registered as views under their own names.
-"""
+"""Reference SQL of the packaged jobs, for testing them against an independent engine."""
 
 from __future__ import annotations
 
-from importlib import resources
+from fleetlake.jobs.reference_sql import REFERENCE_SQL, RUN_TIME_JOBS
+
 
+def reference_sql(include_run_time: bool = False) -> dict[str, str]:
+    """Job name -> DuckDB SQL over the raw tables registered as views under their names.
 
-def reference_sql() -> dict[str, str]:
-    """Job name -> DuckDB SQL text."""
-    folder = resources.files("fleetlake.jobs")
-    return {item.name.removesuffix(".sql"): item.read_text(encoding="utf-8")
-            for item in folder.iterdir() if item.name.endswith(".sql")}
+    Jobs whose rows carry their run time (``ingested_at``, ``built_at``) are left
+    out unless ``include_run_time``; their statements omit those columns.
+    """
+    return {name: sql for name, sql in REFERENCE_SQL.items() if include_run_time or name not in RUN_TIME_JOBS}

@@ -13,6 +13,7 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 # A combining mark (general category Mn), in Java regex syntax.
 COMBINING_MARK = r"\p{Mn}"
@@ -44,7 +45,7 @@ def accent_translation() -> tuple[str, str]:
     return "".join(source), "".join(target)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _nfd_strip_udf(values):
     return values.map(lambda v: None if v is None else _strip_marks(v))
 

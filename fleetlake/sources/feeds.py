@@ -38,7 +38,8 @@ def read_position_documents(spark: SparkSession, path: str, dataset: str = "posi
     the declared nested schema become NULL (a quoted vehicle id, for example);
     a truncated document gives NULL ``hr`` and ``l``.
     """
-    raw = spark.read.schema(schemas.POSITION_DOCUMENT).option("mode", "PERMISSIVE").json(path)
+    raw = (spark.read.schema(schemas.POSITION_DOCUMENT).option("mode", "PERMISSIVE")
+           .option("recursiveFileLookup", "true").json(path))
     return _with_landing(raw, dataset)
 
 
@@ -52,24 +53,34 @@ def read_line_stops(spark: SparkSession, path: str, schema: StructType = schemas
     return spark.read.schema(schema).option("multiLine", "true").json(path)
 
 
-def read_array_documents(spark: SparkSession, path: str, item_schema: StructType = schemas.CATALOG_HIT) -> DataFrame:
+def _whole_files(spark: SparkSession, path: str, partitioned: bool) -> DataFrame:
+    """One row per file with its whole text; nested folders are searched unless they are ``key=value`` partitions."""
+    reader = spark.read.option("wholetext", "true")
+    if not partitioned:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.text(path)
+
+
+def read_array_documents(spark: SparkSession, path: str, item_schema: StructType = schemas.CATALOG_HIT,
+                         partitioned: bool = False) -> DataFrame:
     """Each whole file parsed as a typed array; one row per element plus ``file_path``.
 
-    A malformed document parses to NULL and yields no rows.
+    A malformed document parses to NULL and yields no rows. ``partitioned`` reads a
+    ``key=value`` folder layout (the partition values become columns).
     """
-    docs = spark.read.option("wholetext", "true").text(path)
+    docs = _whole_files(spark, path, partitioned)
     parsed = docs.select(F.col("_metadata.file_path").alias("file_path"),
                          F.from_json("value", ArrayType(item_schema)).alias("items"))
     return parsed.select("file_path", F.inline("items"))
 
 
-def read_map_documents(spark: SparkSession, path: str, dataset: str = "paradas") -> DataFrame:
+def read_map_documents(spark: SparkSession, path: str, partitioned: bool = False) -> DataFrame:
     """Each whole file parsed as a map of line code text to stops; one row per entry.
 
     Columns: fetch_date (a ``fetch_date=`` folder, else the UTC date in the file name),
     line_code, stops (unchanged, empty and NULL kept), file_path.
     """
-    docs = spark.read.option("wholetext", "true").text(path)
+    docs = _whole_files(spark, path, partitioned)
     named_day = utc_date(capture_time_from_name(F.col("_metadata.file_name")))
     fetch_date = F.coalesce(F.col("fetch_date").cast("date"), named_day) if "fetch_date" in docs.columns else named_day
     parsed = docs.select(F.col("_metadata.file_path").alias("file_path"), fetch_date.alias("fetch_date"),

@@ -29,9 +29,14 @@ TIMETABLE = {
 }
 
 
-def read_back(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A stored table with its columns in their declared order (partition columns included)."""
-    return read_table(spark, path).select(*columns)
+def read_back(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """A stored table read with its declared schema, columns in their declared order."""
+    schema = schemas.STORED[table]
+    return read_table(spark, path, schema=schema).select(*schema.fieldNames())
+
+
+def stored(spark: SparkSession, path: str, table: str) -> DataFrame:
+    return read_table(spark, path, schema=schemas.STORED[table])
 
 
 # ---------------------------------------------------------------- loads
@@ -66,10 +71,13 @@ def load_line_stops(records: DataFrame, day: dt.date, path: str, as_of: dt.datet
     return {**read_obs.get, **written_obs.get}
 
 
-def load_timetable(spark: SparkSession, tables_dir: str, root: str, files: int | None = None) -> dict[str, str]:
-    """Replaces the five silver timetable tables under ``root``; returns their paths."""
+def load_timetable(spark: SparkSession, tables_dir: str, root: str, files: int | None = None,
+                   only: tuple[str, ...] | None = None) -> dict[str, str]:
+    """Replaces the silver timetable tables (all five, or ``only`` these) under ``root``; returns their paths."""
     paths = {}
     for name, (raw_name, build) in TIMETABLE.items():
+        if only is not None and name not in only:
+            continue
         paths[name] = f"{root}/{name}"
         replace_table(build(given(spark, tables_dir, raw_name)), paths[name], files=files)
     return paths
@@ -78,17 +86,17 @@ def load_timetable(spark: SparkSession, tables_dir: str, root: str, files: int |
 def load_dim_line(spark: SparkSession, lines_path: str, routes_path: str, day: dt.date, path: str,
                   as_of: dt.datetime | None = None) -> None:
     """Replaces the line dimension from one day's partition of the lines table and the routes table."""
-    lines = read_partition(spark, lines_path, "ref_date", day)
-    replace_table(gold.dim_line(lines, read_table(spark, routes_path), as_of), path)
+    lines = read_partition(spark, lines_path, "ref_date", day, schema=schemas.STORED["lines"])
+    replace_table(gold.dim_line(lines, stored(spark, routes_path, "routes"), as_of), path)
 
 
 def load_dim_stop(spark: SparkSession, timetable: dict[str, str], line_stops_path: str, path: str,
                   as_of: dt.datetime | None = None) -> DataFrame:
     """Replaces the stop dimension; returns its stop count, corridor stops and their percentage."""
-    dim = gold.dim_stop(read_table(spark, timetable["stops"]), read_table(spark, timetable["stop_times"]),
-                        read_table(spark, timetable["trips"]), read_table(spark, line_stops_path), as_of)
+    dim = gold.dim_stop(stored(spark, timetable["stops"], "stops"), stored(spark, timetable["stop_times"], "stop_times"),
+                        stored(spark, timetable["trips"], "trips"), stored(spark, line_stops_path, "line_stops"), as_of)
     replace_table(dim, path)
-    return corridor_share(read_table(spark, path))
+    return corridor_share(stored(spark, path, "dim_stop"))
 
 
 def load_fact(spark: SparkSession, positions_path: str, dim_line_path: str, path: str,
@@ -98,7 +106,8 @@ def load_fact(spark: SparkSession, positions_path: str, dim_line_path: str, path
     Reads all of the positions table, so a line added to the dimension later gets
     its older positions on the next run. Existing facts never change.
     """
-    fact = gold.fact_position(read_table(spark, positions_path), read_table(spark, dim_line_path), as_of)
+    fact = gold.fact_position(stored(spark, positions_path, "positions"), stored(spark, dim_line_path, "dim_line"),
+                              as_of)
     insert_missing(fact, path, schemas.SNAPSHOT_KEY, ["ref_date"], dedupe_batch=False, bound_by="snapshot_at")
 
 
@@ -108,7 +117,7 @@ def positions_silver_load(spark: SparkSession, tables_dir: str, target: str | No
     """Loads every landed position poll into the append-only positions table; returns the table."""
     target = target or new_run_dir(spark, "positions")
     load_positions(given(spark, tables_dir, "position_snapshots"), target)
-    return read_back(spark, target, schemas.POSITIONS)
+    return read_back(spark, target, "positions")
 
 
 def lines_silver_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -116,14 +125,14 @@ def lines_silver_load(spark: SparkSession, tables_dir: str, target: str | None =
     target = target or new_run_dir(spark, "lines")
     hits, _ = catalog_day(spark, tables_dir)
     load_lines(hits, target)
-    return read_back(spark, target, schemas.LINES)
+    return read_back(spark, target, "lines")
 
 
 def lines_history_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Catalogue load of every fetch day, each replacing only its own ``ref_date`` partition."""
     target = target or new_run_dir(spark, "lines_history")
     load_lines(given(spark, tables_dir, "line_catalog"), target, keep_history=True)
-    return read_back(spark, target, schemas.LINES)
+    return read_back(spark, target, "lines")
 
 
 def line_stops_silver_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -131,7 +140,7 @@ def line_stops_silver_load(spark: SparkSession, tables_dir: str, target: str | N
     target = target or new_run_dir(spark, "line_stops")
     records, day = stop_lists_day(spark, tables_dir)
     load_line_stops(records, day, target)
-    return read_back(spark, target, schemas.LINE_STOPS)
+    return read_back(spark, target, "line_stops")
 
 
 def timetable_silver_load(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -139,7 +148,7 @@ def timetable_silver_load(spark: SparkSession, tables_dir: str, root: str | None
     """Weekly timetable load of the five silver tables; returns (table_name, row_count) as stored."""
     root = root or new_run_dir(spark, "timetable")
     paths = load_timetable(spark, tables_dir, root, files)
-    counts = [read_table(spark, path).agg(F.count(F.lit(1)).alias("row_count"))
+    counts = [stored(spark, path, name).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name, path in paths.items()]
     out = counts[0]
     for c in counts[1:]:
@@ -147,36 +156,36 @@ def timetable_silver_load(spark: SparkSession, tables_dir: str, root: str | None
     return out
 
 
-def _timetable_table(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
+def _timetable_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     raw_name, build = TIMETABLE[name]
     target = new_run_dir(spark, name)
     replace_table(build(given(spark, tables_dir, raw_name)), target)
-    return read_back(spark, target, columns)
+    return read_back(spark, target, name)
 
 
 def routes_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the routes table: bus routes with normalised names and terminals."""
-    return _timetable_table(spark, tables_dir, "routes", schemas.ROUTES)
+    return _timetable_table(spark, tables_dir, "routes")
 
 
 def stops_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the stops table: normalised names and coordinates."""
-    return _timetable_table(spark, tables_dir, "stops", schemas.STOPS)
+    return _timetable_table(spark, tables_dir, "stops")
 
 
 def trips_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the trips table: one row per trip id."""
-    return _timetable_table(spark, tables_dir, "trips", schemas.TRIPS)
+    return _timetable_table(spark, tables_dir, "trips")
 
 
 def stop_times_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the stop times table: renamed columns, values unchanged."""
-    return _timetable_table(spark, tables_dir, "stop_times", schemas.STOP_TIMES)
+    return _timetable_table(spark, tables_dir, "stop_times")
 
 
 def shapes_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replaces the shapes table: points with distances rounded to centimetres."""
-    return _timetable_table(spark, tables_dir, "shapes", schemas.SHAPES)
+    return _timetable_table(spark, tables_dir, "shapes")
 
 
 def build_warehouse(spark: SparkSession, tables_dir: str, root: str, as_of: dt.datetime | None = None,
@@ -187,7 +196,8 @@ def build_warehouse(spark: SparkSession, tables_dir: str, root: str, as_of: dt.d
     load_positions(given(spark, tables_dir, "position_snapshots"), paths["positions"], as_of)
     hits, day = catalog_day(spark, tables_dir)
     load_lines(hits, paths["lines"], as_of)
-    paths.update(load_timetable(spark, tables_dir, f"{root}/timetable"))
+    paths.update(load_timetable(spark, tables_dir, f"{root}/timetable",
+                                only=None if with_stops else ("routes",)))
     load_dim_line(spark, paths["lines"], paths["routes"], day, paths["dim_line"], as_of)
     if with_stops:
         records, stops_day = stop_lists_day(spark, tables_dir)
@@ -202,26 +212,26 @@ def dim_line_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_dir(spark, "dim_line")
     hits, day = catalog_day(spark, tables_dir)
     load_lines(hits, f"{root}/lines")
-    paths = load_timetable(spark, tables_dir, f"{root}/timetable")
+    paths = load_timetable(spark, tables_dir, f"{root}/timetable", only=("routes",))
     load_dim_line(spark, f"{root}/lines", paths["routes"], day, f"{root}/dim_line")
-    return read_back(spark, f"{root}/dim_line", schemas.DIM_LINE)
+    return read_back(spark, f"{root}/dim_line", "dim_line")
 
 
 def dim_stop_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the stop dimension from the stored timetable and line-stops tables."""
     root = new_run_dir(spark, "dim_stop")
-    paths = load_timetable(spark, tables_dir, f"{root}/timetable")
+    paths = load_timetable(spark, tables_dir, f"{root}/timetable", only=("stops", "stop_times", "trips"))
     records, day = stop_lists_day(spark, tables_dir)
     load_line_stops(records, day, f"{root}/line_stops")
     load_dim_stop(spark, paths, f"{root}/line_stops", f"{root}/dim_stop")
-    return read_back(spark, f"{root}/dim_stop", schemas.DIM_STOP)
+    return read_back(spark, f"{root}/dim_stop", "dim_stop")
 
 
 def fact_position_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads positions on known lines into the fact table (one run on an empty table); returns it."""
     root = new_run_dir(spark, "fact")
     paths = build_warehouse(spark, tables_dir, root, with_stops=False)
-    return read_back(spark, paths["fact_position"], schemas.FACT_POSITION)
+    return read_back(spark, paths["fact_position"], "fact_position")
 
 
 def line_snapshot(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -229,7 +239,8 @@ def line_snapshot(spark: SparkSession, tables_dir: str, target: str | None = Non
     target = target or new_run_dir(spark, "line_snapshot")
     hits, day = catalog_day(spark, tables_dir)
     write_snapshot(silver.line_snapshot(hits, day), target, ["dt"], keep_history=True)
-    return (read_partition(spark, target, "dt", day).select(*schemas.LINE_SNAPSHOT)
+    return (read_partition(spark, target, "dt", day, schema=schemas.STORED["line_snapshot"])
+            .select(*schemas.LINE_SNAPSHOT)
             .orderBy(F.col("dt").desc(), F.col("line_id").asc_nulls_last()))
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetlake import schemas
 from fleetlake.jobs.common import given, report_day
-from fleetlake.jobs.loads import build_warehouse, load_positions, read_back
+from fleetlake.jobs.loads import build_warehouse, load_positions
 from fleetlake.session import new_run_dir
 from fleetlake.sinks.writers import ARCHIVE_PARTITIONS, land_raw, publish_tables
-from fleetlake.sources.tables import read_partition, read_table, read_with_fallback
+from fleetlake.sources.tables import read_partition, read_with_fallback
 
 # Feed datasets of the raw archive: source table, payload fields, the time that dates a document.
 ARCHIVE_FEEDS = {
@@ -42,7 +42,8 @@ def partition_read(spark: SparkSession, tables_dir: str, day: dt.date | str | No
     """One ``ref_date`` partition of the stored positions table."""
     target = new_run_dir(spark, "positions")
     load_positions(given(spark, tables_dir, "position_snapshots"), target)
-    return read_partition(spark, target, "ref_date", report_day(day)).select(*schemas.POSITIONS)
+    return (read_partition(spark, target, "ref_date", report_day(day), schema=schemas.STORED["positions"])
+            .select(*schemas.POSITIONS))
 
 
 def fallback_read(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +61,3 @@ def gold_publish(spark: SparkSession, tables_dir: str, namespace: str = "gold")
                    "fact_position": paths["fact_position"]}
     return publish_tables(spark, gold_tables, namespace, f"{root}/catalog/{namespace}.db")
 
-
-def stored_table(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return read_back(spark, path, columns) if columns else read_table(spark, path)

@@ -23,7 +23,7 @@ def _stored_gold(spark: SparkSession, tables_dir: str, root: str) -> dict[str, s
     load_positions(given(spark, tables_dir, "position_snapshots"), paths["positions"])
     hits, day = catalog_day(spark, tables_dir)
     load_lines(hits, paths["lines"])
-    timetable = load_timetable(spark, tables_dir, f"{root}/timetable")
+    timetable = load_timetable(spark, tables_dir, f"{root}/timetable", only=("routes",))
     load_dim_line(spark, paths["lines"], timetable["routes"], day, paths["dim_line"])
     return paths
 
@@ -35,7 +35,7 @@ def fact_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = streams.start_fact_stream(spark, paths["positions"], paths["dim_line"], paths["fact_position"],
                                       f"{root}/checkpoints/fact", available_now=True)
     query.awaitTermination()
-    return read_back(spark, paths["fact_position"], schemas.FACT_POSITION)
+    return read_back(spark, paths["fact_position"], "fact_position")
 
 
 def _stored_fact(spark: SparkSession, tables_dir: str, root: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DateType,
     DoubleType,
     FloatType,
     IntegerType,
@@ -88,3 +89,42 @@ LINE_STOP_SNAPSHOT = ["line_id", "stop_id", "stop_name", "address", "latitude",
 
 # Key of the append-only position and fact tables.
 SNAPSHOT_KEY = ["vehicle_id", "snapshot_at"]
+
+# Types of every stored column, by name.
+_COLUMN_TYPES = {
+    "sign": StringType(), "line_id": IntegerType(), "direction": IntegerType(), "first_terminal": StringType(),
+    "last_terminal": StringType(), "vehicle_id": IntegerType(), "accessible": BooleanType(),
+    "reported_at": TimestampType(), "latitude": DoubleType(), "longitude": DoubleType(),
+    "snapshot_at": TimestampType(), "ref_date": DateType(), "ingested_at": TimestampType(),
+    "circular": BooleanType(), "main_terminal": StringType(), "secondary_terminal": StringType(),
+    "stop_id": IntegerType(), "stop_name": StringType(), "address": StringType(), "route_color": StringType(),
+    "route_text_color": StringType(), "public_name": StringType(), "trip_id": StringType(),
+    "headsign": StringType(), "shape_id": IntegerType(), "service_id": StringType(),
+    "arrival_time": StringType(), "departure_time": StringType(), "stop_sequence": IntegerType(),
+    "point_sequence": IntegerType(), "distance_m": DoubleType(), "region": StringType(), "origin": StringType(),
+    "destination": StringType(), "built_at": TimestampType(), "line_count": IntegerType(),
+    "is_corridor": BooleanType(), "signs": ArrayType(StringType()), "line_code": StringType(),
+    "line_type": IntegerType(), "dt": DateType(),
+}
+
+
+def stored_schema(columns: list[str], **overrides) -> StructType:
+    """Schema of a stored table with ``columns`` in order; ``overrides`` replace a column's type."""
+    return StructType([StructField(c, overrides.get(c, _COLUMN_TYPES[c]), True) for c in columns])
+
+
+STORED = {
+    "positions": stored_schema(POSITIONS),
+    "lines": stored_schema(LINES),
+    "line_stops": stored_schema(LINE_STOPS),
+    "routes": stored_schema(ROUTES),
+    "stops": stored_schema(STOPS, stop_id=StringType()),
+    "trips": stored_schema(TRIPS),
+    "stop_times": stored_schema(STOP_TIMES),
+    "shapes": stored_schema(SHAPES),
+    "dim_line": stored_schema(DIM_LINE),
+    "dim_stop": stored_schema(DIM_STOP),
+    "fact_position": stored_schema(FACT_POSITION),
+    "line_snapshot": stored_schema(LINE_SNAPSHOT),
+    "line_stop_snapshot": stored_schema(LINE_STOP_SNAPSHOT, stop_id=LongType()),
+}

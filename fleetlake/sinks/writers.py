@@ -71,7 +71,7 @@ def insert_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by:
     batch = dedupe(df, keys) if dedupe_batch else df
     writer_cols = df.columns
     if path_exists(spark, path):
-        target = spark.read.parquet(path).select(*keys)
+        target = spark.read.schema(df.schema).parquet(path).select(*keys)
         if bound_by is not None:
             bounds = _key_bounds(batch, bound_by)
             target = target.where(bounds)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TRANSACTION_LOG = "_delta_log"
 
@@ -22,14 +23,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Full scan of a stored table; partition folders become columns."""
-    return spark.read.format(fmt).load(path)
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """Full scan of a stored table; partition folders become columns.
+
+    With ``schema`` (partition columns included) nothing is inferred from the
+    files, and a table written from no rows reads as empty.
+    """
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path)
 
 
-def read_partition(spark: SparkSession, path: str, column: str, value, fmt: str = "parquet") -> DataFrame:
+def read_partition(spark: SparkSession, path: str, column: str, value, fmt: str = "parquet",
+                   schema: StructType | None = None) -> DataFrame:
     """One partition of a table partitioned by ``column``; only its folder is scanned."""
-    return read_table(spark, path, fmt).where(F.col(column) == F.lit(value))
+    return read_table(spark, path, fmt, schema).where(F.col(column) == F.lit(value))
 
 
 def read_given_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -17,15 +17,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from fleetlake import schemas
+from fleetlake.functions.times import capture_time_from_name
 from fleetlake.operators.dedupe import first_by
 from fleetlake.plans import gold, silver
 from fleetlake.sinks.writers import insert_missing
 from fleetlake.sources.feeds import landing_name
 from fleetlake.sources.tables import read_table
-from fleetlake.functions.times import capture_time_from_name
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -64,23 +64,12 @@ def start_position_stream(spark: SparkSession, landing_root: str, target: str, c
 
 def positions_schema() -> StructType:
     """Schema of the stored positions table, partition column last."""
-    from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, TimestampType
-    types = {"sign": StringType(), "line_id": IntegerType(), "direction": IntegerType(),
-             "first_terminal": StringType(), "last_terminal": StringType(), "vehicle_id": IntegerType(),
-             "accessible": BooleanType(), "reported_at": TimestampType(), "latitude": DoubleType(),
-             "longitude": DoubleType(), "snapshot_at": TimestampType(), "ingested_at": TimestampType(),
-             "ref_date": DateType()}
-    order = [c for c in schemas.POSITIONS if c != "ref_date"] + ["ref_date"]
-    return StructType([StructField(c, types[c], True) for c in order])
+    return schemas.stored_schema([c for c in schemas.POSITIONS if c != "ref_date"] + ["ref_date"])
 
 
 def fact_schema() -> StructType:
     """Schema of the stored fact table, partition column last."""
-    base = {f.name: f.dataType for f in positions_schema().fields}
-    from pyspark.sql.types import TimestampType
-    base["built_at"] = TimestampType()
-    order = [c for c in schemas.FACT_POSITION if c != "ref_date"] + ["ref_date"]
-    return StructType([StructField(c, base[c], True) for c in order])
+    return schemas.stored_schema([c for c in schemas.FACT_POSITION if c != "ref_date"] + ["ref_date"])
 
 
 def table_stream(spark: SparkSession, path: str, schema: StructType,
@@ -103,7 +92,7 @@ def start_fact_stream(spark: SparkSession, positions_path: str, dim_line_path: s
     positions = table_stream(spark, positions_path, positions_schema(), max_files_per_trigger)
 
     def insert(batch: DataFrame, batch_id: int) -> None:
-        fact = gold.fact_position(batch, read_table(spark, dim_line_path))
+        fact = gold.fact_position(batch, read_table(spark, dim_line_path, schema=schemas.STORED["dim_line"]))
         insert_missing(fact, target, schemas.SNAPSHOT_KEY, ["ref_date"], dedupe_batch=False, bound_by="snapshot_at")
 
     writer = positions.writeStream.foreachBatch(insert).option("checkpointLocation", checkpoint)

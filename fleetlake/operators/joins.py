@@ -1,8 +1,13 @@
 """Joins of the pipeline.
 
-Dimension-sized sides are broadcast only after :func:`broadcast_if_small` has
-proven their row count; above the bound the join stays a shuffle join (which
-adaptive execution may still turn into a broadcast from measured sizes).
+No join forces a broadcast. Spark sizes every join itself: the planner
+broadcasts a side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``, and adaptive execution re-plans from
+the measured size of each shuffled side (``spark.sql.adaptive.
+autoBroadcastJoinThreshold``); beyond both, the join stays a sort-merge join.
+The small sides here (routes, line ids, catalogue stop ids, trip signs) are
+reduced to the needed columns and distinct keys first, so they stay small.
+:func:`broadcast_if_small` is for callers who want an explicit row bound.
 """
 
 from __future__ import annotations
@@ -27,22 +32,22 @@ def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS)
     return F.broadcast(df) if rows <= max_rows else df
 
 
-def lines_with_routes(lines: DataFrame, routes: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def lines_with_routes(lines: DataFrame, routes: DataFrame) -> DataFrame:
     """Adds the route colour by exact sign; unmatched lines stay with a NULL colour.
 
     A sign repeated in the routes gives one row per matching route row.
     """
-    colours = broadcast_if_small(routes.select("sign", "route_color"), max_rows)
+    colours = routes.select("sign", "route_color")
     return lines.join(colours, "sign", "left")
 
 
-def stop_visits(stop_times: DataFrame, trips: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def stop_visits(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """(stop_id, sign) of every bus stop time: the trip's sign, NULL and negative stops dropped, rail dropped.
 
     Written as an inner join: the NULL signs an outer join would add are removed anyway,
     and rail trips are dropped on the small side before the join.
     """
-    signs = broadcast_if_small(exclude_rail(trips.select("trip_id", "sign")), max_rows)
+    signs = exclude_rail(trips.select("trip_id", "sign"))
     visits = numeric_stop_ids(stop_times.select("trip_id", "stop_id")).join(signs, "trip_id", "inner")
     return visits.select("stop_id", "sign")
 
@@ -53,10 +58,9 @@ def corridor_ids(line_stops: DataFrame) -> DataFrame:
             .withColumn("_listed", F.lit(True)))
 
 
-def flag_corridor(stops: DataFrame, line_stops: DataFrame, key: str = "stop_id",
-                  max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def flag_corridor(stops: DataFrame, line_stops: DataFrame, key: str = "stop_id") -> DataFrame:
     """Adds ``is_corridor``: the stop's int id (column ``key``) is listed in the live catalogue."""
-    listed = broadcast_if_small(corridor_ids(line_stops).withColumnRenamed("stop_id", key), max_rows)
+    listed = corridor_ids(line_stops).withColumnRenamed("stop_id", key)
     return (stops.join(listed, key, "left")
             .withColumn("is_corridor", F.coalesce(F.col("_listed"), F.lit(False))).drop("_listed"))
 
@@ -66,10 +70,9 @@ def stops_with_lines(stops: DataFrame, per_stop: DataFrame) -> DataFrame:
     return stops.join(per_stop, "stop_id", "inner")
 
 
-def known_line_positions(positions: DataFrame, dim_line: DataFrame,
-                         max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
+def known_line_positions(positions: DataFrame, dim_line: DataFrame) -> DataFrame:
     """Positions whose line is in the dimension, once each however many dimension rows match."""
-    known = broadcast_if_small(dim_line.select("line_id").where(F.col("line_id").isNotNull()).distinct(), max_rows)
+    known = dim_line.select("line_id").where(F.col("line_id").isNotNull()).distinct()
     return positions.join(known, "line_id", "left_semi")
 
 

@@ -147,3 +147,40 @@ def table_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_snapshots(given(spark, tables_dir, "position_snapshots"))
+
+
+def landing_delay(spark: SparkSession, tables_dir: str, budget_seconds: int = 120) -> DataFrame:
+    """Per UTC capture hour: documents, those landed later than the ingest budget, and the worst delay.
+
+    The position feed is polled every two minutes, so a document should reach the
+    landing area within ``budget_seconds`` of its capture.
+    """
+    from fleetlake.functions.times import utc_hour
+    docs = given(spark, tables_dir, "position_snapshots")
+    delay = F.unix_micros("landed_at") - F.unix_micros("captured_at")
+    return (docs.groupBy(utc_hour("captured_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("documents"),
+                 F.count_if(delay > F.lit(budget_seconds * 1_000_000)).alias("late_documents"),
+                 (F.max(delay) / F.lit(1_000_000)).cast("long").alias("max_delay_seconds")))
+
+
+def vehicle_count_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line blocks whose reported vehicle count ``qv`` differs from the vehicles they list (NULL counts too)."""
+    docs = valid_snapshots(given(spark, tables_dir, "position_snapshots"))
+    blocks = docs.select("file_path", F.posexplode("l").alias("block_pos", "b"))
+    listed = F.when(F.col("b.vs").isNull(), F.lit(0)).otherwise(F.size("b.vs"))
+    return (blocks.where(~F.col("b.qv").eqNullSafe(listed))
+            .select("file_path", F.col("block_pos").cast("int"), F.col("b.c").alias("sign"),
+                    F.col("b.cl").alias("line_id"), F.col("b.qv").alias("reported_count"),
+                    listed.alias("listed_count")))
+
+
+def stale_gps_positions(spark: SparkSession, tables_dir: str, max_lag_minutes: int = 30) -> DataFrame:
+    """Per line: clean positions, those whose GPS time lags the snapshot by more than ``max_lag_minutes``,
+    and the largest lag in minutes."""
+    positions = Pipeline(spark, tables_dir).positions
+    lag = (F.unix_micros("snapshot_at") - F.unix_micros("reported_at")) / F.lit(60_000_000)
+    return (positions.groupBy("line_id")
+            .agg(F.count(F.lit(1)).alias("positions"),
+                 F.count_if(lag > F.lit(max_lag_minutes)).alias("stale_positions"),
+                 F.floor(F.max(lag)).cast("long").alias("max_lag_minutes")))

@@ -461,3 +461,30 @@ REFERENCE_SQL = {
 RUN_TIME_JOBS = {"positions_silver_load", "fact_position_load", "lines_silver_load", "lines_history_load",
                  "line_stops_silver_load", "dim_line_build", "dim_stop_build"}
 RUN_TIME_COLUMNS = {"ingested_at", "built_at"}
+
+LANDING_DELAY_SQL = """
+SELECT date_trunc('hour', captured_at) AS hour, count(*) AS documents,
+       count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(captured_at) > 120000000) AS late_documents,
+       CAST(trunc(max(epoch_us(landed_at) - epoch_us(captured_at)) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM position_snapshots GROUP BY 1"""
+
+VEHICLE_COUNT_MISMATCHES_SQL = """
+WITH blocks AS (
+    SELECT file_path, unnest(l) AS b, generate_subscripts(l, 1) - 1 AS block_pos
+    FROM position_snapshots WHERE hr IS NOT NULL AND l IS NOT NULL
+)
+SELECT file_path, CAST(block_pos AS INTEGER) AS block_pos, b.c AS sign, b.cl AS line_id, b.qv AS reported_count,
+       CAST(coalesce(len(b.vs), 0) AS INTEGER) AS listed_count
+FROM blocks WHERE b.qv IS DISTINCT FROM CAST(coalesce(len(b.vs), 0) AS INTEGER)"""
+
+STALE_GPS_POSITIONS_SQL = _with(POSITIONS_TABLE) + """
+SELECT line_id, count(*) AS positions,
+       count(*) FILTER (WHERE (epoch_us(snapshot_at) - epoch_us(reported_at)) / 60000000.0 > 30) AS stale_positions,
+       CAST(floor(max((epoch_us(snapshot_at) - epoch_us(reported_at)) / 60000000.0)) AS BIGINT) AS max_lag_minutes
+FROM positions GROUP BY 1"""
+
+REFERENCE_SQL.update({
+    "landing_delay": LANDING_DELAY_SQL,
+    "vehicle_count_mismatches": VEHICLE_COUNT_MISMATCHES_SQL,
+    "stale_gps_positions": STALE_GPS_POSITIONS_SQL,
+})

@@ -457,10 +457,6 @@ REFERENCE_SQL = {
     "nest_line_stops": NEST_LINE_STOPS_SQL,
 }
 
-# Jobs whose tables carry the run time; their statements omit it.
-RUN_TIME_JOBS = {"positions_silver_load", "fact_position_load", "lines_silver_load", "lines_history_load",
-                 "line_stops_silver_load", "dim_line_build", "dim_stop_build"}
-RUN_TIME_COLUMNS = {"ingested_at", "built_at"}
 
 LANDING_DELAY_SQL = """
 SELECT date_trunc('hour', captured_at) AS hour, count(*) AS documents,
@@ -488,3 +484,113 @@ REFERENCE_SQL.update({
     "vehicle_count_mismatches": VEHICLE_COUNT_MISMATCHES_SQL,
     "stale_gps_positions": STALE_GPS_POSITIONS_SQL,
 })
+
+POSITION_ROW_RECONCILIATION_SQL = _with(POSITIONS_TABLE) + """,
+service_blocks AS (SELECT b FROM blocks
+                   WHERE b.cl IS NOT NULL AND b.cl >= 1000 AND b.c IS NOT NULL
+                     AND NOT regexp_matches(b.c, 'GUIN|TEST|TST')),
+stages AS (
+    SELECT 1 AS step, 'documents' AS stage, (SELECT count(*) FROM position_snapshots) AS rows
+    UNION ALL SELECT 2, 'valid_documents', (SELECT count(*) FROM docs)
+    UNION ALL SELECT 3, 'vehicle_entries', (SELECT coalesce(sum(coalesce(len(b.vs), 0)), 0) FROM blocks)
+    UNION ALL SELECT 4, 'service_rows', (SELECT coalesce(sum(coalesce(len(b.vs), 0)), 0) FROM service_blocks)
+    UNION ALL SELECT 5, 'unique_rows', (SELECT count(*) FROM positions)
+)
+SELECT CAST(step AS INTEGER) AS step, stage, CAST(rows AS BIGINT) AS rows,
+       CAST(rows - lag(rows) OVER (ORDER BY step) AS BIGINT) AS change
+FROM stages"""
+
+LINE_SIGN_CONFLICTS_SQL = _with(POSITIONS_TABLE) + """,
+known AS (SELECT line_id, sign FROM positions WHERE line_id IS NOT NULL AND sign IS NOT NULL),
+conflicts AS (
+    SELECT 'line_id' AS kind, CAST(line_id AS VARCHAR) AS key, list_sort(list(DISTINCT sign)) AS counterparts
+    FROM known GROUP BY line_id HAVING count(DISTINCT sign) >= 2
+    UNION ALL
+    SELECT 'sign', sign, list_sort(list(DISTINCT CAST(line_id AS VARCHAR)))
+    FROM known GROUP BY sign HAVING count(DISTINCT line_id) >= 2
+)
+SELECT kind, key, counterparts, CAST(len(counterparts) AS INTEGER) AS counterpart_count FROM conflicts"""
+
+CATALOG_HEAD_SQL = _with(CATALOG_TABLE) + """,
+snapshot AS (
+    SELECT * FROM catalog WHERE fetch_date = (SELECT max(fetch_date) FROM catalog)
+    QUALIFY row_number() OVER (PARTITION BY cl, lt, sl ORDER BY fetched_at DESC, tl DESC NULLS LAST,
+        tp DESC NULLS LAST, ts DESC NULLS LAST, search_term DESC NULLS LAST) = 1
+)
+SELECT CAST(row_number() OVER (ORDER BY fetch_date DESC NULLS LAST, cl NULLS LAST, lt NULLS LAST, sl NULLS LAST)
+            AS INTEGER) AS rank,
+       cl AS line_id, lt AS line_code, sl AS direction, tl AS line_type, tp AS origin, ts AS destination,
+       fetch_date AS dt
+FROM snapshot ORDER BY rank LIMIT 10"""
+
+LINE_CATALOG_CHANGES_SQL = _with(CATALOG_TABLE) + """,
+days AS (SELECT DISTINCT ref_date FROM all_lines WHERE ref_date IS NOT NULL ORDER BY ref_date DESC LIMIT 2),
+d AS (SELECT * FROM all_lines WHERE line_id IS NOT NULL AND ref_date = (SELECT max(ref_date) FROM days)),
+p AS (SELECT * FROM all_lines WHERE line_id IS NOT NULL AND (SELECT count(*) FROM days) = 2
+                                AND ref_date = (SELECT min(ref_date) FROM days))
+SELECT coalesce(d.line_id, p.line_id) AS line_id,
+       CASE WHEN p.line_id IS NULL THEN 'added' WHEN d.line_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN d.line_id IS NULL THEN p.sign ELSE d.sign END AS sign,
+       CASE WHEN d.line_id IS NULL THEN p.main_terminal ELSE d.main_terminal END AS main_terminal,
+       CASE WHEN d.line_id IS NULL THEN p.secondary_terminal ELSE d.secondary_terminal END AS secondary_terminal
+FROM d FULL OUTER JOIN p ON d.line_id = p.line_id
+WHERE p.line_id IS NULL OR d.line_id IS NULL OR d.circular IS DISTINCT FROM p.circular
+   OR d.sign IS DISTINCT FROM p.sign OR d.direction IS DISTINCT FROM p.direction
+   OR d.main_terminal IS DISTINCT FROM p.main_terminal OR d.secondary_terminal IS DISTINCT FROM p.secondary_terminal"""
+
+
+def _archive_counts(dataset: str, table: str, dated_by: str) -> str:
+    day = _utc_date(dated_by)
+    return (f"SELECT '{dataset}' AS dataset, CAST(year({day}) AS INTEGER) AS year, "
+            f"CAST(month({day}) AS INTEGER) AS month, CAST(day({day}) AS INTEGER) AS day, "
+            f"count(*) AS documents FROM {table} GROUP BY ALL")
+
+
+RAW_ARCHIVE_LAND_SQL = " UNION ALL ".join([
+    _archive_counts("posicao", "position_snapshots", "captured_at"),
+    _archive_counts("linhas", "line_catalog", "fetched_at"),
+    _archive_counts("paradas", "line_stop_lists", "fetched_at"),
+])
+
+TIMETABLE_SILVER_LOAD_SQL = """
+SELECT 'routes' AS table_name, count(*) AS row_count FROM gtfs_routes WHERE route_type = 3
+UNION ALL SELECT 'stops', count(*) FROM gtfs_stops
+UNION ALL SELECT 'trips', count(DISTINCT trip_id) + max(CASE WHEN trip_id IS NULL THEN 1 ELSE 0 END) FROM gtfs_trips
+UNION ALL SELECT 'stop_times', count(*) FROM gtfs_stop_times
+UNION ALL SELECT 'shapes', count(*) FROM gtfs_shapes"""
+
+GOLD_PUBLISH_SQL = _with(*_GOLD, TIMETABLE_TABLES, LINE_STOPS_TABLE, DIM_STOP_TABLE) + """
+SELECT 'dim_line' AS table_name, (SELECT count(*) FROM dim_line) AS row_count
+UNION ALL SELECT 'dim_stop', (SELECT count(*) FROM dim_stop)
+UNION ALL SELECT 'fact_position', (SELECT count(*) FROM fact)"""
+
+LATEST_SNAPSHOT_READ_SQL = """
+SELECT file_path, captured_at, landed_at, hr, l FROM position_snapshots
+ORDER BY landed_at DESC, file_path DESC LIMIT 1"""
+
+RAW_DAY_READ_SQL = f"""
+SELECT file_path, captured_at, landed_at, hr, l FROM position_snapshots
+WHERE {_utc_date('captured_at')} = {REPORT_DAY}"""
+
+REFERENCE_SQL.update({
+    "position_row_reconciliation": POSITION_ROW_RECONCILIATION_SQL,
+    "line_sign_conflicts": LINE_SIGN_CONFLICTS_SQL,
+    "catalog_head": CATALOG_HEAD_SQL,
+    "line_catalog_changes": LINE_CATALOG_CHANGES_SQL,
+    "raw_archive_land": RAW_ARCHIVE_LAND_SQL,
+    "timetable_silver_load": TIMETABLE_SILVER_LOAD_SQL,
+    "gold_publish": GOLD_PUBLISH_SQL,
+    "latest_snapshot_read": LATEST_SNAPSHOT_READ_SQL,
+    "raw_day_read": RAW_DAY_READ_SQL,
+    "last_position_stream": LAST_POSITION_SQL,
+    "partition_read": _with(POSITIONS_TABLE) + f"SELECT * FROM positions WHERE ref_date = {REPORT_DAY}",
+    "fallback_read": FACT_POSITION_LOAD_SQL,
+    "fact_stream_load": FACT_POSITION_LOAD_SQL,
+    "position_stream_load": POSITIONS_SILVER_LOAD_SQL,
+})
+
+# Jobs whose tables carry the run time; their statements omit it.
+RUN_TIME_JOBS = {"positions_silver_load", "fact_position_load", "lines_silver_load", "lines_history_load",
+                 "line_stops_silver_load", "dim_line_build", "dim_stop_build", "partition_read", "fallback_read",
+                 "fact_stream_load", "position_stream_load"}
+RUN_TIME_COLUMNS = {"ingested_at", "built_at"}

@@ -16,8 +16,13 @@ from fleetlake.plans import kpis
 
 
 def buses_by_region(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
-    """Distinct buses per region on one day; a bus counts in every region it served."""
+    """Distinct buses per region on one day; a bus counts in every region it served.
+
+    ``day`` defaults to the report day; ``"latest"`` takes the newest date in the fact table.
+    """
     p = Pipeline(spark, tables_dir)
+    if day == "latest":
+        day = p.fact.agg(F.max("ref_date")).first()[0]
     return kpis.buses_by_region(p.fact, p.dim_line, report_day(day))
 
 

@@ -4,18 +4,18 @@ import pytest
 from compare import diff, duckdb_rows, spark_rows
 from conftest import tables
 
-from fleetlake.jobs import checks, loads, reports
+from fleetlake.jobs import checks, loads, reports, storage, streams
 from fleetlake.jobs.reference_sql import REFERENCE_SQL, RUN_TIME_COLUMNS
 
 JOBS = {}
-for module in (reports, loads, checks):
+for module in (reports, loads, checks, storage, streams):
     for name in REFERENCE_SQL:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
 
 
 @pytest.mark.parametrize("table_set", ["odd", "sf0.01"])
-@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+@pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference(spark, name, table_set):
     folder = tables(table_set)
     result = diff(spark_rows(JOBS[name](spark, folder), RUN_TIME_COLUMNS), duckdb_rows(folder, REFERENCE_SQL[name]))

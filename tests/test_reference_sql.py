@@ -10,8 +10,9 @@ from fleetlake.jobs.reference_sql import REFERENCE_SQL, RUN_TIME_COLUMNS
 JOBS = {}
 for module in (reports, loads, checks, storage, streams):
     for name in REFERENCE_SQL:
-        if hasattr(module, name):
-            JOBS[name] = getattr(module, name)
+        job = getattr(module, name, None)
+        if job is not None and job.__module__ == module.__name__:
+            JOBS[name] = job
 
 
 @pytest.mark.parametrize("table_set", ["odd", "sf0.01"])

@@ -3,7 +3,8 @@
 Builders do no I/O and take the run time as a parameter (``None`` means the
 current time), so the same code serves batch jobs, streaming micro-batches and
 tests. Cleaning happens per row and per nested block before any shuffle; the
-only shuffle in the position build is the key deduplication.
+position build shuffles once for the key deduplication (plus a round-robin
+spread of documents when the scan yields fewer tasks than cores).
 """
 
 from __future__ import annotations
@@ -38,6 +39,20 @@ def day_literal(day: dt.date | str) -> Column:
 
 # ---------------------------------------------------------------- positions
 
+def spread_documents(snapshots: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Documents spread over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    A poll document expands to thousands of vehicle rows, so a scan that yields
+    fewer tasks than cores (a few large files or row groups) would flatten on a
+    few cores. Only then are the documents redistributed; a scan over many
+    landed files is left as it is.
+    """
+    wanted = min_partitions or snapshots.sparkSession.sparkContext.defaultParallelism
+    if snapshots.rdd.getNumPartitions() >= wanted:
+        return snapshots
+    return snapshots.repartition(wanted)
+
+
 def position_candidates(snapshots: DataFrame, min_code: int = config.MIN_LINE_CODE,
                         markers: str = config.NON_SERVICE_SIGNS) -> DataFrame:
     """Cleaned vehicle entries of regular-service blocks of valid documents, before key deduplication.
@@ -45,7 +60,7 @@ def position_candidates(snapshots: DataFrame, min_code: int = config.MIN_LINE_CO
     Terminal names and the snapshot time are computed once per block and
     document, before vehicles are expanded. Carries the landing-order columns.
     """
-    docs = valid_snapshots(snapshots).select(
+    docs = spread_documents(valid_snapshots(snapshots)).select(
         "file_path", "landed_at", "l",
         parse_snapshot_time("hr", "captured_at").alias("snapshot_at"))
     blocks = docs.select("file_path", "landed_at", "snapshot_at", F.posexplode("l").alias("block_pos", "b"))

@@ -17,8 +17,8 @@ from fleetlake.jobs.common import catalog_day, given, latest_fetch_day, stop_lis
 from fleetlake.operators.aggregates import corridor_share
 from fleetlake.plans import gold, silver
 from fleetlake.session import new_run_dir
-from fleetlake.sinks.writers import insert_missing, replace_table, write_snapshot
-from fleetlake.sources.tables import read_partition, read_table
+from fleetlake.sinks.writers import insert_missing, replace_table, value_range, write_snapshot
+from fleetlake.sources.tables import path_exists, read_partition, read_table
 
 TIMETABLE = {
     "routes": ("gtfs_routes", silver.routes),
@@ -49,7 +49,9 @@ def load_positions(snapshots: DataFrame, path: str, as_of: dt.datetime | None =
     GPS date can differ between copies.
     """
     batch = silver.positions(snapshots, as_of)
-    insert_missing(batch, path, schemas.SNAPSHOT_KEY, ["ref_date"], dedupe_batch=False, bound_by="snapshot_at")
+    bounds = silver.snapshot_time_range(snapshots) if path_exists(snapshots.sparkSession, path) else None
+    insert_missing(batch, path, schemas.SNAPSHOT_KEY, ["ref_date"], dedupe_batch=False, bound_by="snapshot_at",
+                   bounds=bounds)
 
 
 def load_lines(catalog_hits: DataFrame, path: str, as_of: dt.datetime | None = None,
@@ -106,9 +108,11 @@ def load_fact(spark: SparkSession, positions_path: str, dim_line_path: str, path
     Reads all of the positions table, so a line added to the dimension later gets
     its older positions on the next run. Existing facts never change.
     """
-    fact = gold.fact_position(stored(spark, positions_path, "positions"), stored(spark, dim_line_path, "dim_line"),
-                              as_of)
-    insert_missing(fact, path, schemas.SNAPSHOT_KEY, ["ref_date"], dedupe_batch=False, bound_by="snapshot_at")
+    positions = stored(spark, positions_path, "positions")
+    fact = gold.fact_position(positions, stored(spark, dim_line_path, "dim_line"), as_of)
+    bounds = value_range(positions, "snapshot_at") if path_exists(spark, path) else None
+    insert_missing(fact, path, schemas.SNAPSHOT_KEY, ["ref_date"], dedupe_batch=False, bound_by="snapshot_at",
+                   bounds=bounds)
 
 
 # ---------------------------------------------------------------- jobs over a raw tables folder

@@ -92,6 +92,16 @@ def positions(snapshots: DataFrame, as_of: dt.datetime | None = None, min_code:
     return unique.withColumn("ingested_at", run_time(as_of)).select(*schemas.POSITIONS)
 
 
+def snapshot_time_range(snapshots: DataFrame) -> tuple:
+    """Least and greatest snapshot time of the documents, read from ``hr`` and ``captured_at`` only.
+
+    It covers the snapshot times of every position the documents yield, so it can
+    bound an insert-only merge without building the positions first.
+    """
+    times = snapshots.select(parse_snapshot_time("hr", "captured_at").alias("t"))
+    return tuple(times.agg(F.min("t"), F.max("t")).first())
+
+
 def flattened_entries(snapshots: DataFrame) -> DataFrame:
     """Every vehicle entry of every valid document, unfiltered (for reconciliation)."""
     return flatten_positions(valid_snapshots(snapshots))

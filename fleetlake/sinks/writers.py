@@ -51,21 +51,30 @@ def write_snapshot(df: DataFrame, path: str, by: Sequence[str], keep_history: bo
     writer.parquet(path)
 
 
-def _key_bounds(batch: DataFrame, column: str) -> Column | None:
-    """Predicate bounding a target to the batch's range of ``column`` (NULLs kept), or None for an empty batch."""
-    lo, hi = batch.agg(F.min(column), F.max(column)).first()
+def value_range(df: DataFrame, column: Column | str) -> tuple:
+    """Least and greatest non-null value of ``column`` (one small aggregate)."""
+    c = F.col(column) if isinstance(column, str) else column
+    return tuple(df.agg(F.min(c), F.max(c)).first())
+
+
+def _within(column: str, bounds: tuple) -> Column:
+    """Rows whose ``column`` lies in ``bounds`` or is NULL (NULL keys can match NULL keys)."""
+    lo, hi = bounds
     if lo is None:
         return F.col(column).isNull()
     return F.col(column).between(F.lit(lo), F.lit(hi)) | F.col(column).isNull()
 
 
 def insert_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
-                   dedupe_batch: bool = True, bound_by: str | None = None) -> None:
+                   dedupe_batch: bool = True, bound_by: str | None = None, bounds: tuple | None = None) -> None:
     """Creates the table if absent, else appends only rows whose key (NULL equal to NULL) it lacks.
 
     Existing rows never change. ``dedupe_batch`` first keeps one row per key of the
-    batch. ``bound_by`` names a key column whose batch range limits the target scan
-    (row groups outside it are skipped); partitions are never used to prune it.
+    batch. ``bound_by`` names a key column whose range limits the target scan: the
+    range predicate reaches the Parquet reader, which skips row groups outside it.
+    ``bounds`` gives that range when the caller knows it more cheaply than by
+    aggregating the batch (which would compute the batch twice). Partitions are
+    never used to prune the target.
     """
     spark = df.sparkSession
     batch = dedupe(df, keys) if dedupe_batch else df
@@ -73,8 +82,7 @@ def insert_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by:
     if path_exists(spark, path):
         target = spark.read.schema(df.schema).parquet(path).select(*keys)
         if bound_by is not None:
-            bounds = _key_bounds(batch, bound_by)
-            target = target.where(bounds)
+            target = target.where(_within(bound_by, bounds if bounds is not None else value_range(batch, bound_by)))
         batch = new_rows(batch, target, keys, null_safe=True)
     writer = batch.select(*writer_cols).write.mode("append")
     if partition_by:

@@ -23,7 +23,7 @@ from fleetlake import schemas
 from fleetlake.functions.times import capture_time_from_name
 from fleetlake.operators.dedupe import first_by
 from fleetlake.plans import gold, silver
-from fleetlake.sinks.writers import insert_missing
+from fleetlake.sinks.writers import insert_missing, value_range
 from fleetlake.sources.feeds import landing_name
 from fleetlake.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def start_position_stream(spark: SparkSession, landing_root: str, target: str, c
     def insert(batch: DataFrame, batch_id: int) -> None:
         rows = silver.positions(batch)
         insert_missing(rows, target, schemas.SNAPSHOT_KEY, ["ref_date"], dedupe_batch=False,
-                       bound_by="snapshot_at")
+                       bound_by="snapshot_at", bounds=silver.snapshot_time_range(batch))
 
     writer = docs.writeStream.foreachBatch(insert).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -93,7 +93,8 @@ def start_fact_stream(spark: SparkSession, positions_path: str, dim_line_path: s
 
     def insert(batch: DataFrame, batch_id: int) -> None:
         fact = gold.fact_position(batch, read_table(spark, dim_line_path, schema=schemas.STORED["dim_line"]))
-        insert_missing(fact, target, schemas.SNAPSHOT_KEY, ["ref_date"], dedupe_batch=False, bound_by="snapshot_at")
+        insert_missing(fact, target, schemas.SNAPSHOT_KEY, ["ref_date"], dedupe_batch=False, bound_by="snapshot_at",
+                       bounds=value_range(batch, "snapshot_at"))
 
     writer = positions.writeStream.foreachBatch(insert).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

@@ -53,11 +53,14 @@ def fallback_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_with_fallback(spark, paths["fact_position"]).select(*schemas.FACT_POSITION)
 
 
-def gold_publish(spark: SparkSession, tables_dir: str, namespace: str = "gold") -> DataFrame:
-    """Builds the warehouse and publishes its three gold tables under one SQL namespace."""
+def gold_publish(spark: SparkSession, tables_dir: str, namespace: str = "gold", copy: bool = True) -> DataFrame:
+    """Builds the warehouse and publishes its three gold tables under one SQL namespace.
+
+    ``copy=False`` publishes external tables over the stored files instead of copies.
+    """
     root = new_run_dir(spark, "warehouse")
     paths = build_warehouse(spark, tables_dir, root)
     gold_tables = {"dim_line": paths["dim_line"], "dim_stop": paths["dim_stop"],
                    "fact_position": paths["fact_position"]}
-    return publish_tables(spark, gold_tables, namespace, f"{root}/catalog/{namespace}.db")
+    return publish_tables(spark, gold_tables, namespace, f"{root}/catalog/{namespace}.db", copy=copy)
 

@@ -90,20 +90,29 @@ def insert_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by:
     writer.parquet(path)
 
 
-def publish_tables(spark: SparkSession, tables: Mapping[str, str], namespace: str, location: str) -> DataFrame:
+def publish_tables(spark: SparkSession, tables: Mapping[str, str], namespace: str, location: str,
+                   copy: bool = True) -> DataFrame:
     """Publishes stored tables under one SQL namespace, replacing earlier copies.
 
     Every source is read first, so a missing source fails the job before anything
-    is replaced. Each table is materialised under a new versioned name and the
-    published name becomes a view of it, swapped in one statement. Returns
-    (table_name, row_count) read through the published names.
+    is replaced. Each table is registered under a new versioned name and the
+    published name becomes a view of it, swapped in one statement. With ``copy``
+    the data is materialised into the namespace; without it the versioned table
+    is an external table over the stored files (no data moves, which is what a
+    fact table of many terabytes needs). Returns (table_name, row_count) read
+    through the published names.
     """
     sources = {name: read_with_fallback(spark, path) for name, path in tables.items()}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     version = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMddHHmmssSSS")).first()[0]
     for name, df in sources.items():
         stored = f"{namespace}.{name}_v{version}"
-        df.write.mode("overwrite").format("parquet").saveAsTable(stored)
+        if copy:
+            df.write.mode("overwrite").format("parquet").saveAsTable(stored)
+        else:
+            spark.sql(f"CREATE TABLE {stored} USING parquet LOCATION '{tables[name]}'")
+            if any(c.isPartition for c in spark.catalog.listColumns(stored)):
+                spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
         spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM {stored}")
     counts = [spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in tables]

@@ -138,3 +138,18 @@ def test_replace_table_compacts(spark, workdir):
     path = os.path.join(workdir, "t")
     replace_table(spark.range(100).repartition(8), path, files=2)
     assert len([f for f in os.listdir(path) if f.endswith(".parquet")]) == 2
+
+
+@pytest.mark.parametrize("copy", [True, False])
+def test_publish_tables(spark, workdir, copy):
+    from fleetlake.sinks.writers import publish_tables
+    fact = os.path.join(workdir, "fact")
+    replace_table(spark.createDataFrame([(1, dt.date(2024, 1, 1)), (2, dt.date(2024, 1, 2))],
+                                        "vehicle_id int, ref_date date"), fact, partition_by=["ref_date"])
+    ns = "pub_copy" if copy else "pub_ext"
+    counts = publish_tables(spark, {"fact_position": fact}, ns, os.path.join(workdir, "db"), copy=copy).collect()
+    assert [(r.table_name, r.row_count) for r in counts] == [("fact_position", 2)]
+    assert spark.table(f"{ns}.fact_position").where("ref_date = '2024-01-02'").count() == 1
+    with pytest.raises(RuntimeError):
+        publish_tables(spark, {"missing": os.path.join(workdir, "nothing")}, ns, os.path.join(workdir, "db"))
+    assert spark.table(f"{ns}.fact_position").count() == 2

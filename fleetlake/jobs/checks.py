@@ -145,9 +145,6 @@ def table_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.table_catalog(tables)
 
 
-def valid_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_snapshots(given(spark, tables_dir, "position_snapshots"))
-
 
 def landing_delay(spark: SparkSession, tables_dir: str, budget_seconds: int = 120) -> DataFrame:
     """Per UTC capture hour: documents, those landed later than the ingest budget, and the worst delay.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import schemas
-from fleetlake.jobs.common import catalog_day, given, latest_fetch_day, stop_lists_day
+from fleetlake.jobs.common import catalog_day, given, stop_lists_day
 from fleetlake.operators.aggregates import corridor_share
 from fleetlake.plans import gold, silver
 from fleetlake.session import new_run_dir
@@ -272,6 +272,3 @@ def line_catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                             ["circular", "sign", "direction", "main_terminal", "secondary_terminal"],
                             ["sign", "main_terminal", "secondary_terminal"])
 
-
-def latest_day(spark: SparkSession, tables_dir: str, name: str) -> dt.date | None:
-    return latest_fetch_day(given(spark, tables_dir, name))

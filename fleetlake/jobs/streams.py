@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake import schemas
 from fleetlake.jobs.common import catalog_day, given
 from fleetlake.jobs.loads import load_dim_line, load_fact, load_lines, load_positions, load_timetable, read_back
 from fleetlake.session import new_run_dir

@@ -589,6 +589,16 @@ REFERENCE_SQL.update({
     "position_stream_load": POSITIONS_SILVER_LOAD_SQL,
 })
 
+LINE_DIRECTION_PAIRS_SQL = _with(CATALOG_TABLE) + """,
+known AS (SELECT * FROM lines WHERE line_id IS NOT NULL AND direction IN (1, 2))
+SELECT line_id, direction, sign,
+       CASE WHEN direction = 1 THEN line_id + 10000 ELSE line_id - 10000 END AS pair_id
+FROM known
+WHERE (CASE WHEN direction = 1 THEN line_id + 10000 ELSE line_id - 10000 END)
+      NOT IN (SELECT line_id FROM lines WHERE line_id IS NOT NULL)"""
+
+REFERENCE_SQL["line_direction_pairs"] = LINE_DIRECTION_PAIRS_SQL
+
 # Jobs whose tables carry the run time; their statements omit it.
 RUN_TIME_JOBS = {"positions_silver_load", "fact_position_load", "lines_silver_load", "lines_history_load",
                  "line_stops_silver_load", "dim_line_build", "dim_stop_build", "partition_read", "fallback_read",

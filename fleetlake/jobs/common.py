@@ -10,6 +10,8 @@ gold tables they need as one lazy plan and let Spark run it once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,19 @@ from fleetlake.plans import gold, silver
 from fleetlake.sources.tables import read_given_table
 
 
+def run_together(*actions: Callable[[], object]) -> list:
+    """Runs independent Spark actions from separate threads so their jobs share the executors.
+
+    Small loads (a routes table next to a stop-times table) otherwise leave most
+    cores idle one after another. Results come back in order; the first error is raised.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 def given(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_given_table(spark, tables_dir, name)
 

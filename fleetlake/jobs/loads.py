@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import schemas
-from fleetlake.jobs.common import catalog_day, given, stop_lists_day
+from fleetlake.jobs.common import catalog_day, given, run_together, stop_lists_day
 from fleetlake.operators.aggregates import corridor_share
 from fleetlake.plans import gold, silver
 from fleetlake.session import new_run_dir
@@ -76,12 +76,13 @@ def load_line_stops(records: DataFrame, day: dt.date, path: str, as_of: dt.datet
 def load_timetable(spark: SparkSession, tables_dir: str, root: str, files: int | None = None,
                    only: tuple[str, ...] | None = None) -> dict[str, str]:
     """Replaces the silver timetable tables (all five, or ``only`` these) under ``root``; returns their paths."""
-    paths = {}
-    for name, (raw_name, build) in TIMETABLE.items():
-        if only is not None and name not in only:
-            continue
-        paths[name] = f"{root}/{name}"
-        replace_table(build(given(spark, tables_dir, raw_name)), paths[name], files=files)
+    paths = {name: f"{root}/{name}" for name in TIMETABLE if only is None or name in only}
+
+    def load(name: str):
+        raw_name, build = TIMETABLE[name]
+        return lambda: replace_table(build(given(spark, tables_dir, raw_name)), paths[name], files=files)
+
+    run_together(*[load(name) for name in paths])
     return paths
 
 
@@ -197,16 +198,21 @@ def build_warehouse(spark: SparkSession, tables_dir: str, root: str, as_of: dt.d
     """Runs every load once into ``root``: silver tables, then the three gold tables. Returns their paths."""
     paths = {name: f"{root}/{name}" for name in ("positions", "lines", "line_stops", "dim_line", "dim_stop",
                                                  "fact_position")}
-    load_positions(given(spark, tables_dir, "position_snapshots"), paths["positions"], as_of)
     hits, day = catalog_day(spark, tables_dir)
-    load_lines(hits, paths["lines"], as_of)
-    paths.update(load_timetable(spark, tables_dir, f"{root}/timetable",
-                                only=None if with_stops else ("routes",)))
-    load_dim_line(spark, paths["lines"], paths["routes"], day, paths["dim_line"], as_of)
+    records, stops_day = stop_lists_day(spark, tables_dir)
+    silver_loads = [
+        lambda: load_positions(given(spark, tables_dir, "position_snapshots"), paths["positions"], as_of),
+        lambda: load_lines(hits, paths["lines"], as_of),
+        lambda: paths.update(load_timetable(spark, tables_dir, f"{root}/timetable",
+                                            only=None if with_stops else ("routes",))),
+    ]
+    if with_stops:
+        silver_loads.append(lambda: load_line_stops(records, stops_day, paths["line_stops"], as_of))
+    run_together(*silver_loads)
+    gold_loads = [lambda: load_dim_line(spark, paths["lines"], paths["routes"], day, paths["dim_line"], as_of)]
     if with_stops:
-        records, stops_day = stop_lists_day(spark, tables_dir)
-        load_line_stops(records, stops_day, paths["line_stops"], as_of)
-        load_dim_stop(spark, paths, paths["line_stops"], paths["dim_stop"], as_of)
+        gold_loads.append(lambda: load_dim_stop(spark, paths, paths["line_stops"], paths["dim_stop"], as_of))
+    run_together(*gold_loads)
     load_fact(spark, paths["positions"], paths["dim_line"], paths["fact_position"], as_of)
     return paths
 

@@ -18,6 +18,7 @@ from fleetlake.operators.aggregates import corridor_share
 from fleetlake.plans import gold, silver
 from fleetlake.session import new_run_dir
 from fleetlake.sinks.writers import insert_missing, replace_table, value_range, write_snapshot
+from fleetlake.sources.feeds import read_schedule
 from fleetlake.sources.tables import path_exists, read_partition, read_table
 
 TIMETABLE = {
@@ -73,14 +74,23 @@ def load_line_stops(records: DataFrame, day: dt.date, path: str, as_of: dt.datet
     return {**read_obs.get, **written_obs.get}
 
 
-def load_timetable(spark: SparkSession, tables_dir: str, root: str, files: int | None = None,
-                   only: tuple[str, ...] | None = None) -> dict[str, str]:
-    """Replaces the silver timetable tables (all five, or ``only`` these) under ``root``; returns their paths."""
+def load_timetable(spark: SparkSession, tables_dir: str | None, root: str, files: int | None = None,
+                   only: tuple[str, ...] | None = None, gtfs_dir: str | None = None) -> dict[str, str]:
+    """Replaces the silver timetable tables (all five, or ``only`` these) under ``root``; returns their paths.
+
+    Reads the raw ``gtfs_*`` tables of ``tables_dir``, or with ``gtfs_dir`` the GTFS
+    ``.txt`` files as published (``routes.txt``, ``stops.txt``, ...), columns bound by name.
+    """
     paths = {name: f"{root}/{name}" for name in TIMETABLE if only is None or name in only}
 
+    def raw(name: str) -> DataFrame:
+        if gtfs_dir is not None:
+            return read_schedule(spark, f"{gtfs_dir.rstrip('/')}/{name}.txt", name)
+        return given(spark, tables_dir, TIMETABLE[name][0])
+
     def load(name: str):
-        raw_name, build = TIMETABLE[name]
-        return lambda: replace_table(build(given(spark, tables_dir, raw_name)), paths[name], files=files)
+        build = TIMETABLE[name][1]
+        return lambda: replace_table(build(raw(name)), paths[name], files=files)
 
     run_together(*[load(name) for name in paths])
     return paths

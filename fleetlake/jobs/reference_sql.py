@@ -8,8 +8,10 @@ serve as an independent check of the Spark jobs, not as an implementation.
 
 from __future__ import annotations
 
-# The report day of the packaged report jobs.
-REPORT_DAY = "DATE '2025-09-15'"
+from fleetlake import config
+
+# The report day of the packaged report jobs, as a SQL literal.
+REPORT_DAY = f"DATE '{config.REPORT_DAY}'"
 
 
 def _norm(col: str) -> str:

@@ -153,3 +153,29 @@ def test_publish_tables(spark, workdir, copy):
     with pytest.raises(RuntimeError):
         publish_tables(spark, {"missing": os.path.join(workdir, "nothing")}, ns, os.path.join(workdir, "db"))
     assert spark.table(f"{ns}.fact_position").count() == 2
+
+
+def test_timetable_load_from_gtfs_files(spark, workdir):
+    from fleetlake.jobs.loads import load_timetable
+    gtfs = os.path.join(workdir, "gtfs")
+    os.makedirs(gtfs)
+    # A made-up two-route timetable; columns deliberately out of file order.
+    files = {
+        "routes.txt": "route_id,route_long_name,route_type,agency_id,route_short_name,route_color,route_text_color\n"
+                      "1012-10,Term. A – Jd. B,3,1,1012-10,509E2F,FFFFFF\nMETRÔ L1,Linha 1,1,2,L1,,\n",
+        "stops.txt": "stop_id,stop_name,stop_desc,stop_lat,stop_lon\n007,Praça,,-23.5,-46.6\nS1,Est,,,\n",
+        "trips.txt": "route_id,service_id,trip_id,trip_headsign,direction_id,shape_id\n"
+                     "1012-10,USD,1012-10-0,Jd. B,0,5\n1012-10,USD,1012-10-0,Jd. C,0,5\n",
+        "stop_times.txt": "trip_id,arrival_time,departure_time,stop_id,stop_sequence\n1012-10-0,24:10:00,24:10:00,7,1\n",
+        "shapes.txt": "shape_id,shape_pt_lat,shape_pt_lon,shape_pt_sequence,shape_dist_traveled\n5,-23.5,-46.6,1,12345.675\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(gtfs, name), "w", encoding="utf-8") as fh:
+            fh.write(text)
+    paths = load_timetable(spark, None, os.path.join(workdir, "silver"), gtfs_dir=gtfs)
+    routes = read_table(spark, paths["routes"]).collect()
+    assert [(r.sign, r.first_terminal, r.last_terminal) for r in routes] == [("1012-10", "term. a", "jd. b")]
+    assert [r.headsign for r in read_table(spark, paths["trips"]).collect()] == ["jd. b"]
+    assert [r.arrival_time for r in read_table(spark, paths["stop_times"]).collect()] == ["24:10:00"]
+    assert [r.distance_m for r in read_table(spark, paths["shapes"]).collect()] == [12345.67]
+    assert sorted(r.stop_id for r in read_table(spark, paths["stops"]).collect()) == ["007", "S1"]

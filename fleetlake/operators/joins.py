@@ -71,8 +71,11 @@ def stops_with_lines(stops: DataFrame, per_stop: DataFrame) -> DataFrame:
 
 
 def known_line_positions(positions: DataFrame, dim_line: DataFrame) -> DataFrame:
-    """Positions whose line is in the dimension, once each however many dimension rows match."""
-    known = dim_line.select("line_id").where(F.col("line_id").isNotNull()).distinct()
+    """Positions whose line is in the dimension, once each however many dimension rows match.
+
+    A semi join never repeats a row, so the dimension's line ids are not de-duplicated first.
+    """
+    known = dim_line.select("line_id").where(F.col("line_id").isNotNull())
     return positions.join(known, "line_id", "left_semi")
 
 

@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.jobs.common import Pipeline, report_day
+from fleetlake.functions.text import strip_accents
+from fleetlake.functions.values import to_int_id
+from fleetlake.jobs.common import Pipeline, given, report_day
 from fleetlake.operators import aggregates, ranking
 from fleetlake.operators.filters import located_points
-from fleetlake.functions.values import to_int_id
 from fleetlake.operators.joins import flag_corridor, matching_keys, stop_visits, timetable_stop_ids
 from fleetlake.plans import kpis
 
@@ -183,8 +184,6 @@ def nest_line_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def terminal_accent_strip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct catalogue terminal names with accents stripped and case kept, for display and matching."""
-    from fleetlake.functions.text import strip_accents
-    from fleetlake.jobs.common import given
     catalog = given(spark, tables_dir, "line_catalog")
     names = catalog.select(F.col("tp").alias("name")).unionByName(catalog.select(F.col("ts").alias("name")))
     return names.where(F.col("name").isNotNull()).distinct().select("name", strip_accents("name").alias("stripped"))

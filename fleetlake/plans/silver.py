@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlake import config, schemas
 from fleetlake.functions.text import line_sign, normalize_text, split_terminals
 from fleetlake.functions.times import parse_snapshot_time, parse_utc_instant, utc_date
-from fleetlake.functions.values import round_coordinate, round_distance
+from fleetlake.functions.values import round_coordinate, round_distance, to_int_id
 from fleetlake.operators.dedupe import first_by, latest_by_key
 from fleetlake.operators.filters import bus_routes, is_regular_service, lines_with_stops, valid_snapshots
 from fleetlake.operators.flatten import flatten_positions
@@ -165,7 +165,6 @@ def line_stop_snapshot(map_entries: DataFrame, day: dt.date | str, as_of: dt.dat
     ``map_entries`` has ``line_code`` (the map key) and ``stops``. Among repeats the
     least (stop_name, address, latitude, longitude), NULL greatest, survives.
     """
-    from fleetlake.functions.values import to_int_id
     rows = map_entries.select(to_int_id("line_code").alias("line_id"), F.explode("stops").alias("s")).select(
         "line_id", F.col("s.cp").alias("stop_id"), F.col("s.np").alias("stop_name"),
         F.col("s.ed").alias("address"), F.col("s.py").alias("latitude"), F.col("s.px").alias("longitude"))

@@ -50,6 +50,12 @@ def test_position_stream_matches_batch_and_restarts(spark, workdir):
     q.awaitTermination()
     assert stored(spark, target) == expected
 
+    # A poll captured earlier but landed hours late is still accepted.
+    land(landing, 0, [(13, -6.0)], landed=4 * 3600)
+    q = streams.start_position_stream(spark, landing, target, ckpt, available_now=True)
+    q.awaitTermination()
+    assert stored(spark, target) == sorted(expected + [(13, "2024-01-02 00:00:00", -6.0)], key=repr)
+
 
 def test_fact_activity_and_last_position_streams(spark, workdir):
     p = Pipeline(spark, tables("sf0.001"))

@@ -7,8 +7,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,7 +23,3 @@ def spark():
 def workdir():
     return tempfile.mkdtemp(prefix="fleetlake-case-")
 
-
-def tables(name: str) -> str:
-    """Folder of one test table set: sf0.001, sf0.01, sf0.1 or odd."""
-    return os.path.join(DATA_ROOT, name)

@@ -1,7 +1,7 @@
 """Approximate KPIs stay within 5% of the exact ones and cover exactly the same groups."""
 
 import pytest
-from conftest import tables
+from datasets import tables
 
 from fleetlake.jobs import reports
 

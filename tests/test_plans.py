@@ -1,6 +1,6 @@
 """Physical plan checks: the position build stays native and shuffles once; dimensions are broadcast."""
 
-from conftest import tables
+from datasets import tables
 
 from fleetlake.jobs.common import Pipeline
 from fleetlake.plans import silver

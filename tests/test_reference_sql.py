@@ -2,7 +2,7 @@
 
 import pytest
 from compare import diff, duckdb_rows, spark_rows
-from conftest import tables
+from datasets import tables
 
 from fleetlake.jobs import checks, loads, reports, storage, streams
 from fleetlake.jobs.reference_sql import REFERENCE_SQL, RUN_TIME_COLUMNS

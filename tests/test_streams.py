@@ -3,7 +3,7 @@
 import json
 import os
 
-from conftest import tables
+from datasets import tables
 
 from fleetlake import schemas
 from fleetlake.jobs.common import Pipeline

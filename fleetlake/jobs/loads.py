@@ -8,6 +8,7 @@ folder of the shared work folder and return the stored table, read back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ from fleetlake.sinks.writers import insert_missing, replace_table, value_range,
 from fleetlake.sources.feeds import read_schedule
 from fleetlake.sources.tables import path_exists, read_partition, read_table
 
+log = logging.getLogger("fleetlake.loads")
+
 TIMETABLE = {
     "routes": ("gtfs_routes", silver.routes),
     "stops": ("gtfs_stops", silver.stops),
@@ -73,7 +76,10 @@ def load_line_stops(records: DataFrame, day: dt.date, path: str, as_of: dt.datet
     observed = records.observe(read_obs, F.count(F.lit(1)).alias("rows_read"))
     rows = silver.line_stops(observed, day, as_of).observe(written_obs, F.count(F.lit(1)).alias("rows_written"))
     replace_table(rows, path, partition_by=["ref_date"])
-    return {**read_obs.get, **written_obs.get}
+    measured = {**read_obs.get, **written_obs.get}
+    log.info("line stops %s: %s stop lists read, %s stop rows written", day, measured.get("rows_read"),
+             measured.get("rows_written"))
+    return measured
 
 
 def load_timetable(spark: SparkSession, tables_dir: str | None, root: str, files: int | None = None,
@@ -111,7 +117,10 @@ def load_dim_stop(spark: SparkSession, timetable: dict[str, str], line_stops_pat
     dim = gold.dim_stop(stored(spark, timetable["stops"], "stops"), stored(spark, timetable["stop_times"], "stop_times"),
                         stored(spark, timetable["trips"], "trips"), stored(spark, line_stops_path, "line_stops"), as_of)
     replace_table(dim, path)
-    return corridor_share(stored(spark, path, "dim_stop"))
+    share = corridor_share(stored(spark, path, "dim_stop"))
+    row = share.first()
+    log.info("stop dimension: %s stops, %s on corridors (%s%%)", row.stops, row.corridor_stops, row.corridor_pct)
+    return share
 
 
 def load_fact(spark: SparkSession, positions_path: str, dim_line_path: str, path: str,

@@ -216,16 +216,19 @@ def shapes_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_warehouse(spark: SparkSession, tables_dir: str, root: str, as_of: dt.datetime | None = None,
                     with_stops: bool = True) -> dict[str, str]:
-    """Runs every load once into ``root``: silver tables, then the three gold tables. Returns their paths."""
+    """Runs every load once into ``root``: silver tables, then the three gold tables. Returns their paths.
+
+    Independent loads of one layer run together; each layer waits for the one it reads.
+    """
+    timetable = TIMETABLE if with_stops else {"routes": TIMETABLE["routes"]}
     paths = {name: f"{root}/{name}" for name in ("positions", "lines", "line_stops", "dim_line", "dim_stop",
-                                                 "fact_position")}
+                                                 "fact_position", *timetable)}
     hits, day = catalog_day(spark, tables_dir)
     records, stops_day = stop_lists_day(spark, tables_dir)
     silver_loads = [
         lambda: load_positions(given(spark, tables_dir, "position_snapshots"), paths["positions"], as_of),
         lambda: load_lines(hits, paths["lines"], as_of),
-        lambda: paths.update(load_timetable(spark, tables_dir, f"{root}/timetable",
-                                            only=None if with_stops else ("routes",))),
+        *[lambda name=name: load_timetable(spark, tables_dir, root, only=(name,)) for name in timetable],
     ]
     if with_stops:
         silver_loads.append(lambda: load_line_stops(records, stops_day, paths["line_stops"], as_of))

@@ -22,8 +22,9 @@ def packaged_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if [p.name for p in params[:2]] == ["spark", "tables_dir"] and rest_optional:
                 found[name] = fn
     return found
 

@@ -173,8 +173,10 @@ def vehicle_count_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_gps_positions(spark: SparkSession, tables_dir: str, max_lag_minutes: int = 30) -> DataFrame:
-    """Per line: clean positions, those whose GPS time lags the snapshot by more than ``max_lag_minutes``,
-    and the largest lag in minutes."""
+    """Per line: clean positions, those whose GPS time lags the snapshot too long, and the largest lag.
+
+    A GPS time more than ``max_lag_minutes`` older than the snapshot marks a stale report.
+    """
     positions = Pipeline(spark, tables_dir).positions
     lag = (F.unix_micros("snapshot_at") - F.unix_micros("reported_at")) / F.lit(60_000_000)
     return (positions.groupBy("line_id")

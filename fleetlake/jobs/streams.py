@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from fleetlake.jobs.common import catalog_day, given
 from fleetlake.jobs.loads import load_dim_line, load_fact, load_lines, load_positions, load_timetable, read_back
 from fleetlake.session import new_run_dir
-from fleetlake.sources.tables import read_table
 from fleetlake.streaming import streams
 
 
@@ -44,7 +43,7 @@ def _stored_fact(spark: SparkSession, tables_dir: str, root: str) -> str:
 
 
 def activity_stream(spark: SparkSession, tables_dir: str, lateness: str = "10 minutes") -> DataFrame:
-    """Per-minute active buses and per-hour active lines from the fact stream, closed windows only.
+    """Per-minute active buses and per-hour active lines kept current by the fact stream.
 
     Columns: metric (``active_buses`` per minute, ``active_lines`` per hour),
     window_start, window_end, value.
@@ -54,9 +53,10 @@ def activity_stream(spark: SparkSession, tables_dir: str, lateness: str = "10 mi
     for query in streams.start_activity_streams(spark, fact_path, f"{root}/activity", f"{root}/checkpoints",
                                                 lateness, available_now=True):
         query.awaitTermination()
-    minute = read_table(spark, f"{root}/activity/minute").select(F.lit("active_buses").alias("metric"), "*")
-    hour = read_table(spark, f"{root}/activity/hour").select(F.lit("active_lines").alias("metric"), "*")
-    return minute.unionByName(hour)
+    minute = streams.read_activity(spark, f"{root}/activity/minute")
+    hour = streams.read_activity(spark, f"{root}/activity/hour")
+    return (minute.select(F.lit("active_buses").alias("metric"), "*")
+            .unionByName(hour.select(F.lit("active_lines").alias("metric"), "*")))
 
 
 def last_position_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@
   table itself: each micro-batch inserts only unseen (vehicle, snapshot) keys,
   so a replayed batch after a failure, or a re-landed document, adds nothing.
   No watermark drops late documents.
-* The activity stream keeps per-minute buses and per-hour lines with a
-  watermark bounding lateness: exact distinct counts by deduplicating
-  (window, key) pairs before counting, both states evicted by the watermark.
+* The activity stream keeps per-minute buses and per-hour lines current with a
+  watermark bounding lateness: one exact set-size aggregation per window,
+  evicted by the watermark, publishing the windows each micro-batch updated.
 * The last-position stream keeps the newest row of every vehicle in the state
   store (one row per vehicle, bounded by the fleet) and publishes the rows a
   micro-batch updated.
@@ -101,34 +101,46 @@ def start_fact_stream(spark: SparkSession, positions_path: str, dim_line_path: s
 
 
 def activity_counts(fact: DataFrame, lateness: str = "10 minutes") -> tuple[DataFrame, DataFrame]:
-    """Streaming per-minute distinct buses and per-hour distinct lines, closed windows only."""
+    """Streaming per-minute distinct buses and per-hour distinct lines, kept current as rows arrive.
+
+    One stateful aggregation per window: the set of buses (lines) seen in it, so
+    the count is exact. The watermark bounds lateness: a window's state is dropped,
+    and later rows for it ignored, once the watermark passes its end. The state of
+    an open window holds at most the fleet (or the line list).
+    """
     timed = fact.where(F.col("snapshot_at").isNotNull()).withWatermark("snapshot_at", lateness)
-    minutes = (timed.where(F.col("vehicle_id").isNotNull())
-               .select(F.window("snapshot_at", "1 minute").alias("window"), "vehicle_id")
-               .dropDuplicates(["window", "vehicle_id"])
-               .groupBy("window").agg(F.count(F.lit(1)).alias("value")))
-    hours = (timed.where(F.col("line_id").isNotNull())
-             .select(F.window("snapshot_at", "1 hour").alias("window"), "line_id")
-             .dropDuplicates(["window", "line_id"])
-             .groupBy("window").agg(F.count(F.lit(1)).alias("value")))
+    minutes = (timed.where(F.col("vehicle_id").isNotNull()).groupBy(F.window("snapshot_at", "1 minute"))
+               .agg(F.size(F.collect_set("vehicle_id")).alias("value")))
+    hours = (timed.where(F.col("line_id").isNotNull()).groupBy(F.window("snapshot_at", "1 hour"))
+             .agg(F.size(F.collect_set("line_id")).alias("value")))
     return minutes, hours
 
 
 def start_activity_streams(spark: SparkSession, fact_path: str, target: str, checkpoint: str,
                            lateness: str = "10 minutes", available_now: bool = False,
                            interval: str = "1 minute") -> list[StreamingQuery]:
-    """Appends closed per-minute bus and per-hour line counts to ``target/minute`` and ``target/hour``."""
+    """Publishes the windows each micro-batch updated to ``target/minute`` and ``target/hour``."""
     minutes, hours = activity_counts(table_stream(spark, fact_path, fact_schema()), lateness)
     started = []
     for name, counts in (("minute", minutes), ("hour", hours)):
         out = counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                             F.col("value").cast("long").alias("value"))
-        writer = (out.writeStream.outputMode("append").format("parquet")
-                  .option("checkpointLocation", f"{checkpoint}/{name}").option("path", f"{target}/{name}"))
+
+        def publish(batch: DataFrame, batch_id: int, folder: str = f"{target}/{name}") -> None:
+            batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(folder)
+
+        writer = (out.writeStream.outputMode("update").foreachBatch(publish)
+                  .option("checkpointLocation", f"{checkpoint}/{name}"))
         started.append(_trigger(writer, available_now, interval).start())
     return started
 
 
+def read_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Current count of every window: its row from the latest micro-batch that updated it."""
+    updates = read_table(spark, folder)
+    return first_by(updates, ["window_start"], [F.col("batch_id").desc()]).drop("batch_id")
+
+
 LAST_POSITION_ORDER = ["snapshot_at", "reported_at", "line_id", "latitude", "longitude"]
 
 

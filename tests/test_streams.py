@@ -82,6 +82,7 @@ def test_fact_activity_and_last_position_streams(spark, workdir):
     for q in streams.start_activity_streams(spark, batch_fact, os.path.join(workdir, "act"),
                                             os.path.join(workdir, "c3"), "1 minute", available_now=True):
         q.awaitTermination()
-    minutes = {str(r.window_start): r.value for r in read_table(spark, os.path.join(workdir, "act", "minute")).collect()}
+    minutes = {str(r.window_start): r.value
+               for r in streams.read_activity(spark, os.path.join(workdir, "act", "minute")).collect()}
     exact = {str(r.minute): r.buses for r in kpis.active_buses_per_minute(read_table(spark, batch_fact)).collect()}
-    assert minutes and all(exact[k] == v for k, v in minutes.items())
+    assert minutes == exact

@@ -100,20 +100,24 @@ def start_fact_stream(spark: SparkSession, positions_path: str, dim_line_path: s
     return _trigger(writer, available_now, interval).start()
 
 
-def activity_counts(fact: DataFrame, lateness: str = "10 minutes") -> tuple[DataFrame, DataFrame]:
-    """Streaming per-minute distinct buses and per-hour distinct lines, kept current as rows arrive.
-
-    One stateful aggregation per window: the set of buses (lines) seen in it, so
-    the count is exact. The watermark bounds lateness: a window's state is dropped,
-    and later rows for it ignored, once the watermark passes its end. The state of
-    an open window holds at most the fleet (or the line list).
+def distinct_per_window(rows: DataFrame, key: str, width: str, lateness: str = "10 minutes",
+                        time_col: str = "snapshot_at") -> DataFrame:
+    """Streaming count of distinct ``key`` values per tumbling window of ``width``, kept current.
+
+    One stateful aggregation per window: the set of keys seen in it, so the count
+    is exact. The watermark bounds lateness: a window's state is dropped, and later
+    rows for it ignored, once the watermark passes its end. An open window holds at
+    most the distinct keys of that window (the fleet, or the line list).
     """
-    timed = fact.where(F.col("snapshot_at").isNotNull()).withWatermark("snapshot_at", lateness)
-    minutes = (timed.where(F.col("vehicle_id").isNotNull()).groupBy(F.window("snapshot_at", "1 minute"))
-               .agg(F.size(F.collect_set("vehicle_id")).alias("value")))
-    hours = (timed.where(F.col("line_id").isNotNull()).groupBy(F.window("snapshot_at", "1 hour"))
-             .agg(F.size(F.collect_set("line_id")).alias("value")))
-    return minutes, hours
+    timed = (rows.where(F.col(time_col).isNotNull() & F.col(key).isNotNull())
+             .withWatermark(time_col, lateness))
+    return timed.groupBy(F.window(time_col, width)).agg(F.size(F.collect_set(key)).alias("value"))
+
+
+def activity_counts(fact: DataFrame, lateness: str = "10 minutes") -> tuple[DataFrame, DataFrame]:
+    """Streaming per-minute distinct buses and per-hour distinct lines of the fact stream."""
+    return (distinct_per_window(fact, "vehicle_id", "1 minute", lateness),
+            distinct_per_window(fact, "line_id", "1 hour", lateness))
 
 
 def start_activity_streams(spark: SparkSession, fact_path: str, target: str, checkpoint: str,

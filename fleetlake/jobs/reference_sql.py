@@ -26,9 +26,15 @@ def _title(col: str) -> str:
 
 
 def _utc_date(col: str) -> str:
+    """UTC date of a TIMESTAMPTZ column, whatever the session time zone."""
     return f"CAST(timezone('UTC', {col}) AS DATE)"
 
 
+def _utc(col: str) -> str:
+    """A TIMESTAMPTZ column as a plain timestamp in UTC wall-clock time."""
+    return f"timezone('UTC', {col})"
+
+
 def _round_half_away(col: str, digits: int) -> str:
     return f"CAST(round(CAST(CAST({col} AS VARCHAR) AS DECIMAL(38, 15)), {digits}) AS DOUBLE)"
 
@@ -52,21 +58,20 @@ candidates AS (
            {_norm('b.lt0')} AS first_terminal, {_norm('b.lt1')} AS last_terminal,
            v.p AS vehicle_id, v.a AS accessible,
            CASE WHEN regexp_full_match(v.ta, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}(\\.[0-9]{{1,9}})?)?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})?')
-                THEN TRY_CAST(CASE WHEN regexp_matches(v.ta, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$') THEN v.ta ELSE v.ta || 'Z' END
-                              AS TIMESTAMPTZ) END AS reported_at,
+                THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches(v.ta, '(Z|[+-][0-9]{{2}}:?[0-9]{{2}})$')
+                                                   THEN v.ta ELSE v.ta || 'Z' END AS TIMESTAMPTZ)) END AS reported_at,
            {_round_half_away('v.py', 6)} AS latitude, {_round_half_away('v.px', 6)} AS longitude,
            CASE WHEN regexp_full_match(hr, '[0-9]{{2}}:[0-9]{{2}}')
                 THEN try_strptime(strftime({_utc_date('captured_at')}, '%Y-%m-%d') || ' ' || hr, '%Y-%m-%d %H:%M')
-                          AT TIME ZONE 'UTC'
                 WHEN regexp_full_match(hr, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-                THEN try_strptime(replace(hr, 'T', ' '), '%Y-%m-%d %H:%M:%S') AT TIME ZONE 'UTC'
+                THEN try_strptime(replace(hr, 'T', ' '), '%Y-%m-%d %H:%M:%S')
            END AS snapshot_at,
            landed_at, file_path, block_pos, vehicle_pos
     FROM entries
 ),
 positions AS (
     SELECT sign, line_id, direction, first_terminal, last_terminal, vehicle_id, accessible, reported_at,
-           latitude, longitude, snapshot_at, {_utc_date('reported_at')} AS ref_date
+           latitude, longitude, snapshot_at, CAST(reported_at AS DATE) AS ref_date
     FROM candidates
     QUALIFY row_number() OVER (PARTITION BY vehicle_id, snapshot_at
                                ORDER BY landed_at, file_path, block_pos, vehicle_pos) = 1
@@ -405,7 +410,7 @@ LEFT JOIN (
     FROM line_stops WHERE line_id IS NOT NULL GROUP BY 1
 ) s ON c.line_id = s.line_id"""
 
-# Job name -> statement.
+# Job name -> statement. Timestamps come out as plain UTC wall-clock values.
 REFERENCE_SQL = {
     "buses_by_region": BUSES_BY_REGION_SQL,
     "active_buses_per_minute": ACTIVE_BUSES_PER_MINUTE_SQL,
@@ -461,7 +466,7 @@ REFERENCE_SQL = {
 
 
 LANDING_DELAY_SQL = """
-SELECT date_trunc('hour', captured_at) AS hour, count(*) AS documents,
+SELECT date_trunc('hour', timezone('UTC', captured_at)) AS hour, count(*) AS documents,
        count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(captured_at) > 120000000) AS late_documents,
        CAST(trunc(max(epoch_us(landed_at) - epoch_us(captured_at)) / 1000000) AS BIGINT) AS max_delay_seconds
 FROM position_snapshots GROUP BY 1"""
@@ -566,13 +571,15 @@ SELECT 'dim_line' AS table_name, (SELECT count(*) FROM dim_line) AS row_count
 UNION ALL SELECT 'dim_stop', (SELECT count(*) FROM dim_stop)
 UNION ALL SELECT 'fact_position', (SELECT count(*) FROM fact)"""
 
-LATEST_SNAPSHOT_READ_SQL = """
-SELECT file_path, captured_at, landed_at, hr, l FROM position_snapshots
-ORDER BY landed_at DESC, file_path DESC LIMIT 1"""
+LATEST_SNAPSHOT_READ_SQL = f"""
+SELECT file_path, {_utc('captured_at')} AS captured_at, {_utc('landed_at')} AS landed_at, hr, l
+FROM position_snapshots
+ORDER BY position_snapshots.landed_at DESC, file_path DESC LIMIT 1"""
 
 RAW_DAY_READ_SQL = f"""
-SELECT file_path, captured_at, landed_at, hr, l FROM position_snapshots
-WHERE {_utc_date('captured_at')} = {REPORT_DAY}"""
+SELECT file_path, {_utc('captured_at')} AS captured_at, {_utc('landed_at')} AS landed_at, hr, l
+FROM position_snapshots
+WHERE {_utc_date('position_snapshots.captured_at')} = {REPORT_DAY}"""
 
 REFERENCE_SQL.update({
     "position_row_reconciliation": POSITION_ROW_RECONCILIATION_SQL,

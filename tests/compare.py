@@ -13,9 +13,9 @@ RAW_TABLES = ["position_snapshots", "line_catalog", "line_stop_lists", "gtfs_rou
               "gtfs_stop_times", "gtfs_shapes"]
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def duckdb_rows(tables_dir: str, sql: str, time_zone: str = "UTC") -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for name in RAW_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, name)}.parquet')")
     rel = con.execute(sql)

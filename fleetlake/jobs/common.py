@@ -16,10 +16,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake import config
+from fleetlake import config, schemas
 from fleetlake.functions.times import utc_date
 from fleetlake.plans import gold, silver
-from fleetlake.sources.tables import read_given_table
+from fleetlake.sources.tables import read_given_table, read_table
 
 
 def run_together(*actions: Callable[[], object]) -> list:
@@ -141,3 +141,27 @@ class Pipeline:
     @property
     def fact(self) -> DataFrame:
         return self._memo("fact", lambda: gold.fact_position(self.positions, self.dim_line, self.as_of))
+
+
+class Warehouse:
+    """The stored silver and gold tables under one root, read with their declared schemas.
+
+    Same table names as :class:`Pipeline`, so reports run unchanged on stored data;
+    day filters on ``ref_date`` then prune the fact table to one partition folder.
+    """
+
+    TABLES = ("positions", "lines", "line_stops", "routes", "stops", "trips", "stop_times", "shapes",
+              "dim_line", "dim_stop", "fact_position")
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, f"{self.root}/{name}", schema=schemas.STORED[name])
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name == "fact":
+            return self.table("fact_position")
+        if name in self.TABLES:
+            return self.table(name)
+        raise AttributeError(name)

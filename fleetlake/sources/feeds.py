@@ -101,15 +101,18 @@ def read_schedule(spark: SparkSession, path: str, table: str) -> DataFrame:
         for f in schema.fields])
 
 
-def read_latest_snapshot(spark: SparkSession, directory: str, dataset: str = "posicao") -> DataFrame:
+def read_latest_snapshot(spark: SparkSession, directory: str, dataset: str = "posicao",
+                         pattern: str = "*.json") -> DataFrame:
     """The most recently landed poll document (ties to the greatest path); no rows when there is none.
 
-    Files are listed without reading their contents; only the chosen file is parsed.
+    Files matching ``pattern`` are listed without reading their contents (only
+    path and modification time are selected); only the chosen file is parsed.
     """
     empty = spark.createDataFrame([], schemas.POSITION_SNAPSHOT)
     if not path_exists(spark, directory):
         return empty
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(directory)
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", pattern).load(directory)
                .select("path", "modificationTime"))
     newest = listing.orderBy(F.col("modificationTime").desc(), F.col("path").desc()).limit(1).collect()
     if not newest:

@@ -113,6 +113,10 @@ def test_latest_snapshot_and_raw_day(spark, workdir):
         with open(path, "w") as fh:
             json.dump({"hr": hour, "l": []}, fh)
         os.utime(path, (1_700_000_000 + mtime,) * 2)
+    # A newer file that is not a poll document is not picked.
+    with open(os.path.join(workdir, "posicao", "2024", "01", "02", "_SUCCESS"), "w") as fh:
+        fh.write("")
+    os.utime(os.path.join(workdir, "posicao", "2024", "01", "02", "_SUCCESS"), (1_700_000_900,) * 2)
     latest = feeds.read_latest_snapshot(spark, workdir).collect()
     assert [r.hr for r in latest] == ["00:03"]
     assert sorted(r.hr for r in feeds.read_raw_day(spark, workdir, "2024-01-02").collect()) == ["00:01", "00:03"]

@@ -608,8 +608,17 @@ WHERE (CASE WHEN direction = 1 THEN line_id + 10000 ELSE line_id - 10000 END)
 
 REFERENCE_SQL["line_direction_pairs"] = LINE_DIRECTION_PAIRS_SQL
 
+LINE_SNAPSHOT_SQL = _with(CATALOG_TABLE) + """
+SELECT cl AS line_id, lt AS line_code, sl AS direction, tl AS line_type, tp AS origin, ts AS destination,
+       fetch_date AS dt
+FROM catalog WHERE fetch_date = (SELECT max(fetch_date) FROM catalog)
+QUALIFY row_number() OVER (PARTITION BY cl, lt, sl ORDER BY fetched_at DESC, tl DESC NULLS LAST,
+    tp DESC NULLS LAST, ts DESC NULLS LAST, search_term DESC NULLS LAST) = 1"""
+
+REFERENCE_SQL["line_snapshot"] = LINE_SNAPSHOT_SQL
+
 # Jobs whose tables carry the run time; their statements omit it.
 RUN_TIME_JOBS = {"positions_silver_load", "fact_position_load", "lines_silver_load", "lines_history_load",
                  "line_stops_silver_load", "dim_line_build", "dim_stop_build", "partition_read", "fallback_read",
-                 "fact_stream_load", "position_stream_load"}
+                 "fact_stream_load", "position_stream_load", "line_snapshot"}
 RUN_TIME_COLUMNS = {"ingested_at", "built_at"}

@@ -77,3 +77,21 @@ def test_corridor_share_empty_is_null(spark):
     empty = spark.createDataFrame([], "stop_id int, is_corridor boolean")
     row = corridor_share(empty).first()
     assert (row.stops, row.corridor_stops, row.corridor_pct) == (0, 0, None)
+
+
+def test_table_column_profile_counts_every_column(spark):
+    from datasets import tables
+
+    from fleetlake.jobs.checks import table_column_profile
+    from fleetlake.jobs.common import Pipeline
+    folder = tables("odd")
+    profile = {(r.table_name, r.column_name): r for r in table_column_profile(spark, folder).collect()}
+    p = Pipeline(spark, folder)
+    for name, df in {"positions": p.positions, "dim_stop": p.dim_stop, "fact_position": p.fact,
+                     "trips": p.trips}.items():
+        rows = df.collect()
+        for field in df.schema.fields:
+            got = profile[(name, field.name)]
+            assert got.rows == len(rows)
+            assert got.non_null == sum(r[field.name] is not None for r in rows)
+            assert got.data_type == field.dataType.simpleString()

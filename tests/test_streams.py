@@ -86,3 +86,10 @@ def test_fact_activity_and_last_position_streams(spark, workdir):
                for r in streams.read_activity(spark, os.path.join(workdir, "act", "minute")).collect()}
     exact = {str(r.minute): r.buses for r in kpis.active_buses_per_minute(read_table(spark, batch_fact)).collect()}
     assert minutes == exact
+    hours = {str(r.window_start): r.value
+             for r in streams.read_activity(spark, os.path.join(workdir, "act", "hour")).collect()}
+    fact_rows = read_table(spark, batch_fact).where("snapshot_at IS NOT NULL AND line_id IS NOT NULL")
+    by_hour = {}
+    for r in fact_rows.select("snapshot_at", "line_id").collect():
+        by_hour.setdefault(str(r.snapshot_at.replace(minute=0, second=0, microsecond=0)), set()).add(r.line_id)
+    assert hours == {k: len(v) for k, v in by_hour.items()}

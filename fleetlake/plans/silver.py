@@ -93,13 +93,13 @@ def positions(snapshots: DataFrame, as_of: dt.datetime | None = None, min_code:
 
 
 def snapshot_time_range(snapshots: DataFrame) -> tuple:
-    """Least and greatest snapshot time of the documents, read from ``hr`` and ``captured_at`` only.
+    """Least and greatest snapshot time of the documents, as epoch microseconds, from ``hr`` and ``captured_at``.
 
     It covers the snapshot times of every position the documents yield, so it can
     bound an insert-only merge without building the positions first.
     """
-    times = snapshots.select(parse_snapshot_time("hr", "captured_at").alias("t"))
-    return tuple(times.agg(F.min("t"), F.max("t")).first())
+    micros = snapshots.select(F.unix_micros(parse_snapshot_time("hr", "captured_at")).alias("t"))
+    return tuple(micros.agg(F.min("t"), F.max("t")).first())
 
 
 def flattened_entries(snapshots: DataFrame) -> DataFrame:

@@ -52,17 +52,25 @@ def write_snapshot(df: DataFrame, path: str, by: Sequence[str], keep_history: bo
 
 
 def value_range(df: DataFrame, column: Column | str) -> tuple:
-    """Least and greatest non-null value of ``column`` (one small aggregate)."""
-    c = F.col(column) if isinstance(column, str) else column
-    return tuple(df.agg(F.min(c), F.max(c)).first())
+    """Least and greatest non-null value of a timestamp ``column``, as epoch microseconds (one small aggregate).
+
+    Epoch values reach the driver without passing through its local time zone.
+    """
+    micros = F.unix_micros(F.col(column) if isinstance(column, str) else column)
+    return tuple(df.agg(F.min(micros), F.max(micros)).first())
 
 
 def _within(column: str, bounds: tuple) -> Column:
-    """Rows whose ``column`` lies in ``bounds`` or is NULL (NULL keys can match NULL keys)."""
+    """Rows whose timestamp ``column`` lies in ``bounds`` (epoch microseconds) or is NULL.
+
+    NULL keys can match NULL keys, so they are always kept. The bounds fold into
+    timestamp literals, so the range reaches the Parquet reader.
+    """
     lo, hi = bounds
     if lo is None:
         return F.col(column).isNull()
-    return F.col(column).between(F.lit(lo), F.lit(hi)) | F.col(column).isNull()
+    low, high = F.timestamp_micros(F.lit(lo)), F.timestamp_micros(F.lit(hi))
+    return F.col(column).between(low, high) | F.col(column).isNull()
 
 
 def insert_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = (),
@@ -70,11 +78,11 @@ def insert_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by:
     """Creates the table if absent, else appends only rows whose key (NULL equal to NULL) it lacks.
 
     Existing rows never change. ``dedupe_batch`` first keeps one row per key of the
-    batch. ``bound_by`` names a key column whose range limits the target scan: the
-    range predicate reaches the Parquet reader, which skips row groups outside it.
-    ``bounds`` gives that range when the caller knows it more cheaply than by
-    aggregating the batch (which would compute the batch twice). Partitions are
-    never used to prune the target.
+    batch. ``bound_by`` names a timestamp key column whose range limits the target
+    scan: the range predicate reaches the Parquet reader, which skips row groups
+    outside it. ``bounds`` (epoch microseconds) gives that range when the caller
+    knows it more cheaply than by aggregating the batch (which would compute the
+    batch twice). Partitions are never used to prune the target.
     """
     spark = df.sparkSession
     batch = dedupe(df, keys) if dedupe_batch else df

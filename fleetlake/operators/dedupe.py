@@ -26,9 +26,16 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> Dat
 
 
 def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[Column] | None = None) -> DataFrame:
-    """One row per key. With no order the survivor is the least row over all columns, so it is repeatable."""
+    """One row per key. With no order the survivor is the least row over all columns, so it is repeatable.
+
+    When every column is a key, rows of one key are identical and a plain
+    ``dropDuplicates`` (map-side combined) is exact.
+    """
     if order is None:
-        order = [F.col(c).asc_nulls_last() for c in df.columns if c not in keys]
+        rest = [c for c in df.columns if c not in keys]
+        if not rest:
+            return df.dropDuplicates(list(keys))
+        order = [F.col(c).asc_nulls_last() for c in rest]
     return first_by(df, keys, order)
 
 

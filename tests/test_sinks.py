@@ -3,6 +3,8 @@ import json
 import os
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fleetlake import schemas
 from fleetlake.operators.joins import new_rows
@@ -183,3 +185,21 @@ def test_timetable_load_from_gtfs_files(spark, workdir):
     assert [r.arrival_time for r in read_table(spark, paths["stop_times"]).collect()] == ["24:10:00"]
     assert [r.distance_m for r in read_table(spark, paths["shapes"]).collect()] == [12345.67]
     assert sorted(r.stop_id for r in read_table(spark, paths["stops"]).collect()) == ["007", "S1"]
+
+
+key_values = st.one_of(st.none(), st.integers(0, 4))
+
+
+@settings(max_examples=8, deadline=None)
+@given(batches=st.lists(st.lists(st.tuples(key_values, key_values), max_size=6), min_size=1, max_size=3))
+def test_insert_missing_property(spark, batches):
+    import tempfile
+    path = os.path.join(tempfile.mkdtemp(prefix="fleetlake-prop-"), "t")
+    seen = set()
+    for batch in batches:
+        df = spark.createDataFrame(batch, "a int, b int")
+        for _ in range(2):  # each batch is replayed once
+            insert_missing(df, path, ["a", "b"])
+        seen |= set(batch)
+    stored = [tuple(r) for r in read_table(spark, path).collect()] if seen else []
+    assert sorted(stored, key=repr) == sorted(seen, key=repr)

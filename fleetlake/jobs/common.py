@@ -53,8 +53,13 @@ def utc_day_range(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
     return start, start + dt.timedelta(days=1)
 
 
-def on_utc_day(df: DataFrame, day: dt.date, column: str = "fetched_at") -> DataFrame:
-    """Rows whose ``column`` falls on ``day`` in UTC, as a range the Parquet scan can push down."""
+def on_utc_day(df: DataFrame, day: dt.date | None, column: str = "fetched_at") -> DataFrame:
+    """Rows whose ``column`` falls on ``day`` in UTC, as a range the Parquet scan can push down.
+
+    No day (an empty feed) selects nothing.
+    """
+    if day is None:
+        return df.where(F.lit(False))
     start, end = utc_day_range(day)
     return df.where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
 

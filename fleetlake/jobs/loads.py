@@ -38,6 +38,8 @@ TIMETABLE = {
 def read_back(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A stored table read with its declared schema, columns in their declared order."""
     schema = schemas.STORED[table]
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return read_table(spark, path, schema=schema).select(*schema.fieldNames())
 
 

@@ -12,7 +12,7 @@ from fleetlake.jobs.common import given, report_day
 from fleetlake.jobs.loads import build_warehouse, load_positions
 from fleetlake.session import new_run_dir
 from fleetlake.sinks.writers import ARCHIVE_PARTITIONS, land_raw, publish_tables
-from fleetlake.sources.tables import read_partition, read_with_fallback
+from fleetlake.sources.tables import path_exists, read_partition, read_with_fallback
 
 # Feed datasets of the raw archive: source table, payload fields, the time that dates a document.
 ARCHIVE_FEEDS = {
@@ -32,7 +32,12 @@ def raw_archive_land(spark: SparkSession, tables_dir: str, root: str | None = No
     """Lands the raw feeds in the archive; returns documents per (dataset, year, month, day) as read back."""
     root = root or new_run_dir(spark, "raw_archive")
     land_archive(spark, tables_dir, root)
+    empty = spark.createDataFrame([], "dataset string, year int, month int, day int, documents bigint")
+    if not path_exists(spark, root):
+        return empty
     archive = spark.read.text(root)
+    if "dataset" not in archive.columns:
+        return empty
     return (archive.groupBy(*ARCHIVE_PARTITIONS).agg(F.count(F.lit(1)).alias("documents"))
             .select(F.col("dataset").cast("string"), F.col("year").cast("int"), F.col("month").cast("int"),
                     F.col("day").cast("int"), "documents"))
@@ -50,7 +55,8 @@ def fallback_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored fact table read by format, falling back to plain Parquet where that is safe."""
     root = new_run_dir(spark, "fallback")
     paths = build_warehouse(spark, tables_dir, root, with_stops=False)
-    return read_with_fallback(spark, paths["fact_position"]).select(*schemas.FACT_POSITION)
+    return (read_with_fallback(spark, paths["fact_position"], schema=schemas.STORED["fact_position"])
+            .select(*schemas.FACT_POSITION))
 
 
 def gold_publish(spark: SparkSession, tables_dir: str, namespace: str = "gold", copy: bool = True) -> DataFrame:
@@ -62,5 +68,6 @@ def gold_publish(spark: SparkSession, tables_dir: str, namespace: str = "gold",
     paths = build_warehouse(spark, tables_dir, root)
     gold_tables = {"dim_line": paths["dim_line"], "dim_stop": paths["dim_stop"],
                    "fact_position": paths["fact_position"]}
-    return publish_tables(spark, gold_tables, namespace, f"{root}/catalog/{namespace}.db", copy=copy)
+    return publish_tables(spark, gold_tables, namespace, f"{root}/catalog/{namespace}.db", copy=copy,
+                          schemas={name: schemas.STORED[name] for name in gold_tables})
 

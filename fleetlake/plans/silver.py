@@ -33,8 +33,9 @@ def run_time(as_of: dt.datetime | None) -> Column:
     return F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
 
 
-def day_literal(day: dt.date | str) -> Column:
-    return F.lit(str(day)).cast("date")
+def day_literal(day: dt.date | str | None) -> Column:
+    """A date literal; NULL for no day."""
+    return F.lit(None).cast("date") if day is None else F.lit(str(day)).cast("date")
 
 
 # ---------------------------------------------------------------- positions

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetlake.functions.times import utc_date
 from fleetlake.operators.dedupe import dedupe
@@ -99,7 +100,7 @@ def insert_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by:
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, str], namespace: str, location: str,
-                   copy: bool = True) -> DataFrame:
+                   copy: bool = True, schemas: Mapping[str, StructType] | None = None) -> DataFrame:
     """Publishes stored tables under one SQL namespace, replacing earlier copies.
 
     Every source is read first, so a missing source fails the job before anything
@@ -110,7 +111,8 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, str], namespace: st
     fact table of many terabytes needs). Returns (table_name, row_count) read
     through the published names.
     """
-    sources = {name: read_with_fallback(spark, path) for name, path in tables.items()}
+    schemas = schemas or {}
+    sources = {name: read_with_fallback(spark, path, schema=schemas.get(name)) for name, path in tables.items()}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     version = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMddHHmmssSSS")).first()[0]
     for name, df in sources.items():

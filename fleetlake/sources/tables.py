@@ -46,12 +46,14 @@ def read_given_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_with_fallback(spark: SparkSession, path: str, formats: Sequence[str] = ("delta", "parquet")) -> DataFrame:
+def read_with_fallback(spark: SparkSession, path: str, formats: Sequence[str] = ("delta", "parquet"),
+                       schema: StructType | None = None) -> DataFrame:
     """Reads a table with the first format that works.
 
     A plain columnar format is refused for a folder holding a transaction log,
-    where it could return superseded files. Partition folders are discovered.
-    Raises when no format succeeds.
+    where it could return superseded files. Partition folders are discovered;
+    ``schema`` (partition columns included) lets a plain table with no rows read
+    as empty. Raises when no format succeeds.
     """
     has_log = path_exists(spark, f"{path.rstrip('/')}/{TRANSACTION_LOG}")
     errors = []
@@ -60,7 +62,10 @@ def read_with_fallback(spark: SparkSession, path: str, formats: Sequence[str] =
             errors.append(f"{fmt}: refused, {path} holds a transaction log")
             continue
         try:
-            df = spark.read.format(fmt).option("basePath", path).load(path)
+            reader = spark.read.format(fmt).option("basePath", path)
+            if schema is not None and fmt != "delta":
+                reader = reader.schema(schema)
+            df = reader.load(path)
             df.schema  # resolve now, so a missing source or format fails here
             return df
         except Exception as exc:  # any reader failure moves on to the next format

@@ -25,7 +25,7 @@ from fleetlake.operators.dedupe import first_by
 from fleetlake.plans import gold, silver
 from fleetlake.sinks.writers import insert_missing, value_range
 from fleetlake.sources.feeds import landing_name
-from fleetlake.sources.tables import read_table
+from fleetlake.sources.tables import path_exists, read_table
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -141,6 +141,8 @@ def start_activity_streams(spark: SparkSession, fact_path: str, target: str, che
 
 def read_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Current count of every window: its row from the latest micro-batch that updated it."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, value bigint")
     updates = read_table(spark, folder)
     return first_by(updates, ["window_start"], [F.col("batch_id").desc()]).drop("batch_id")
 
@@ -171,5 +173,9 @@ def start_last_position_stream(spark: SparkSession, fact_path: str, target: str,
 
 def read_last_positions(spark: SparkSession, target: str) -> DataFrame:
     """The live map table: each vehicle's row from the latest micro-batch that updated it."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], schemas.stored_schema(
+            ["vehicle_id", "line_id", "direction", "accessible", "latitude", "longitude", "snapshot_at",
+             "reported_at"]))
     updates = read_table(spark, target)
     return first_by(updates, ["vehicle_id"], [F.col("batch_id").desc()]).drop("batch_id")

@@ -77,13 +77,14 @@ def parse_utc_instant(text: Column | str) -> Column:
     return F.when(t.rlike(ISO_INSTANT), _utc_text_to_timestamp(zoned))
 
 
+# Capture stamp of a landing name: ``_YYYYMMDD_HHMMSS``.
+NAME_STAMP = r"_([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})"
+
+
 def capture_time_from_name(path: Column | str) -> Column:
-    """Capture instant encoded in a landing name ``..._YYYYMMDD_HHMMSS...``, as UTC."""
+    """Capture instant encoded in a landing name ``..._YYYYMMDD_HHMMSS...``, as UTC; NULL without one."""
     p = _col(path)
-    stamp = F.regexp_extract(p, r"_([0-9]{8})_([0-9]{6})", 0)
-    text = F.concat(
-        F.substring(stamp, 2, 4), F.lit("-"), F.substring(stamp, 6, 2), F.lit("-"), F.substring(stamp, 8, 2),
-        F.lit(" "), F.substring(stamp, 11, 2), F.lit(":"), F.substring(stamp, 13, 2), F.lit(":"),
-        F.substring(stamp, 15, 2), F.lit("Z"),
-    )
-    return F.when(stamp != "", _utc_text_to_timestamp(text))
+    part = [F.regexp_extract(p, NAME_STAMP, i) for i in range(1, 7)]
+    text = F.concat(part[0], F.lit("-"), part[1], F.lit("-"), part[2], F.lit(" "),
+                    part[3], F.lit(":"), part[4], F.lit(":"), part[5], F.lit("Z"))
+    return F.when(p.rlike(NAME_STAMP), _utc_text_to_timestamp(text))

@@ -1,0 +1 @@
+"""Column expressions: accent stripping, UTC time parsing, identifiers, regions and rounding."""

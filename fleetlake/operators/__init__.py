@@ -1,0 +1 @@
+"""DataFrame operators: filters, flattening, joins, deduplication, aggregates, ranking and checks."""

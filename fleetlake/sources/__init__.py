@@ -1,0 +1 @@
+"""Readers of landed feed documents, GTFS files and stored tables."""

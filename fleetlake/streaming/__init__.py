@@ -1,0 +1 @@
+"""Structured Streaming forms of the recurring loads and live KPIs."""

@@ -247,18 +247,19 @@ def dim_line_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the line dimension from the stored lines (one day's partition) and routes tables."""
     root = new_run_dir(spark, "dim_line")
     hits, day = catalog_day(spark, tables_dir)
-    load_lines(hits, f"{root}/lines")
-    paths = load_timetable(spark, tables_dir, f"{root}/timetable", only=("routes",))
-    load_dim_line(spark, f"{root}/lines", paths["routes"], day, f"{root}/dim_line")
+    run_together(lambda: load_lines(hits, f"{root}/lines"),
+                 lambda: load_timetable(spark, tables_dir, root, only=("routes",)))
+    load_dim_line(spark, f"{root}/lines", f"{root}/routes", day, f"{root}/dim_line")
     return read_back(spark, f"{root}/dim_line", "dim_line")
 
 
 def dim_stop_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the stop dimension from the stored timetable and line-stops tables."""
     root = new_run_dir(spark, "dim_stop")
-    paths = load_timetable(spark, tables_dir, f"{root}/timetable", only=("stops", "stop_times", "trips"))
     records, day = stop_lists_day(spark, tables_dir)
-    load_line_stops(records, day, f"{root}/line_stops")
+    paths = {name: f"{root}/{name}" for name in ("stops", "stop_times", "trips")}
+    run_together(*[lambda name=name: load_timetable(spark, tables_dir, root, only=(name,)) for name in paths],
+                 lambda: load_line_stops(records, day, f"{root}/line_stops"))
     load_dim_stop(spark, paths, f"{root}/line_stops", f"{root}/dim_stop")
     return read_back(spark, f"{root}/dim_stop", "dim_stop")
 

@@ -20,7 +20,7 @@ from fleetlake.operators.quality import snapshot_changes
 from fleetlake.operators.ranking import ordered_head
 from fleetlake.plans import gold, silver
 from fleetlake.session import new_run_dir
-from fleetlake.sinks.writers import insert_missing, replace_table, value_range, write_snapshot
+from fleetlake.sinks.writers import insert_missing, replace_table, write_snapshot
 from fleetlake.sources.feeds import read_schedule
 from fleetlake.sources.tables import path_exists, read_partition, read_table
 
@@ -130,13 +130,13 @@ def load_fact(spark: SparkSession, positions_path: str, dim_line_path: str, path
     """Inserts positions on known lines whose (vehicle, snapshot) key the fact table lacks.
 
     Reads all of the positions table, so a line added to the dimension later gets
-    its older positions on the next run. Existing facts never change.
+    its older positions on the next run. Existing facts never change. The batch
+    spans all history, so the target is not range-bounded (a bound would prune
+    nothing and cost a scan); the fact stream bounds each micro-batch instead.
     """
     positions = stored(spark, positions_path, "positions")
     fact = gold.fact_position(positions, stored(spark, dim_line_path, "dim_line"), as_of)
-    bounds = value_range(positions, "snapshot_at") if path_exists(spark, path) else None
-    insert_missing(fact, path, schemas.SNAPSHOT_KEY, ["ref_date"], dedupe_batch=False, bound_by="snapshot_at",
-                   bounds=bounds)
+    insert_missing(fact, path, schemas.SNAPSHOT_KEY, ["ref_date"], dedupe_batch=False)
 
 
 # ---------------------------------------------------------------- jobs over a raw tables folder

@@ -203,3 +203,19 @@ def test_insert_missing_property(spark, batches):
         seen |= set(batch)
     stored = [tuple(r) for r in read_table(spark, path).collect()] if seen else []
     assert sorted(stored, key=repr) == sorted(seen, key=repr)
+
+
+def test_catalogue_and_stop_list_readers(spark, workdir):
+    cat = os.path.join(workdir, "linhas.json")
+    with open(cat, "w", encoding="utf-8") as fh:
+        # Made-up search results: one line holding a root array of hits, one with a wrong type.
+        fh.write(json.dumps([{"cl": 1000, "lc": False, "lt": "1012", "sl": 1, "tl": 10, "tp": "A", "ts": "B"},
+                             {"cl": 1001, "lt": "1013", "sl": 2, "tl": "x"}]) + "\n")
+    hits = feeds.read_line_catalog(spark, cat).collect()
+    assert sorted((r.cl, r.lt, r.tl) for r in hits) == [(1000, "1012", 10), (1001, "1013", None)]
+    stops = os.path.join(workdir, "paradas.json")
+    with open(stops, "w", encoding="utf-8") as fh:
+        json.dump([{"route_id": 1000, "stops": [{"cp": 5, "np": "X", "ed": "Y", "py": 1.0, "px": 2.0}]},
+                   {"route_id": 1001, "stops": []}], fh, indent=2)
+    records = feeds.read_line_stops(spark, stops).collect()
+    assert [(r.route_id, len(r.stops)) for r in records] == [(1000, 1), (1001, 0)]

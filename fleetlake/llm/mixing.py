@@ -152,7 +152,7 @@ def mix(docs: DataFrame, targets: dict[str | None, float], seed: int = 17, uses:
     plan = spark.createDataFrame(rows, "_of array<string>, _all long, _edge long, _last long, _room long")
     docs = docs.join(F.broadcast(plan), same, "left")
 
-    def fill(key, group: pd.DataFrame) -> pd.DataFrame:
+    def fill(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["_bucket", "doc_id"])
         return group[fill_room(group["size"].to_numpy(), int(group["_room"].iloc[0]))][["_number", "doc_id"]]
 

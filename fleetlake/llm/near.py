@@ -26,6 +26,7 @@ from fleetlake.llm.storage import stored
 from fleetlake.llm.words import map_steps, mix, row_of, split_words
 
 SHINGLE, ROWS, BANDS = 5, 4, 32
+FILTER_BITS = 1 << 26
 MARKS = string.punctuation + "“”‘’«»„…–—¡¿"
 
 
@@ -166,6 +167,21 @@ def link_classes(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.col("b").alias("class_id"))
 
 
+def _listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose doc_id may be among ``ids``, found without moving the rows.
+
+    A bitmap of hashed ids goes to every task. Its size is fixed (``FILTER_BITS`` bits), so with very many ids more
+    other rows come through, but no listed one is ever lost.
+    """
+    place = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    bits = (ids.toDF("id").select(place("id").alias("at")).groupBy(F.bitmap_bucket_number("at").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")))
+    at = F.bitmap_bit_position(place("doc_id"))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(_at div 8 + 1 as int), 1)")), 16, 10).cast("int")
+    return (rows.withColumn("_at", at).join(F.broadcast(bits), F.bitmap_bucket_number(place("doc_id")) == F.col("bucket"))
+            .where(F.getbit(byte, F.col("_at") % 8) == 1).select(rows.columns))
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int = ROWS, bands: int = BANDS) -> DataFrame:
     """doc_id and class_id, the smallest doc_id among a document's near copies, for every row of ``docs``.
 
@@ -185,8 +201,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int = ROWS, b
     pairs = (member.join(hubs, ["band", "code"]).select(F.col("first").alias("a"), (-F.col("top.hub")).alias("b"))
              .where("a != b").distinct())
     pairs = stored(pairs, "candidates")
-    needed = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    texts = stored(signed.select("doc_id", "shingles").join(needed, "doc_id", "left_semi"), "candidate-texts")
+    texts = stored(_listed(signed.select("doc_id", "shingles"), pairs.select("a").union(pairs.select("b"))), "candidate-texts")
     a, b = (texts.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     links = _similar(pairs.join(b, "b").join(a, "a").select("a", "b", "sa", "sb"), threshold)
     classes = link_classes(links)

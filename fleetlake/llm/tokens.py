@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from fleetlake.llm.words import split_words
 
 # Distinct words whose ids a worker keeps; beyond it the memory starts anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 800_000
 # Marks that may follow a word; after a letter they are pieces of their own.
 MARKS = ".,;:!?|"
 # Byte-level vocabularies write a byte as the character of its value, and those without a visible one from U+0100 on.

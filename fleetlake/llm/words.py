@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 # Bytes of text that one step inside a task works on; a single longer text is one step.
-STEP_BYTES = 8 << 20
+STEP_BYTES = 4 << 20
 
 
 def steps(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
@@ -26,6 +26,8 @@ def steps(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = STEP_
         for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
             if b > a:
                 yield batch.slice(a, b - a)
+        # Workers live on after a task, next to the JVM.
+        pa.default_memory_pool().release_unused()
 
 
 def map_steps(df: DataFrame, column: str, fn: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:

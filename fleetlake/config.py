@@ -14,5 +14,3 @@ BUS_ROUTE_TYPE = 3
 OUTBOUND_DIRECTION = 1
 # Service day the packaged report jobs show unless given another.
 REPORT_DAY = "2025-09-15"
-# Rows above which a join side is not broadcast.
-BROADCAST_MAX_ROWS = 2_000_000

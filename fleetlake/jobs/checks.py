@@ -185,15 +185,8 @@ def stale_gps_positions(spark: SparkSession, tables_dir: str, max_lag_minutes: i
                  F.floor(F.max(lag)).cast("long").alias("max_lag_minutes")))
 
 
-def line_direction_pairs(spark: SparkSession, tables_dir: str, return_offset: int = 10000) -> DataFrame:
-    """Catalogue lines of the latest fetch day whose other-direction code is missing.
-
-    An outbound code ``c`` (direction 1) pairs with the return code ``c + return_offset``
-    (direction 2). Returns line_id, direction, sign and the missing ``pair_id``.
-    """
-    lines = Pipeline(spark, tables_dir).lines.where(F.col("line_id").isNotNull())
-    pair = (F.when(F.col("direction") == 1, F.col("line_id") + return_offset)
-            .when(F.col("direction") == 2, F.col("line_id") - return_offset))
-    wanted = lines.where(F.col("direction").isin(1, 2)).select("line_id", "direction", "sign", pair.alias("pair_id"))
-    present = lines.select(F.col("line_id").alias("pair_id")).distinct()
-    return wanted.join(present, "pair_id", "left_anti").select("line_id", "direction", "sign", "pair_id")
+def line_direction_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of the latest fetch day whose sign has no line in the opposite direction: line_id, direction, sign."""
+    lines = Pipeline(spark, tables_dir).lines.where(F.col("direction").isin(1, 2) & F.col("sign").isNotNull())
+    other = lines.select("sign", (3 - F.col("direction")).alias("direction")).distinct()
+    return lines.join(other, ["sign", "direction"], "left_anti").select("line_id", "direction", "sign")

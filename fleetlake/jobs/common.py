@@ -84,8 +84,10 @@ class Pipeline:
     Each property builds its plan once; Spark runs it when a result is asked for.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None):
-        self.spark, self.tables_dir, self.as_of = spark, tables_dir, as_of
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None,
+                 day: dt.date | str | None = None):
+        """``day`` limits positions and facts to what a report on that day needs."""
+        self.spark, self.tables_dir, self.as_of, self.day = spark, tables_dir, as_of, day
         self._cache: dict[str, DataFrame] = {}
 
     def _memo(self, name, build):
@@ -98,7 +100,12 @@ class Pipeline:
 
     @property
     def positions(self) -> DataFrame:
-        return self._memo("positions", lambda: silver.positions(self.raw("position_snapshots"), self.as_of))
+        def build():
+            snapshots = self.raw("position_snapshots")
+            if self.day is None:
+                return silver.positions(snapshots, self.as_of)
+            return silver.positions_around(snapshots, self.day, self.as_of)
+        return self._memo("positions", build)
 
     @property
     def lines(self) -> DataFrame:

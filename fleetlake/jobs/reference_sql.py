@@ -599,12 +599,9 @@ REFERENCE_SQL.update({
 })
 
 LINE_DIRECTION_PAIRS_SQL = _with(CATALOG_TABLE) + """,
-known AS (SELECT * FROM lines WHERE line_id IS NOT NULL AND direction IN (1, 2))
-SELECT line_id, direction, sign,
-       CASE WHEN direction = 1 THEN line_id + 10000 ELSE line_id - 10000 END AS pair_id
-FROM known
-WHERE (CASE WHEN direction = 1 THEN line_id + 10000 ELSE line_id - 10000 END)
-      NOT IN (SELECT line_id FROM lines WHERE line_id IS NOT NULL)"""
+known AS (SELECT * FROM lines WHERE sign IS NOT NULL AND direction IN (1, 2))
+SELECT line_id, direction, sign FROM known k
+WHERE NOT EXISTS (SELECT 1 FROM known o WHERE o.sign = k.sign AND o.direction = 3 - k.direction)"""
 
 REFERENCE_SQL["line_direction_pairs"] = LINE_DIRECTION_PAIRS_SQL
 

@@ -21,15 +21,15 @@ def buses_by_region(spark: SparkSession, tables_dir: str, day: dt.date | str | N
 
     ``day`` defaults to the report day; ``"latest"`` takes the newest date in the fact table.
     """
-    p = Pipeline(spark, tables_dir)
     if day == "latest":
-        day = p.fact.agg(F.max("ref_date")).first()[0]
+        day = Pipeline(spark, tables_dir).fact.agg(F.max("ref_date")).first()[0]
+    p = Pipeline(spark, tables_dir, day=report_day(day))
     return kpis.buses_by_region(p.fact, p.dim_line, report_day(day))
 
 
 def buses_by_region_approx(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
     """Estimated distinct buses per region on one day (HyperLogLog++, about 1% error)."""
-    p = Pipeline(spark, tables_dir)
+    p = Pipeline(spark, tables_dir, day=report_day(day))
     return kpis.buses_by_region_approx(p.fact, p.dim_line, report_day(day))
 
 
@@ -45,12 +45,12 @@ def active_buses_per_minute_approx(spark: SparkSession, tables_dir: str) -> Data
 
 def active_lines_per_hour(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
     """Distinct lines with buses reporting in each hour of one day."""
-    return kpis.active_lines_per_hour(Pipeline(spark, tables_dir).fact, report_day(day))
+    return kpis.active_lines_per_hour(Pipeline(spark, tables_dir, day=report_day(day)).fact, report_day(day))
 
 
 def region_hourly_buses(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
     """Distinct buses per region and hour of one day."""
-    p = Pipeline(spark, tables_dir)
+    p = Pipeline(spark, tables_dir, day=report_day(day))
     return kpis.region_hourly_buses(p.fact, p.dim_line, report_day(day))
 
 
@@ -62,7 +62,7 @@ def line_hourly_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def accessible_fleet_by_region(spark: SparkSession, tables_dir: str,
                                day: dt.date | str | None = None) -> DataFrame:
     """Share of accessible buses among the buses seen in each region on one day."""
-    p = Pipeline(spark, tables_dir)
+    p = Pipeline(spark, tables_dir, day=report_day(day))
     return kpis.accessible_fleet_by_region(p.fact, p.dim_line, report_day(day))
 
 
@@ -83,7 +83,7 @@ def vehicle_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lines_without_positions(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
     """Known outbound lines with no bus position on one day."""
-    p = Pipeline(spark, tables_dir)
+    p = Pipeline(spark, tables_dir, day=report_day(day))
     return kpis.lines_without_positions(p.fact, p.dim_line, report_day(day))
 
 
@@ -186,4 +186,4 @@ def terminal_accent_strip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct catalogue terminal names with accents stripped and case kept, for display and matching."""
     catalog = given(spark, tables_dir, "line_catalog")
     names = catalog.select(F.col("tp").alias("name")).unionByName(catalog.select(F.col("ts").alias("name")))
-    return names.where(F.col("name").isNotNull()).distinct().select("name", strip_accents("name").alias("stripped"))
+    return names.where(F.col("name").isNotNull()).distinct().select("name", strip_accents("name", full_unicode=True).alias("stripped"))

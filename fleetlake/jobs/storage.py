@@ -69,5 +69,6 @@ def gold_publish(spark: SparkSession, tables_dir: str, namespace: str = "gold",
     gold_tables = {"dim_line": paths["dim_line"], "dim_stop": paths["dim_stop"],
                    "fact_position": paths["fact_position"]}
     return publish_tables(spark, gold_tables, namespace, f"{root}/catalog/{namespace}.db", copy=copy,
-                          schemas={name: schemas.STORED[name] for name in gold_tables})
+                          schemas={name: schemas.STORED[name] for name in gold_tables},
+                          partition_by={"fact_position": ["ref_date"]})
 

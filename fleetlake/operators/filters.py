@@ -47,7 +47,9 @@ def lines_with_stops(records: DataFrame, stops: str = "stops") -> DataFrame:
 
 
 def numeric_stop_ids(df: DataFrame, col: str = "stop_id") -> DataFrame:
-    """Rows whose stop id, as text, is a non-negative integer; NULLs and negatives go."""
+    """Rows whose stop id is a non-negative integer, as a number or as text; NULLs and negatives go."""
+    if dict(df.dtypes)[col] in ("tinyint", "smallint", "int", "bigint"):
+        return df.where(F.col(col) >= 0)  # reaches the file reader
     return df.where(F.col(col).cast("string").rlike(r"^[0-9]+$"))
 
 

@@ -7,7 +7,6 @@ the measured size of each shuffled side (``spark.sql.adaptive.
 autoBroadcastJoinThreshold``); beyond both, the join stays a sort-merge join.
 The small sides here (routes, line ids, catalogue stop ids, trip signs) are
 reduced to the needed columns and distinct keys first, so they stay small.
-:func:`broadcast_if_small` is for callers who want an explicit row bound.
 """
 
 from __future__ import annotations
@@ -17,21 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake import config
 from fleetlake.functions.values import to_int_id
 from fleetlake.operators.filters import exclude_rail, numeric_stop_ids
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap for the small
-    side it is meant for and bounded for a side that turns out large.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def lines_with_routes(lines: DataFrame, routes: DataFrame) -> DataFrame:
     """Adds the route colour by exact sign; unmatched lines stay with a NULL colour.
 

@@ -29,8 +29,7 @@ def dependency_violations(df: DataFrame, key: str, value: str, kind: str) -> Dat
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:
     """Non-null key values that occur in two or more rows, with their row count."""
-    present = df.where(F.coalesce(*[F.col(k).isNotNull() for k in keys]))
-    return (present.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return (df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
             .where(F.col(name) >= 2))
 
 

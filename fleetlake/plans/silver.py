@@ -40,20 +40,6 @@ def day_literal(day: dt.date | str | None) -> Column:
 
 # ---------------------------------------------------------------- positions
 
-def spread_documents(snapshots: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Documents spread over at least ``min_partitions`` tasks (default: the cluster's parallelism).
-
-    A poll document expands to thousands of vehicle rows, so a scan that yields
-    fewer tasks than cores (a few large files or row groups) would flatten on a
-    few cores. Only then are the documents redistributed; a scan over many
-    landed files is left as it is.
-    """
-    wanted = min_partitions or snapshots.sparkSession.sparkContext.defaultParallelism
-    if snapshots.rdd.getNumPartitions() >= wanted:
-        return snapshots
-    return snapshots.repartition(wanted)
-
-
 def position_candidates(snapshots: DataFrame, min_code: int = config.MIN_LINE_CODE,
                         markers: str = config.NON_SERVICE_SIGNS) -> DataFrame:
     """Cleaned vehicle entries of regular-service blocks of valid documents, before key deduplication.
@@ -61,7 +47,7 @@ def position_candidates(snapshots: DataFrame, min_code: int = config.MIN_LINE_CO
     Terminal names and the snapshot time are computed once per block and
     document, before vehicles are expanded. Carries the landing-order columns.
     """
-    docs = spread_documents(valid_snapshots(snapshots)).select(
+    docs = valid_snapshots(snapshots).select(
         "file_path", "landed_at", "l",
         parse_snapshot_time("hr", "captured_at").alias("snapshot_at"))
     blocks = docs.select("file_path", "landed_at", "snapshot_at", F.posexplode("l").alias("block_pos", "b"))
@@ -93,6 +79,18 @@ def positions(snapshots: DataFrame, as_of: dt.datetime | None = None, min_code:
     return unique.withColumn("ingested_at", run_time(as_of)).select(*schemas.POSITIONS)
 
 
+def positions_around(snapshots: DataFrame, day: dt.date | str, as_of: dt.datetime | None = None) -> DataFrame:
+    """The clean positions of ``day``, and those that share a snapshot time with one of them.
+
+    All copies of a key share its snapshot time, so leaving out documents of other times
+    changes no row of the day, and only the remaining ones are deduplicated.
+    """
+    day_times = (position_candidates(snapshots).where(F.col("ref_date") == day_literal(day))
+                 .select(F.col("snapshot_at").alias("_time")).distinct())
+    time = parse_snapshot_time("hr", "captured_at")
+    return positions(snapshots.join(day_times, time.eqNullSafe(F.col("_time")), "left_semi"), as_of)
+
+
 def snapshot_time_range(snapshots: DataFrame) -> tuple:
     """Least and greatest snapshot time of the documents, as epoch microseconds, from ``hr`` and ``captured_at``.
 

@@ -100,16 +100,17 @@ def insert_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by:
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, str], namespace: str, location: str,
-                   copy: bool = True, schemas: Mapping[str, StructType] | None = None) -> DataFrame:
+                   copy: bool = True, schemas: Mapping[str, StructType] | None = None,
+                   partition_by: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Publishes stored tables under one SQL namespace, replacing earlier copies.
 
-    Every source is read first, so a missing source fails the job before anything
-    is replaced. Each table is registered under a new versioned name and the
-    published name becomes a view of it, swapped in one statement. With ``copy``
-    the data is materialised into the namespace; without it the versioned table
-    is an external table over the stored files (no data moves, which is what a
-    fact table of many terabytes needs). Returns (table_name, row_count) read
-    through the published names.
+    Each table is registered under a new versioned name, and its published name is a
+    view of it. Views change only after all tables are there, so a source that is missing or damaged
+    leaves the earlier publication whole. With ``copy`` the data is materialised into the
+    namespace, by the columns of ``partition_by``; without it the versioned table is an
+    external table over the stored files (no data moves, which is what a fact table of many
+    terabytes needs). Tables of earlier versions stay until someone drops them. Returns (table_name, row_count)
+    read through the published names.
     """
     schemas = schemas or {}
     sources = {name: read_with_fallback(spark, path, schema=schemas.get(name)) for name, path in tables.items()}
@@ -118,12 +119,16 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, str], namespace: st
     for name, df in sources.items():
         stored = f"{namespace}.{name}_v{version}"
         if copy:
-            df.write.mode("overwrite").format("parquet").saveAsTable(stored)
+            writer = df.write.mode("overwrite").format("parquet")
+            if (partition_by or {}).get(name):
+                writer = writer.partitionBy(*partition_by[name])
+            writer.saveAsTable(stored)
         else:
             spark.sql(f"CREATE TABLE {stored} USING parquet LOCATION '{tables[name]}'")
             if any(c.isPartition for c in spark.catalog.listColumns(stored)):
                 spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM {stored}")
+    for name in sources:
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM {namespace}.{name}_v{version}")
     counts = [spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in tables]
     out = counts[0]

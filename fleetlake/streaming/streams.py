@@ -27,6 +27,9 @@ from fleetlake.sinks.writers import insert_missing, value_range
 from fleetlake.sources.feeds import landing_name
 from fleetlake.sources.tables import path_exists, read_table
 
+# Files count however late they land; by default streams skip those a week older than the newest.
+ANY_AGE = "36500d"
+
 
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -38,7 +41,8 @@ def landed_documents(spark: SparkSession, landing_root: str, dataset: str = "pos
 
     Columns: file_path, captured_at, landed_at, hr, l.
     """
-    reader = spark.readStream.schema(schemas.POSITION_DOCUMENT).option("mode", "PERMISSIVE")
+    reader = (spark.readStream.schema(schemas.POSITION_DOCUMENT).option("mode", "PERMISSIVE")
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.json(f"{landing_root.rstrip('/')}/{dataset}/*/*/*/")
@@ -75,7 +79,7 @@ def fact_schema() -> StructType:
 def table_stream(spark: SparkSession, path: str, schema: StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows appended to a stored (date-partitioned) Parquet table, as a stream."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)

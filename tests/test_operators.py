@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 from fleetlake.operators.dedupe import dedupe, distinct_values
 from fleetlake.operators.filters import exclude_rail, lines_with_stops, numeric_stop_ids, regular_service, served_stops
 from fleetlake.operators.flatten import flatten_stop_map
-from fleetlake.operators.joins import broadcast_if_small
 from fleetlake.operators.ranking import ordered_head, sample_per_group
 
 
@@ -11,17 +10,6 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_broadcast_if_small_checks_rows(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in plan(big.join(broadcast_if_small(small, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in plan(small.join(broadcast_if_small(big, max_rows=10), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_filters(spark):
     signs = spark.createDataFrame([("1000-10", 1000), ("GUIN-10", 1001), ("guin-12", 1002), ("1000-10", 999),
                                    (None, 1003), ("TSTX-10", 1004), ("METRÔ L1", 1005)], "sign string, line_id int")

@@ -115,9 +115,12 @@ def learn_scores(pages: DataFrame, rows: int = PAGE_ROWS) -> dict[str, float]:
 def word_score(around: tuple[str, ...], scores: dict[str, float], article: bool) -> float:
     """What each word of a block adds. The innermost part of the page that is known decides."""
     parts = _parts(around)
-    for x in parts:
+    for k, x in enumerate(parts):
         if x in scores or _apart(x):
-            return scores.get(x, -3.0)
+            value = scores.get(x, -3.0)
+            # A notice within an article is left out without ending the run.
+            held = any(y.split(" ")[0] in ("article", "main") for y in parts[k + 1:])
+            return max(value, 0.0) if held else value
         if x.split(" ")[0] in ("article", "main"):
             return 1.0
     # Text outside all parts is content only where the page names no article.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fleetlake.llm.storage import stored
 
 SKETCH_BITS = 12
-BLANKS = F.lit(" \t\r\x0b\x0c")
+BLANKS = " \t\r\x0b\x0c"
 
 
 def boilerplate_lines(found: DataFrame, min_sites: int) -> DataFrame:
@@ -41,7 +41,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 3, copy_share: float =
     found = (docs.where("doc_id is not null")
              .select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"),
                      F.posexplode(F.split("text", "\n")).alias("place", "line"))
-             .withColumn("line", F.btrim("line", BLANKS)).where("line != ''")
+             .withColumn("line", F.btrim("line", F.lit(BLANKS))).where("line != ''")
              .select("doc_id", "site", "place", F.xxhash64("line").alias("line"), F.length("line").alias("size")))
     found = stored(found, "lines")
     spread = stored(boilerplate_lines(found, min_sites), "boilerplate")

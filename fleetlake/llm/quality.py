@@ -150,7 +150,7 @@ def boost(rows: np.ndarray, labels: np.ndarray, monotone: list[int], trees: int
         leaf = rate * (g / (h + 1)).clip(low[inner:], high[inner:])
         total += leaf[node - inner]
         out.append((feature, limit, leaf))
-    parts = [np.array([t[k] for t in out]).reshape(len(out), -1) for k in range(3)]
+    parts = [np.array([t[k] for t in out]).reshape(len(out), inner + (k == 2)) for k in range(3)]
     return Trees(base, parts[0].astype(np.int64), *parts[1:])
 
 

@@ -15,11 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from fleetlake.llm.words import split_words
 
 # Distinct words whose ids a worker keeps; beyond it the memory starts anew.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 1_500_000
 # Marks that may follow a word; after a letter they are pieces of their own.
 MARKS = ".,;:!?|"
 # Byte-level vocabularies write a byte as the character of its value, and those without a visible one from U+0100 on.
@@ -41,42 +42,44 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.lengths, self.pool, self.used = np.zeros(1 << 16, np.int64), np.zeros(1 << 18, np.uint32), 0
-        self.firsts = self.lengths.copy()
+        """Known words are kept by a 64-bit hash, in ascending order, with the place of their ids."""
+        self.hashes, self.places = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.lengths, self.pool, self.used = np.zeros(1 << 16, np.int32), np.zeros(1 << 18, np.uint32), 0
+        self.firsts = np.zeros(1 << 16, np.int64)
 
     def _learn(self, words: list[str]) -> None:
         """Plain words, each one piece to the vocabulary, go straight to its merges, in their byte alphabet."""
         merges = self.tokenizer.model.tokenize
-        plain = [w for w in words if w.isalpha() and (w.isascii() or w == w.lower() and is_normalized("NFC", w))]
         ids = [[t.id for t in merges(w if w.isascii() else w.encode().decode("latin-1").translate(BYTE_LETTERS))]
-               for w in plain]
-        if len(plain) < len(words):
-            taken = set(plain)
-            plain += (rest := [w for w in words if w not in taken])
-            ids += [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+               if w.isalpha() and (w.isascii() or w == w.lower() and is_normalized("NFC", w)) else None for w in words]
+        rest = [k for k, x in enumerate(ids) if x is None]
+        for k, e in zip(rest, self.tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False)):
+            ids[k] = e.ids
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self._keep(plain, np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths)
-
-    def _keep(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
-        first, n = len(self.known), len(self.known) + len(words)
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
+        first, n = len(self.hashes), len(self.hashes) + len(words)
         if n > len(self.lengths):
-            self.lengths, self.firsts = (np.concatenate([x, np.zeros(n, np.int64)]) for x in (self.lengths, self.firsts))
-        if self.used + len(ids) > len(self.pool):
-            self.pool = np.concatenate([self.pool, np.zeros(len(self.pool) + len(ids), np.uint32)])
-        self.known.update(zip(words, range(first, n)))
+            self.lengths, self.firsts = (np.concatenate([x, np.zeros(n, x.dtype)]) for x in (self.lengths, self.firsts))
+        if self.used + len(flat) > len(self.pool):
+            self.pool = np.concatenate([self.pool, np.zeros(len(self.pool) // 2 + len(flat), np.uint32)])
         self.lengths[first:n], self.firsts[first:n] = lengths, self.used + np.cumsum(lengths) - lengths
-        self.pool[self.used:self.used + len(ids)] = ids
-        self.used += len(ids)
+        self.pool[self.used:self.used + len(flat)] = flat
+        self.used += len(flat)
 
-    def _places(self, words: pa.Array) -> np.ndarray:
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > KEPT_WORDS:
+    def _places(self, words: list[str]) -> np.ndarray:
+        if len(self.hashes) > KEPT_WORDS:
             self.forget()
-        if new := [w for w in distinct if w not in self.known]:
-            self._learn(new)
-        return np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        if len(new := np.flatnonzero(~known)):
+            self._learn([words[k] for k in new])
+            order = np.argsort(hashes[new])
+            self.places = np.insert(self.places, at[new][order], len(self.hashes) + order)
+            self.hashes = np.insert(self.hashes, at[new][order], hashes[new][order])
+            at = np.searchsorted(self.hashes, hashes)
+        return self.places[at]
 
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, firsts, lengths) for distinct words; letters and the marks after them are looked up apart."""
@@ -85,12 +88,7 @@ class WordEncoder:
         tails = pc.if_else(apart, pc.replace_substring_regex(words, r"^\pL+", ""), "")
         stems = pc.if_else(apart, pc.if_else(pc.string_is_ascii(stems), pc.ascii_lower(stems), stems), words)
         coded = pa.concat_arrays([stems, tails]).dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) > KEPT_WORDS:
-            self.forget()
-        if new := [w for w in distinct if w not in self.known]:
-            self._learn(new)
-        places = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        places = self._places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
         places = places.reshape(2, -1).T.ravel()
         lengths = self.lengths[places]
         ids = self.pool[_spans(self.firsts[places], lengths)]

@@ -13,7 +13,8 @@ from fleetlake.jobs.common import Pipeline, given, report_day
 from fleetlake.operators import aggregates, ranking
 from fleetlake.operators.filters import located_points
 from fleetlake.operators.joins import flag_corridor, matching_keys, stop_visits, timetable_stop_ids
-from fleetlake.plans import kpis
+from fleetlake.plans import journeys, kpis, network
+from fleetlake.session import new_run_dir
 
 
 def buses_by_region(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
@@ -187,3 +188,25 @@ def terminal_accent_strip(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = given(spark, tables_dir, "line_catalog")
     names = catalog.select(F.col("tp").alias("name")).unionByName(catalog.select(F.col("ts").alias("name")))
     return names.where(F.col("name").isNotNull()).distinct().select("name", strip_accents("name", full_unicode=True).alias("stripped"))
+
+
+def vehicle_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bus's runs on one line, with duration and kilometres served."""
+    return journeys.vehicle_runs(Pipeline(spark, tables_dir).positions)
+
+
+def line_hourly_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average speed of the buses on each line by hour, to show where and when service slows down."""
+    return journeys.line_hourly_speed(Pipeline(spark, tables_dir).positions)
+
+
+def route_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line sign and day: how many positions lie off the line's mapped route, and how far."""
+    p = Pipeline(spark, tables_dir)
+    return journeys.route_deviation(p.positions, p.trips, p.shapes)
+
+
+def stop_boardings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest buses to board from the best-served stop to every other, to find badly connected stops."""
+    p = Pipeline(spark, tables_dir)
+    return network.stop_boardings(stop_visits(p.stop_times, p.trips), new_run_dir(spark, "boardings"))

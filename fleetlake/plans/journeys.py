@@ -59,11 +59,10 @@ def line_hourly_speed(positions: DataFrame, max_gap_minutes: int = 10) -> DataFr
         F.count(F.lit(1)).alias("vehicles"), F.sum("km").alias("distance_km"), (F.sum("km") / hours).alias("speed_kmh"))
 
 
-def route_lines(trips: DataFrame, shapes: DataFrame) -> DataFrame:
-    """sign and ``segments``, the (start, end) pairs of every shape its trips follow.
+def route_segments(trips: DataFrame, shapes: DataFrame) -> DataFrame:
+    """sign, start and end of every piece of the shapes that the sign's trips follow.
 
-    A shape's last point is a segment of its own, so a single point is a route too. The array is
-    as long as the mapped streets of one line, whatever the number of trips or positions.
+    A shape's last point is a segment of its own, so a single point is a route too.
     """
     points = located_points(shapes).select("shape_id", "point_sequence", "latitude", "longitude").distinct()
     end = F.lead(F.struct("latitude", "longitude")).over(
@@ -71,19 +70,20 @@ def route_lines(trips: DataFrame, shapes: DataFrame) -> DataFrame:
     start = F.struct("latitude", "longitude")
     segments = points.select("shape_id", start.alias("start"), F.coalesce(end, start).alias("end"))
     followed = trips.select("sign", "shape_id").where("sign is not null").distinct()
-    return followed.join(segments, "shape_id").groupBy("sign").agg(F.collect_set(F.struct("start", "end")).alias("segments"))
+    return followed.join(segments, "shape_id").select("sign", "start", "end").distinct()
 
 
 def route_deviation(positions: DataFrame, trips: DataFrame, shapes: DataFrame, off_route_m: float = 200.0) -> DataFrame:
     """Per sign and date: located positions, those more than ``off_route_m`` from the sign's route, and the farthest.
 
-    Signs without a mapped route are left out. Vehicles seen again at one place are measured once.
+    Signs without a mapped route are left out. Vehicles seen again at one place are measured once. Places stay
+    where that count put them: the segments come to them, and their least distance needs no further shuffle.
     """
-    seen = (positions.where(is_located()).groupBy("sign", "ref_date", "latitude", "longitude")
-            .agg(F.count(F.lit(1)).alias("n")))
-    away = F.array_min(F.transform("segments", lambda s: metres_to_segment(F.col("latitude"), F.col("longitude"),
-                                                                           s["start"], s["end"])))
-    measured = seen.join(route_lines(trips, shapes), "sign").select("sign", "ref_date", "n", away.alias("away"))
+    place = ["sign", "ref_date", "latitude", "longitude"]
+    seen = positions.where(is_located()).groupBy(*place).agg(F.count(F.lit(1)).alias("n"))
+    away = metres_to_segment(F.col("latitude"), F.col("longitude"), F.col("start"), F.col("end"))
+    measured = (seen.join(route_segments(trips, shapes), "sign").groupBy(*place)
+                .agg(F.first("n").alias("n"), F.min(away).alias("away")))
     return measured.groupBy("sign", "ref_date").agg(
         F.sum("n").alias("positions"), F.sum(F.when(F.col("away") > off_route_m, F.col("n")).otherwise(0)).alias("off_route"),
         F.max("away").alias("max_deviation_m"))

@@ -117,7 +117,7 @@ def test_deviation_is_measured_to_segments(spark):
 
 
 def test_deviation_counts_all_located_positions_with_a_route(spark, pipeline):
-    mapped = {r.sign for r in journeys.route_lines(pipeline.trips, pipeline.shapes).collect()}
+    mapped = {r.sign for r in journeys.route_segments(pipeline.trips, pipeline.shapes).collect()}
     want = sum(1 for r in pipeline.positions.collect() if place(r) and r.sign in mapped)
     got = reports.route_deviation(spark, pipeline.tables_dir).collect()
     assert sum(r.positions for r in got) == want and all(r.off_route <= r.positions for r in got)

@@ -596,6 +596,7 @@ REFERENCE_SQL.update({
     "fallback_read": FACT_POSITION_LOAD_SQL,
     "fact_stream_load": FACT_POSITION_LOAD_SQL,
     "position_stream_load": POSITIONS_SILVER_LOAD_SQL,
+    "archive_replay": POSITIONS_SILVER_LOAD_SQL,
 })
 
 LINE_DIRECTION_PAIRS_SQL = _with(CATALOG_TABLE) + """,
@@ -617,5 +618,5 @@ REFERENCE_SQL["line_snapshot"] = LINE_SNAPSHOT_SQL
 # Jobs whose tables carry the run time; their statements omit it.
 RUN_TIME_JOBS = {"positions_silver_load", "fact_position_load", "lines_silver_load", "lines_history_load",
                  "line_stops_silver_load", "dim_line_build", "dim_stop_build", "partition_read", "fallback_read",
-                 "fact_stream_load", "position_stream_load", "line_snapshot"}
+                 "fact_stream_load", "position_stream_load", "line_snapshot", "archive_replay"}
 RUN_TIME_COLUMNS = {"ingested_at", "built_at"}

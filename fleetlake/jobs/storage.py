@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from fleetlake import schemas
 from fleetlake.jobs.common import given, report_day
-from fleetlake.jobs.loads import build_warehouse, load_positions
+from fleetlake.jobs.loads import build_warehouse, load_positions, read_back
 from fleetlake.session import new_run_dir
 from fleetlake.sinks.writers import ARCHIVE_PARTITIONS, land_raw, publish_tables
+from fleetlake.sources.feeds import read_archived_polls
 from fleetlake.sources.tables import path_exists, read_partition, read_with_fallback
 
+# Where and when a poll document landed; its cleaning depends on all three.
+POLL_LANDING = ["file_path", "captured_at", "landed_at"]
 # Feed datasets of the raw archive: source table, payload fields, the time that dates a document.
 ARCHIVE_FEEDS = {
     "posicao": ("position_snapshots", ["hr", "l"], "captured_at"),
@@ -21,11 +24,14 @@ ARCHIVE_FEEDS = {
     "paradas": ("line_stop_lists", ["route_id", "stops"], "fetched_at"),
 }
 
+ARCHIVE_POLLS = ("posicao", ["hr", "l"], "captured_at")
+
 
 def land_archive(spark: SparkSession, tables_dir: str, root: str) -> None:
     """Archives every raw feed row as a JSON document under dataset and UTC date folders."""
     for dataset, (table, payload, dated_by) in ARCHIVE_FEEDS.items():
-        land_raw(given(spark, tables_dir, table), root, dataset, payload, dated_by)
+        land_raw(given(spark, tables_dir, table), root, dataset, payload, dated_by,
+                 POLL_LANDING if dataset == "posicao" else ())
 
 
 def raw_archive_land(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -43,6 +49,14 @@ def raw_archive_land(spark: SparkSession, tables_dir: str, root: str | None = No
                     F.col("day").cast("int"), "documents"))
 
 
+def archive_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives the position polls, then rebuilds the positions table from the archive alone; returns the table."""
+    root = new_run_dir(spark, "replay")
+    land_raw(given(spark, tables_dir, "position_snapshots"), f"{root}/archive", *ARCHIVE_POLLS, POLL_LANDING)
+    load_positions(read_archived_polls(spark, f"{root}/archive"), f"{root}/positions")
+    return read_back(spark, f"{root}/positions", "positions")
+
+
 def partition_read(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
     """One ``ref_date`` partition of the stored positions table."""
     target = new_run_dir(spark, "positions")

@@ -139,3 +139,13 @@ def snapshot_changes(history: DataFrame, date_col: str, key: str, compare: Seque
         F.coalesce(F.col(f"d.{key}"), F.col(f"p.{key}")).alias(key), change.alias("change"),
         *[F.when(removed, F.col(f"p.{c}")).otherwise(F.col(f"d.{c}")).alias(c) for c in report],
     ).where(F.col("change").isNotNull())
+
+
+def column_values(df: DataFrame, table_name: str, leave_out: Sequence[str] = ("ingested_at", "built_at")) -> DataFrame:
+    """table_name, column_name, rows, non_null and distinct_values of every column but those of the run time."""
+    cols = [c for c in df.columns if c not in leave_out]
+    counted = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"n_{c}") for c in cols],
+                     *[F.count_distinct(c).alias(f"d_{c}") for c in cols])
+    lines = [F.struct(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"), F.col("rows"),
+                      F.col(f"n_{c}").alias("non_null"), F.col(f"d_{c}").alias("distinct_values")) for c in cols]
+    return counted.select(F.inline(F.array(*lines)))

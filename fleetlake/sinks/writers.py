@@ -21,16 +21,22 @@ from fleetlake.sources.tables import path_exists, read_with_fallback
 ARCHIVE_PARTITIONS = ["dataset", "year", "month", "day"]
 
 
-def archive_rows(df: DataFrame, dataset: str, payload: Sequence[str], dated_by: str) -> DataFrame:
-    """One JSON document per row holding ``payload`` fields by name, with its dataset and UTC date parts."""
-    day = utc_date(dated_by)
-    return df.select(F.to_json(F.struct(*payload)).alias("value"), F.lit(dataset).alias("dataset"),
+def archive_rows(df: DataFrame, dataset: str, payload: Sequence[str], dated_by: str,
+                 landing: Sequence[str] = ()) -> DataFrame:
+    """One JSON document per row holding ``payload`` fields by name, with its dataset and UTC date parts.
+
+    ``landing`` columns, which tell where and when a document landed, follow the payload; times as epoch microseconds.
+    """
+    day, types = utc_date(dated_by), dict(df.dtypes)
+    about = [F.unix_micros(c).alias(c) if types[c] == "timestamp" else F.col(c) for c in landing]
+    return df.select(F.to_json(F.struct(*payload, *about)).alias("value"), F.lit(dataset).alias("dataset"),
                      F.year(day).alias("year"), F.month(day).alias("month"), F.dayofmonth(day).alias("day"))
 
 
-def land_raw(df: DataFrame, root: str, dataset: str, payload: Sequence[str], dated_by: str) -> None:
+def land_raw(df: DataFrame, root: str, dataset: str, payload: Sequence[str], dated_by: str,
+             landing: Sequence[str] = ()) -> None:
     """Appends raw payloads as JSON lines under ``root/dataset=/year=/month=/day=`` (UTC capture date)."""
-    (archive_rows(df, dataset, payload, dated_by).write.mode("append")
+    (archive_rows(df, dataset, payload, dated_by, landing).write.mode("append")
      .partitionBy(*ARCHIVE_PARTITIONS).text(root))
 
 
@@ -99,6 +105,37 @@ def insert_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by:
     writer.parquet(path)
 
 
+def compact_table(table: DataFrame, path: str, by: str, order: str, file_bytes: int = 64 << 20) -> DataFrame:
+    """Writes ``table``, a stored table partitioned by ``by``, to ``path`` in few files; returns what changed.
+
+    The stored files stay as they are, so a failed run loses nothing; readers and loads move to ``path`` once this
+    returns. A partition gets no more files than before, nor more than one for each started ``file_bytes``. They are cut and
+    sorted by the timestamp ``order``, which lets a scan bounded by time skip most of them.
+
+    Returns ``by``, rows, files_before and files_after for every partition value, NULL included.
+    """
+    spark = table.sparkSession
+
+    def layout(df: DataFrame) -> DataFrame:
+        files = df.groupBy(by, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")).count()
+        return files.groupBy(by).agg(F.sum("count").alias("rows"), F.count(F.lit(1)).cast("int").alias("files"),
+                                     F.sum("size").alias("bytes"))
+
+    time = F.unix_micros(order)
+    before = layout(table).select(F.col(by).alias("_of"), "rows", F.col("files").alias("files_before"), "bytes")
+    spans = table.groupBy(F.col(by).alias("_part")).agg(F.min(time).alias("_low"), F.max(time).alias("_high"))
+    plan = (before.join(spans, F.col("_of").eqNullSafe(F.col("_part")))
+            .select("_of", "_low", "_high", F.least("files_before", F.floor(F.col("bytes") / file_bytes) + 1).alias("_files")))
+    # Equal spans of time; rows without a time go with the first.
+    cut = F.floor((time - F.col("_low")) * F.col("_files") / (F.col("_high") - F.col("_low") + 1))
+    rows = table.join(plan, F.col(by).eqNullSafe(F.col("_of"))).withColumn("_cut", F.coalesce(cut, F.lit(0)))
+    (rows.repartition(by, "_cut").sortWithinPartitions(by, order).select(*table.columns)
+     .write.partitionBy(by).parquet(path))
+    after = layout(spark.read.schema(table.schema).parquet(path)).select(by, F.col("files").alias("files_after"))
+    return (before.join(after, F.col("_of").eqNullSafe(F.col(by)))
+            .select(by, "rows", "files_before", "files_after"))
+
+
 def publish_tables(spark: SparkSession, tables: Mapping[str, str], namespace: str, location: str,
                    copy: bool = True, schemas: Mapping[str, StructType] | None = None,
                    partition_by: Mapping[str, Sequence[str]] | None = None) -> DataFrame:

@@ -18,6 +18,10 @@ from fleetlake.functions.times import capture_time_from_name, utc_date
 from fleetlake.sources.tables import path_exists
 
 
+# Stands for a value that is not there; no text of a feed can be it.
+NO_VALUE = "\x00"
+
+
 def landing_name(dataset: str) -> F.Column:
     """The file's landing name relative to the landing root: ``dataset/YYYY/MM/DD/file``."""
     return F.regexp_extract(F.col("_metadata.file_path"), rf"({dataset}/[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/[^/]+)$", 1)
@@ -43,6 +47,30 @@ def read_position_documents(spark: SparkSession, path: str, dataset: str = "posi
     return _with_landing(raw, dataset)
 
 
+def read_archived_polls(spark: SparkSession, root: str, dataset: str = "posicao") -> DataFrame:
+    """Poll documents of the raw archive, with the name and times they landed with, as if read on landing."""
+    if not path_exists(spark, f"{root}/dataset={dataset}"):
+        return spark.createDataFrame([], schemas.POSITION_SNAPSHOT)
+    fields = StructType([*schemas.POSITION_DOCUMENT.fields]).add("file_path", "string").add("captured_at", "long").add("landed_at", "long")
+    polls = spark.read.schema(fields).option("recursiveFileLookup", "true").json(f"{root}/dataset={dataset}")
+    return polls.select("file_path", F.timestamp_micros("captured_at").alias("captured_at"),
+                        F.timestamp_micros("landed_at").alias("landed_at"), "hr", "l")
+
+
+def read_fetched_documents(spark: SparkSession, path: str, item_schema: StructType) -> DataFrame:
+    """Items of array documents, one document a line, under ``fetched_us=`` folders; adds ``fetched_at``.
+
+    ``fetched_us`` is the fetch time in epoch microseconds. Further ``key=value`` folders, such as the search term, become text columns.
+    """
+    docs = spark.read.text(path)
+    if "fetched_us" not in docs.columns:
+        return spark.createDataFrame([], StructType([*item_schema.fields]).add("fetched_at", "timestamp").add("search_term", "string"))
+    keys = [F.col(c).cast("string").alias(c) for c in docs.columns if c not in ("value", "fetched_us")]
+    items = F.from_json("value", ArrayType(item_schema)).alias("items")
+    return (docs.select(items, F.timestamp_micros(F.col("fetched_us").cast("long")).alias("fetched_at"), *keys)
+            .select(F.inline("items"), "fetched_at", *[c for c in docs.columns if c not in ("value", "fetched_us")]))
+
+
 def read_line_catalog(spark: SparkSession, path: str, schema: StructType = schemas.CATALOG_HIT) -> DataFrame:
     """Catalogue search results: a root array per line, one row per element."""
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
@@ -91,10 +119,12 @@ def read_map_documents(spark: SparkSession, path: str, partitioned: bool = False
 def read_schedule(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A GTFS ``.txt`` file with header, columns bound by name and cast to the declared types.
 
-    Values that do not fit their type become NULL; a missing column is NULL.
+    Values that do not fit their type become NULL; a missing column is NULL. Quoted text may hold
+    commas, line breaks and doubled quotes; a quoted empty value is empty text, an unquoted one NULL.
     """
     schema = schemas.SCHEDULE[table]
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    raw = (spark.read.option("header", "true").option("inferSchema", "false").option("multiLine", "true")
+           .option("escape", '"').option("nullValue", NO_VALUE).csv(path))
     present = set(raw.columns)
     return raw.select(*[
         (F.col(f.name).try_cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)

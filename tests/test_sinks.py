@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from fleetlake import schemas
 from fleetlake.operators.joins import new_rows
-from fleetlake.sinks.writers import insert_missing, land_raw, replace_table, write_snapshot
+from fleetlake.sinks.writers import compact_table, insert_missing, land_raw, replace_table, write_snapshot
 from fleetlake.sources import feeds
 from fleetlake.sources.tables import read_partition, read_table, read_with_fallback
 
@@ -219,3 +219,22 @@ def test_catalogue_and_stop_list_readers(spark, workdir):
                    {"route_id": 1001, "stops": []}], fh, indent=2)
     records = feeds.read_line_stops(spark, stops).collect()
     assert [(r.route_id, len(r.stops)) for r in records] == [(1000, 1), (1001, 0)]
+
+
+def test_compaction_keeps_rows_and_cuts_by_time(spark, workdir):
+    path = os.path.join(workdir, "t")
+    day, start = dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    rows = [(k, start + dt.timedelta(minutes=k) if k % 7 else None, day if k % 5 else None) for k in range(60)]
+    df = spark.createDataFrame(rows + rows[:3], "vehicle_id int, snapshot_at timestamp, ref_date date")
+    df.repartition(6).write.partitionBy("ref_date").parquet(path)
+    old = spark.read.schema(df.schema).parquet(path)
+    whole = compact_table(old, f"{workdir}/whole", "ref_date", "snapshot_at").collect()
+    assert {(r.ref_date, r.rows, r.files_after) for r in whole} == {(day, 50, 1), (None, 13, 1)}
+    assert all(r.files_before > 1 for r in whole)
+    small = compact_table(old, f"{workdir}/small", "ref_date", "snapshot_at", file_bytes=1000).collect()
+    assert all(r.files_after <= r.files_before for r in small)
+    again = compact_table(spark.read.schema(df.schema).parquet(f"{workdir}/whole"), f"{workdir}/again", "ref_date", "snapshot_at")
+    assert all(r.files_after == r.files_before == 1 for r in again.collect())
+    for name in ("whole", "small", "again"):
+        new = spark.read.schema(df.schema).parquet(f"{workdir}/{name}")
+        assert new.exceptAll(df).count() == 0 and df.exceptAll(new).count() == 0

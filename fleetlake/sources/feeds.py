@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -22,17 +22,27 @@ from fleetlake.sources.tables import path_exists
 NO_VALUE = "\x00"
 
 
-def landing_name(dataset: str) -> F.Column:
-    """The file's landing name relative to the landing root: ``dataset/YYYY/MM/DD/file``."""
-    return F.regexp_extract(F.col("_metadata.file_path"), rf"({dataset}/[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/[^/]+)$", 1)
+# Folders that carry a document's name and landing time (epoch microseconds) where files can keep neither.
+STAMPED = r"/document=([^/]+)/landed_us=([0-9]+)/"
 
 
-def _with_landing(df: DataFrame, dataset: str) -> DataFrame:
-    return df.select(
-        landing_name(dataset).alias("file_path"),
-        capture_time_from_name(F.col("_metadata.file_name")).alias("captured_at"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        *[c for c in df.columns])
+def landing_name(dataset: str, path: Column | str = "_metadata.file_path") -> Column:
+    """The document's landing name relative to the landing root: ``dataset/YYYY/MM/DD/document``."""
+    plain = F.regexp_replace(F.col(path) if isinstance(path, str) else path, STAMPED + ".*", "/$1")
+    return F.regexp_extract(plain, rf"({dataset}/[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}/[^/]+)$", 1)
+
+
+def landing_time(path: str = "_metadata.file_path", modified: str = "_metadata.file_modification_time") -> Column:
+    """When the document landed: the time its folder states, else the file's modification time."""
+    stated = F.timestamp_micros(F.regexp_extract(path, STAMPED, 2).try_cast("long"))
+    return F.coalesce(stated, F.col(modified))
+
+
+def with_landing(df: DataFrame, dataset: str) -> DataFrame:
+    """Poll documents, batch or stream, with file_path, captured_at and landed_at before their fields."""
+    name = landing_name(dataset)
+    return df.select(name.alias("file_path"), capture_time_from_name(name).alias("captured_at"),
+                     landing_time().alias("landed_at"), *df.columns)
 
 
 def read_position_documents(spark: SparkSession, path: str, dataset: str = "posicao") -> DataFrame:
@@ -44,7 +54,7 @@ def read_position_documents(spark: SparkSession, path: str, dataset: str = "posi
     """
     raw = (spark.read.schema(schemas.POSITION_DOCUMENT).option("mode", "PERMISSIVE")
            .option("recursiveFileLookup", "true").json(path))
-    return _with_landing(raw, dataset)
+    return with_landing(raw, dataset)
 
 
 def read_archived_polls(spark: SparkSession, root: str, dataset: str = "posicao") -> DataFrame:
@@ -144,7 +154,7 @@ def read_latest_snapshot(spark: SparkSession, directory: str, dataset: str = "po
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                .option("pathGlobFilter", pattern).load(directory)
                .select("path", "modificationTime"))
-    newest = listing.orderBy(F.col("modificationTime").desc(), F.col("path").desc()).limit(1).collect()
+    newest = listing.orderBy(landing_time("path", "modificationTime").desc(), F.col("path").desc()).limit(1).collect()
     if not newest:
         return empty
     return read_position_documents(spark, newest[0]["path"], dataset)

@@ -20,11 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetlake import schemas
-from fleetlake.functions.times import capture_time_from_name
 from fleetlake.operators.dedupe import first_by
 from fleetlake.plans import gold, silver
 from fleetlake.sinks.writers import insert_missing, value_range
-from fleetlake.sources.feeds import landing_name
+from fleetlake.sources.feeds import with_landing
 from fleetlake.sources.tables import path_exists, read_table
 
 # Files count however late they land; by default streams skip those a week older than the newest.
@@ -42,13 +41,11 @@ def landed_documents(spark: SparkSession, landing_root: str, dataset: str = "pos
     Columns: file_path, captured_at, landed_at, hr, l.
     """
     reader = (spark.readStream.schema(schemas.POSITION_DOCUMENT).option("mode", "PERMISSIVE")
-              .option("maxFileAge", ANY_AGE))
+              .option("maxFileAge", ANY_AGE).option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.json(f"{landing_root.rstrip('/')}/{dataset}/*/*/*/")
-    return raw.select(landing_name(dataset).alias("file_path"),
-                      capture_time_from_name(F.col("_metadata.file_name")).alias("captured_at"),
-                      F.col("_metadata.file_modification_time").alias("landed_at"), "hr", "l")
+    return with_landing(raw, dataset)
 
 
 def start_position_stream(spark: SparkSession, landing_root: str, target: str, checkpoint: str,

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake import schemas
-from fleetlake.jobs.common import catalog_day, given, run_together, stop_lists_day
+from fleetlake.functions.times import utc_date
+from fleetlake.jobs.common import catalog_day, given, run_together, stop_lists_day, utc_day_range
 from fleetlake.operators.aggregates import corridor_share
 from fleetlake.operators.quality import snapshot_changes
 from fleetlake.operators.ranking import ordered_head
@@ -298,8 +299,14 @@ def catalog_fetch_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines added, removed or changed between the two latest stored daily catalogue snapshots."""
-    history = lines_history_load(spark, tables_dir)
-    return snapshot_changes(history, "ref_date", "line_id",
+    catalog = given(spark, tables_dir, "line_catalog")
+    day = utc_date("fetched_at")
+    days = [r[0] for r in catalog.select(day.alias("day")).where("day is not null").distinct().orderBy(F.desc("day")).limit(2).collect()]
+    # Only the two days that are compared are read and stored.
+    recent = catalog.where(F.col("fetched_at") >= F.lit(utc_day_range(days[-1])[0])) if days else catalog
+    target = new_run_dir(spark, "recent_lines")
+    load_lines(recent, target, keep_history=True)
+    return snapshot_changes(read_back(spark, target, "lines"), "ref_date", "line_id",
                             ["circular", "sign", "direction", "main_terminal", "secondary_terminal"],
                             ["sign", "main_terminal", "secondary_terminal"])
 

@@ -22,8 +22,8 @@ def boilerplate_lines(found: DataFrame, min_sites: int) -> DataFrame:
                                        F.min(F.struct("doc_id", "place")).alias("first"))
     # The estimate is whole; three standard errors around the threshold are counted exactly.
     slack = 1 + int(min_sites * 3 * 1.04 / 2 ** (SKETCH_BITS / 2))
-    spread = stored(spread.where(F.col("sites") > min_sites - slack), "line-spread")
-    near = spread.where(F.col("sites") < min_sites + slack).select("line")
+    spread = stored(spread.where(F.col("sites") >= min_sites - slack), "line-spread")
+    near = spread.where(F.col("sites") <= min_sites + slack).select("line")
     exact = found.join(near, "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("exact"))
     return (spread.join(exact, "line", "left").where(F.coalesce("exact", "sites") >= min_sites)
             .select("line", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place")))
@@ -38,8 +38,10 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 3, copy_share: float =
     boilerplate is ``copy_share`` or more is a copy as a whole and stays as it is, for near-duplicate removal to
     judge. Null texts and rows without a doc_id stay too.
     """
+    # Sketches leave out empty strings, so every site's name starts with a mark.
+    site = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("-"))
     found = (docs.where("doc_id is not null")
-             .select("doc_id", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"),
+             .select("doc_id", site.alias("site"),
                      F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .withColumn("line", F.btrim("line", F.lit(BLANKS))).where("line != ''")
              .select("doc_id", "site", "place", F.xxhash64("line").alias("line"), F.length("line").alias("size")))

@@ -79,6 +79,12 @@ def test_boilerplate_goes_but_for_its_first_place(spark, odd_docs):
     assert lines.remove_boilerplate(docs.limit(0)).count() == 0
 
 
+def test_unnamed_source_is_a_site_of_its_own(spark):
+    rows = [(k, site, f"a text of its own {k}, long enough\nAll rights reserved.") for k, site in enumerate(["a", "", None, "a", None])]
+    out = lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r["doc_id"]: r["removed_lines"] for r in out.collect()} == {0: 0, 1: 1, 2: 1, 3: 1, 4: 1}
+
+
 def test_toxicity_learns_words_and_pairs(spark, odd_docs):
     random.seed(3)
     plain = [f"w{k}" for k in range(200)]

@@ -7,8 +7,9 @@ signature's components. A component is the earliest point whose weight the text
 two texts agree in it with a probability equal to their weighted Jaccard similarity.
 
 Signatures are cut into bands. Texts that share a band are candidates; within a band each is
-verified against the member that shares most bands with others, the original of a family of
-edited copies. Verified links are joined to classes.
+first verified against the member that shares most bands with others, the original of a family
+of edited copies. Verified links are joined to classes. Where a band still holds several
+classes, all its texts are compared with each other, in blocks that fit into a task.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from fleetlake.llm.words import map_steps, mix, row_of, split_words
 
 SHINGLE, ROWS, BANDS = 5, 4, 32
 FILTER_BITS = 1 << 26
+# Texts and shingles, about, of one side of a block of comparisons.
+BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 19
 MARKS = string.punctuation + "“”‘’«»„…–—¡¿"
 
 
@@ -143,6 +146,67 @@ def _similar(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def common_shingles(texts: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the texts share, repeats included; each text's shingles ascend."""
+    n, size = len(texts), np.array([len(t) for t in texts])
+    value, text = np.concatenate(texts).astype(np.uint64), np.repeat(np.arange(n), size)
+    # The n-th repeat of a shingle in one text matches the n-th in the other.
+    at = np.arange(len(value))
+    new = np.concatenate([[True], (value[1:] != value[:-1]) | (text[1:] != text[:-1])])
+    value = value << np.uint64(32) | (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64)
+    order = np.argsort(value, kind="stable")
+    value, text = value[order], text[order]
+    starts = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))
+    held = np.diff(starts, append=len(value))
+    out = np.zeros((n, n), np.int64)
+    # Shingles of many texts are multiplied as a matrix, those of few are paired one by one.
+    many = held > 16
+    columns = np.flatnonzero(many)
+    for k in range(0, len(columns), 4096):
+        part = columns[k:k + 4096]
+        count = held[part]
+        rows = np.arange(count.sum()) + np.repeat(starts[part] - np.cumsum(count) + count, count)
+        matrix = np.zeros((n, len(part)), np.float32)
+        matrix[text[rows], np.repeat(np.arange(len(part)), count)] = 1
+        out += (matrix @ matrix.T).astype(np.int64)
+    few = ~np.repeat(many, held)
+    value, text = value[few], text[few]
+    for step in range(1, 16):
+        same = np.flatnonzero(value[step:] == value[:-step])
+        if not len(same):
+            break
+        pairs = np.bincount(text[same] * n + text[same + step], minlength=n * n).reshape(n, n)
+        out += pairs + pairs.T
+    np.fill_diagonal(out, size)
+    return out
+
+
+def _similar_in_blocks(member: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """All similar pairs (a, b) of different classes that share a band in ``member`` (first, size, class_id, band, code)."""
+    groups = (member.groupBy("band", "code")
+              .agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.min("class_id").alias("low"),
+                   F.max("class_id").alias("high"), F.sum(F.xxhash64("first").cast("decimal(38,0)")).alias("all")))
+    # Bands of two are settled by their one pair; bands of the same texts need one comparison.
+    groups = (groups.where("n > 2 and low != high").groupBy("n", "all")
+              .agg(F.min(F.struct("band", "code", "shingles")).alias("one"))
+              .select("one.band", "one.code", F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("one.shingles") / BLOCK_SHINGLES)).alias("blocks")))
+    own = F.pmod(F.xxhash64("first"), F.col("blocks"))
+    cells = (member.join(stored(groups, "mixed-bands"), ["band", "code"])
+             .select("band", "code", "first", "class_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("band", "code", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "first", "class_id"))
+
+    def run(cell: pa.Table) -> pa.Table:
+        texts = [np.frombuffer(x.as_buffer(), np.uint32) for x in cell.column("shingles")]
+        ids, of = cell.column("first").to_numpy(), cell.column("class_id").to_numpy()
+        size, common = np.array([len(t) for t in texts]), common_shingles(texts)
+        alike = common >= threshold * (size[:, None] + size - common)
+        a, b = np.nonzero(alike & (of[:, None] > of))
+        return pa.table({"a": ids[a], "b": ids[b]})
+
+    return (cells.join(texts.withColumnRenamed("doc_id", "first"), "first").groupBy("band", "code", "i", "j")
+            .applyInArrow(run, "a long, b long"))
+
+
 def link_classes(links: DataFrame) -> DataFrame:
     """(id, class_id) of every id in ``links`` (a, b); the class is the smallest id that links lead to.
 
@@ -190,9 +254,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int = ROWS, b
     """
     signed = stored(sign(docs, rows, bands), "signatures")
     # Equal texts are one from here on, however many there are.
-    first = signed.groupBy("key").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
+    first = signed.groupBy("key").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"),
+                                      F.min(F.length("shingles") / 4).cast("long").alias("size"))
     first = stored(first, "distinct-texts")
-    member = first.select("first", F.posexplode("bands").alias("band", "code"))
+    member = first.select("first", "size", F.posexplode("bands").alias("band", "code"))
     shared = stored(member.groupBy("band", "code").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
     member = stored(member.join(shared, ["band", "code"]), "band-members")
     weight = member.groupBy("first").agg(F.sum("n").alias("weight"))
@@ -204,7 +269,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int = ROWS, b
     texts = stored(_listed(signed.select("doc_id", "shingles"), pairs.select("a").union(pairs.select("b"))), "candidate-texts")
     a, b = (texts.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     links = _similar(pairs.join(b, "b").join(a, "a").select("a", "b", "sa", "sb"), threshold)
+    links = stored(links, "hub-links")
     classes = link_classes(links)
+    member = (member.join(classes, F.col("first") == F.col("id"), "left")
+              .select("first", "size", F.coalesce("class_id", "first").alias("class_id"), "band", "code"))
+    classes = link_classes(links.union(_similar_in_blocks(stored(member, "classed-members"), texts, threshold)))
     named = (first.select("key", "first").join(classes, F.col("first") == F.col("id"), "left")
              .select("key", F.coalesce("class_id", "first").alias("class_id")))
     found = (signed.select("doc_id", "key").join(named, "key").groupBy(F.col("doc_id").alias("_id"))

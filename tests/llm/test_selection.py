@@ -60,6 +60,28 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert near.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_found_among_texts_with_a_long_shared_passage(spark):
+    random.seed(5)
+    words = lambda n: [str(random.random()) for _ in range(n)]
+    passage, texts = words(340), []
+    for k in range(300):
+        own = words(56)
+        texts.append(" ".join(passage + own))
+        if k < 40:
+            texts.append(" ".join(passage + own[:22] + words(34)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert jaccard(texts[0], texts[1]) >= 0.8 > jaccard(texts[0], texts[2])
+    found = dict(near.near_duplicates(docs).collect())
+    assert found == {k: k - (k < 80 and k % 2) for k in range(340)}
+
+
+def test_common_shingles_count_repeats():
+    rng = np.random.default_rng(6)
+    texts = [np.sort(rng.integers(0, 40, rng.integers(1, 60))).astype(np.uint32) for _ in range(50)]
+    counts = [Counter(t.tolist()) for t in texts]
+    assert near.common_shingles(texts).tolist() == [[sum((a & b).values()) for b in counts] for a in counts]
+
+
 def test_signatures_estimate_weighted_similarity():
     hashes, weights, bounds = np.array([1, 2, 3, 1, 2, 4], np.uint64), np.array([4, 1, 1, 2, 1, 2]), np.array([0, 3, 6])
     a, b = near.bag_minhash(hashes, weights, bounds, 4000)

@@ -2,7 +2,8 @@
 
 Each distinct line carries a HyperLogLog sketch of its sites, merged by aggregation, so a
 line on every page costs no more than any other. Lines whose estimate lies near the
-threshold are counted exactly.
+threshold are counted exactly. Near copies of one document count as one, at the site of the
+first, so lines that recur only because whole documents were copied are not boilerplate.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.llm.near import listed, near_duplicates
 from fleetlake.llm.storage import stored
 
 SKETCH_BITS = 12
@@ -29,14 +31,13 @@ def boilerplate_lines(found: DataFrame, min_sites: int) -> DataFrame:
             .select("line", F.col("first.doc_id").alias("first_doc"), F.col("first.place").alias("first_place")))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 3, copy_share: float = 0.9) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 3) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``removed_lines``, their number.
 
-    ``docs`` has doc_id, source (the site; null is one site of its own) and text; other columns stay, but one
-    named removed_lines is replaced. Lines are compared without white space around them; lines of white space only
-    stay. A line keeps its first place, by doc_id and place, so no text is lost altogether. A document of which
-    boilerplate is ``copy_share`` or more is a copy as a whole and stays as it is, for near-duplicate removal to
-    judge. Null texts and rows without a doc_id stay too.
+    ``docs`` has doc_id (integers), source (the site; null is one site of its own) and text; other columns stay, but
+    one named removed_lines is replaced. Lines are compared without white space around them; lines of white space only
+    stay. A line stays once in the first document that holds it, so no text is lost altogether, and once in each near
+    copy of that document, so that copies still resemble each other. Null texts and rows without a doc_id stay too.
     """
     # Sketches leave out empty strings, so every site's name starts with a mark.
     site = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("-"))
@@ -44,17 +45,24 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 3, copy_share: float =
              .select("doc_id", site.alias("site"),
                      F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .withColumn("line", F.btrim("line", F.lit(BLANKS))).where("line != ''")
-             .select("doc_id", "site", "place", F.xxhash64("line").alias("line"), F.length("line").alias("size")))
+             .select("doc_id", "site", "place", F.xxhash64("line").alias("line")))
     found = stored(found, "lines")
-    spread = stored(boilerplate_lines(found, min_sites), "boilerplate")
-    again = F.struct("doc_id", "place") != F.struct("first_doc", "first_place")
-    drop = (found.join(spread, "line").where(again).groupBy(F.col("doc_id").alias("_id"))
-            .agg(F.array_sort(F.collect_set("place")).alias("_places"), F.sum("size").alias("_size")))
+    # Copies only lower a line's count, so those of other documents need not be known.
+    found = stored(found.join(boilerplate_lines(found, min_sites).select("line"), "line", "left_semi"), "recurring-lines")
+    families = near_duplicates(listed(docs.select("doc_id", "text"), found.select("doc_id").distinct()))
+    families = families.where("doc_id != class_id").distinct().select(F.col("doc_id").alias("_id"), "class_id")
+    found = stored(found.join(families, F.col("doc_id") == F.col("_id"), "left")
+                   .withColumn("family", F.coalesce("class_id", "doc_id")).drop("_id", "class_id"), "family-lines")
+    origin = (found.groupBy("line", "family").agg(F.min(F.struct("doc_id", "place", "site")).alias("first"))
+              .select("line", "first.site", F.col("family").alias("doc_id"), "first.place"))
+    spread = stored(boilerplate_lines(origin, min_sites), "boilerplate")
+    places = (found.join(spread, "line").groupBy("doc_id", "line", (F.col("family") == F.col("first_doc")).alias("stays"))
+              .agg(F.array_sort(F.collect_set("place")).alias("places")))
+    again = F.when(F.col("stays"), F.slice("places", F.lit(2), F.size("places"))).otherwise(F.col("places"))
+    drop = (places.select(F.col("doc_id").alias("_id"), F.explode(again).alias("place"))
+            .groupBy("_id").agg(F.array_sort(F.collect_set("place")).alias("_places")))
     out = docs.drop("removed_lines").join(drop, F.col("doc_id") == F.col("_id"), "left")
-    lines = F.split("text", "\n")
-    # Line ends and blanks are no part of the sizes, so the whole text's size leaves them out too.
-    whole = F.length(F.regexp_replace("text", r"(?m)^[ \t\r\x0B\f]+|[ \t\r\x0B\f]+$|\n", ""))
-    cut = F.col("_places").isNotNull() & (F.col("_size") < copy_share * whole)
-    kept = F.array_join(F.filter(lines, lambda line, k: ~F.array_contains("_places", k)), "\n")
+    cut = F.col("_places").isNotNull()
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_places", k)), "\n")
     return (out.withColumn("removed_lines", F.when(cut, F.size("_places")).otherwise(0))
-            .withColumn("text", F.when(cut, kept).otherwise(F.col("text"))).drop("_id", "_places", "_size"))
+            .withColumn("text", F.when(cut, kept).otherwise(F.col("text"))).drop("_id", "_places"))

@@ -231,7 +231,7 @@ def link_classes(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.col("b").alias("class_id"))
 
 
-def _listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
+def listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """The ``rows`` whose doc_id may be among ``ids``, found without moving the rows.
 
     A bitmap of hashed ids goes to every task. Its size is fixed (``FILTER_BITS`` bits), so with very many ids more
@@ -266,7 +266,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int = ROWS, b
     pairs = (member.join(hubs, ["band", "code"]).select(F.col("first").alias("a"), (-F.col("top.hub")).alias("b"))
              .where("a != b").distinct())
     pairs = stored(pairs, "candidates")
-    texts = stored(_listed(signed.select("doc_id", "shingles"), pairs.select("a").union(pairs.select("b"))), "candidate-texts")
+    texts = stored(listed(signed.select("doc_id", "shingles"), pairs.select("a").union(pairs.select("b"))), "candidate-texts")
     a, b = (texts.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
     links = _similar(pairs.join(b, "b").join(a, "a").select("a", "b", "sa", "sb"), threshold)
     links = stored(links, "hub-links")

@@ -71,7 +71,8 @@ def test_near_copies_are_found_among_texts_with_a_long_shared_passage(spark):
             texts.append(" ".join(passage + own[:22] + words(34)))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert jaccard(texts[0], texts[1]) >= 0.8 > jaccard(texts[0], texts[2])
-    found = dict(near.near_duplicates(docs).collect())
+    # Bands of one row hold most texts each.
+    found = dict(near.near_duplicates(docs, rows=1, bands=16).collect())
     assert found == {k: k - (k < 80 and k % 2) for k in range(340)}
 
 
@@ -107,6 +108,19 @@ def test_unnamed_source_is_a_site_of_its_own(spark):
     assert {r["doc_id"]: r["removed_lines"] for r in out.collect()} == {0: 0, 1: 1, 2: 1, 3: 1, 4: 1}
 
 
+def test_edited_copies_still_resemble_each_other_without_boilerplate(spark):
+    random.seed(7)
+    line = lambda: " ".join(str(random.random()) for _ in range(24))
+    body, footer, rows = [line() for _ in range(20)], "All rights reserved.", []
+    for k in range(6):
+        edited = [x + " new" if n in (k, k + 6, k + 12) else x for n, x in enumerate(body)]
+        rows.append((k, f"s{k}", "\n".join(edited + [footer])))
+    rows += [(k, f"s{k}", f"{line()}\n{footer}") for k in range(10, 13)] + [(20, "s1", footer)]
+    out = lines.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    assert {r["doc_id"]: r["removed_lines"] for r in out.collect()} == {k: int(k >= 10) for k, _, _ in rows}
+    assert {r["class_id"] for r in near.near_duplicates(out.where("doc_id < 10")).collect()} == {0}
+
+
 def test_toxicity_learns_words_and_pairs(spark, odd_docs):
     random.seed(3)
     plain = [f"w{k}" for k in range(200)]

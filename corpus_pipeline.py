@@ -33,9 +33,12 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each class of near copies."""
-    copies = near.near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(stored(copies, "near-copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document of each class of near copies, and one of the rows that repeat both doc_id and text."""
+    rows = near.near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count("*").alias("n"))
+    touched = stored(rows.where("doc_id != class_id or n > 1"), "near-copies")
+    again = (docs.join(touched.where("doc_id = class_id"), "doc_id", "left_semi").groupBy("doc_id", "text")
+             .agg(F.min(F.struct(docs.columns)).alias("row")).select("row.*"))
+    return docs.join(touched, "doc_id", "left_anti").select(docs.columns).union(again)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

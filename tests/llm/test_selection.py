@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fleetlake.llm import lines, mixing, near, quality, toxicity
 
 
@@ -76,6 +77,14 @@ def test_near_copies_are_found_among_texts_with_a_long_shared_passage(spark):
     assert found == {k: k - (k < 80 and k % 2) for k in range(340)}
 
 
+def test_rows_loaded_twice_are_kept_once(spark):
+    rows = [(1, "one text", "a"), (1, "one text", "b"), (1, "quite another", "a"), (2, "one text", "a"), (3, None, "a"), (3, None, "a"),
+            (None, "no id", "a"), (None, "no id", "a"), (4, "alone", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted(map(str, map(tuple, out.collect()))) == sorted(map(str, [rows[k] for k in (0, 2, 4, 6, 7, 8)]))
+
+
 def test_common_shingles_count_repeats():
     rng = np.random.default_rng(6)
     texts = [np.sort(rng.integers(0, 40, rng.integers(1, 60))).astype(np.uint32) for _ in range(50)]

@@ -9,7 +9,8 @@ two texts agree in it with a probability equal to their weighted Jaccard similar
 Signatures are cut into bands. Texts that share a band are candidates; within a band each is
 first verified against the member that shares most bands with others, the original of a family
 of edited copies. Verified links are joined to classes. Where a band still holds several
-classes, all its texts are compared with each other, in blocks that fit into a task.
+classes, texts that share too few shingles with all other classes are done. The rest are compared
+with those of the band that share most, and what is still open then, with each other in blocks.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.storage import stored
@@ -28,6 +29,8 @@ from fleetlake.llm.words import map_steps, mix, row_of, split_words
 
 SHINGLE, ROWS, BANDS = 5, 4, 32
 FILTER_BITS = 1 << 26
+# Texts of a band that all others are compared with before any two are.
+TRIES = 16
 # Texts and shingles, about, of one side of a block of comparisons.
 BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 19
 MARKS = string.punctuation + "“”‘’«»„…–—¡¿"
@@ -146,14 +149,19 @@ def _similar(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.mapInArrow(run, "a long, b long")
 
 
+def _repeats(value: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """How often each value came before in its text; a text's values ascend."""
+    at = np.arange(len(value))
+    new = np.concatenate([[True], (value[1:] != value[:-1]) | (text[1:] != text[:-1])])[:len(value)]
+    return at - np.maximum.accumulate(np.where(new, at, 0))
+
+
 def common_shingles(texts: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two of the texts share, repeats included; each text's shingles ascend."""
     n, size = len(texts), np.array([len(t) for t in texts])
     value, text = np.concatenate(texts).astype(np.uint64), np.repeat(np.arange(n), size)
     # The n-th repeat of a shingle in one text matches the n-th in the other.
-    at = np.arange(len(value))
-    new = np.concatenate([[True], (value[1:] != value[:-1]) | (text[1:] != text[:-1])])
-    value = value << np.uint64(32) | (at - np.maximum.accumulate(np.where(new, at, 0))).astype(np.uint64)
+    value = value << np.uint64(32) | _repeats(value, text).astype(np.uint64)
     order = np.argsort(value, kind="stable")
     value, text = value[order], text[order]
     starts = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]]))
@@ -181,18 +189,75 @@ def common_shingles(texts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _mixed(member: DataFrame) -> DataFrame:
+    """band, code and least size of the bands in ``member`` that hold several classes."""
+    return (member.groupBy("band", "code").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.min("size").alias("least"))
+            .where("low != high").select("band", "code", "least"))
+
+
+def linkable(member: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The rows of ``member`` (first, size, class_id, band, code) that may resemble a text of another class, with ``common``.
+
+    ``common`` counts a text's shingles that texts of other classes hold too, repeats included. No text of another class
+    shares more, so the sizes of two similar texts together are at most (1 + 1 / threshold) * common. Edited copies whose
+    own changes set them apart from all others drop out here, however many share a band.
+    """
+    def numbered(batches):
+        for batch in batches:
+            size = pc.divide(pc.binary_length(batch.column("shingles")), 4).to_numpy()
+            if not size.sum():
+                continue
+            value = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column("shingles")]).astype(np.int64)
+            row = np.repeat(np.arange(len(size)), size)
+            of = pa.array(row)
+            yield pa.RecordBatch.from_arrays([batch.column("first").take(of), batch.column("class_id").take(of), pa.array(value), pa.array(_repeats(value, row))],
+                                             ["first", "class_id", "shingle", "time"])
+
+    bands = _mixed(member)
+    rows = stored(member.drop("common").join(bands, ["band", "code"]), "mixed-members")
+    named = rows.select("first", "class_id").distinct()
+    held = stored(texts.select(F.col("doc_id").alias("first"), "shingles").join(named, "first")
+                  .mapInArrow(numbered, "first long, class_id long, shingle long, time long"), "mixed-shingles")
+    shared = (held.groupBy("shingle", "time").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+              .where("low != high").select("shingle", "time"))
+    common = held.join(shared, ["shingle", "time"]).groupBy("first").agg(F.count("*").alias("common"))
+    most = (1 + 1 / threshold) * F.col("common") - F.col("size") + 1e-6
+    rows = rows.join(common, "first").where(most >= F.greatest("least", threshold * F.col("size"))).drop("least")
+    return stored(rows, "linkable-members")
+
+
+def _first_tries(member: DataFrame, tries: int = TRIES) -> DataFrame:
+    """Pairs (a, b) of texts in ``member`` with those of other classes among the ``tries`` of their band that share most.
+
+    The class of the band's first waits for the others to try.
+    """
+    order = Window.partitionBy("band", "code").orderBy(F.desc("common"), "first")
+    best = (member.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= tries).groupBy("band", "code")
+            .agg(F.min_by("class_id", "rank").alias("lead"), F.collect_list(F.struct(F.col("first").alias("b"), F.col("class_id").alias("of"))).alias("best")))
+    return (member.join(best, ["band", "code"]).where("class_id != lead").select(F.col("first").alias("a"), "class_id", F.inline("best"))
+            .where("class_id != of").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+
+
 def _similar_in_blocks(member: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """All similar pairs (a, b) of different classes that share a band in ``member`` (first, size, class_id, band, code)."""
-    groups = (member.groupBy("band", "code")
-              .agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.min("class_id").alias("low"),
-                   F.max("class_id").alias("high"), F.sum(F.xxhash64("first").cast("decimal(38,0)")).alias("all")))
-    # Bands of two are settled by their one pair; bands of the same texts need one comparison.
-    groups = (groups.where("n > 2 and low != high").groupBy("n", "all")
-              .agg(F.min(F.struct("band", "code", "shingles")).alias("one"))
-              .select("one.band", "one.code", F.greatest(F.ceil(F.col("n") / BLOCK_TEXTS), F.ceil(F.col("one.shingles") / BLOCK_SHINGLES)).alias("blocks")))
-    own = F.pmod(F.xxhash64("first"), F.col("blocks"))
+    """All similar pairs (a, b) of different classes that share a band in ``member`` (first, size, class_id, band, code).
+
+    Texts of a band's largest class meet only those of its other classes.
+    """
+    member = member.join(_mixed(member).drop("least"), ["band", "code"])
+    sizes = member.groupBy("band", "code", "class_id").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"),
+                                                            F.sum(F.xxhash64("first").cast("decimal(38,0)")).alias("all"))
+    groups = (sizes.groupBy("band", "code").agg(F.max(F.struct("n", "shingles", "class_id")).alias("top"), F.sum("n").alias("n"),
+                                                F.sum("shingles").alias("shingles"), F.sum("all").alias("all")))
+    blocks = lambda n, shingles: F.greatest(F.ceil(n / BLOCK_TEXTS), F.ceil(shingles / BLOCK_SHINGLES))
+    # Bands of the same texts need one comparison.
+    groups = (groups.groupBy("n", "all").agg(F.min(F.struct("band", "code", "top", "shingles")).alias("one"))
+              .select("one.band", "one.code", F.col("one.top.class_id").alias("top"), blocks(F.col("one.top.n"), F.col("one.top.shingles")).alias("inner"),
+                      blocks(F.col("n") - F.col("one.top.n"), F.col("one.shingles") - F.col("one.top.shingles")).alias("outer")))
+    in_top, number = F.col("class_id") == F.col("top"), F.xxhash64("first")
+    own = F.when(in_top, F.pmod(number, "inner")).otherwise(F.col("inner") + F.pmod(number, "outer"))
+    others = F.sequence(F.when(in_top, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
     cells = (member.join(stored(groups, "mixed-bands"), ["band", "code"])
-             .select("band", "code", "first", "class_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+             .select("band", "code", "first", "class_id", own.alias("own"), F.explode(others).alias("other"))
              .select("band", "code", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "first", "class_id"))
 
     def run(cell: pa.Table) -> pa.Table:
@@ -268,12 +333,19 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int = ROWS, b
     pairs = stored(pairs, "candidates")
     texts = stored(listed(signed.select("doc_id", "shingles"), pairs.select("a").union(pairs.select("b"))), "candidate-texts")
     a, b = (texts.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
-    links = _similar(pairs.join(b, "b").join(a, "a").select("a", "b", "sa", "sb"), threshold)
-    links = stored(links, "hub-links")
+    verified = lambda pairs: _similar(pairs.join(b, "b").join(a, "a").select("a", "b", "sa", "sb"), threshold)
+
+    def classed(rows: DataFrame) -> DataFrame:
+        return (rows.drop("class_id").join(classes, F.col("first") == F.col("id"), "left")
+                .withColumn("class_id", F.coalesce("class_id", "first")).drop("id"))
+
+    links = stored(verified(pairs), "hub-links")
+    classes = link_classes(links)
+    member = linkable(classed(member.drop("n")), texts, threshold)
+    links = stored(links.union(verified(stored(_first_tries(member), "more-candidates"))), "more-links")
     classes = link_classes(links)
-    member = (member.join(classes, F.col("first") == F.col("id"), "left")
-              .select("first", "size", F.coalesce("class_id", "first").alias("class_id"), "band", "code"))
-    classes = link_classes(links.union(_similar_in_blocks(stored(member, "classed-members"), texts, threshold)))
+    member = linkable(classed(member), texts, threshold)
+    classes = link_classes(links.union(_similar_in_blocks(member, texts, threshold)))
     named = (first.select("key", "first").join(classes, F.col("first") == F.col("id"), "left")
              .select("key", F.coalesce("class_id", "first").alias("class_id")))
     found = (signed.select("doc_id", "key").join(named, "key").groupBy(F.col("doc_id").alias("_id"))

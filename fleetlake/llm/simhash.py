@@ -127,12 +127,11 @@ def _linked(shards: DataFrame) -> DataFrame:
 
 def close_links(prints: DataFrame, tree_size: int = TREE_SIZE) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints in ``prints`` (print) that two bits or fewer set apart."""
-    spark, masks, links = prints.sparkSession, [0], None
+    masks, links = [0], None
     rows = prints.select("print", F.lit(0).cast("long").alias("mask"))
     while True:
-        next_masks = {m: finer(m) for m in masks}
-        table = spark.createDataFrame([(_signed(m), [_signed(x) for x in of]) for m, of in next_masks.items()], "mask long, finer array<long>")
-        rows = (rows.join(F.broadcast(table), "mask").select("print", F.explode("finer").alias("mask"))
+        table = F.create_map(*[F.lit(x) for m in masks for x in (_signed(m), [_signed(x) for x in finer(m)])])
+        rows = (rows.select("print", F.explode(table[F.col("mask")]).alias("mask"))
                 .withColumn("part", F.col("print").bitwiseAND(F.col("mask"))).distinct())
         rows = stored(rows, "fingerprint-parts")
         shared = stored(rows.groupBy("mask", "part").agg(F.count("*").alias("n")).where("n > 1"), "fingerprint-shards")

@@ -114,6 +114,11 @@ def _total(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray], width:
     return [int(r["v"]) if decimal else r["v"] for r in sorted(found.collect())]
 
 
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Exact sums of columns."""
+    return x.astype(object).sum(0) if np.abs(x).max(initial=0) >= 1 << 50 else x.sum(0).astype(object)
+
+
 def _products(x: np.ndarray) -> np.ndarray:
     """Exact sums of products of each two columns."""
     large = (np.abs(x) >= EXACT_SIZE).any(1)
@@ -133,7 +138,7 @@ def fit(vectors: DataFrame, keep: int = 4) -> Whitening:
     n = rows.count()
     if not n or not width:
         return Whitening(n, [0] * width, np.zeros(0), np.zeros((width, 0)), np.zeros(0))
-    sums = _total(rows, lambda x: x.astype(object).sum(0), width, "decimal(38,0)")
+    sums = _total(rows, _sums, width, "decimal(38,0)")
     # Taken from whole numbers near the mean, the products stay small; what the mean has beyond them is exact, too.
     centre = np.array([s // n for s in sums], np.int64)
     products = _total(rows, lambda x: _products(x - centre), width, "decimal(38,0)")

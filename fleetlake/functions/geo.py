@@ -23,6 +23,12 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
 
 
+def on_unit_sphere(latitude: Column, longitude: Column) -> tuple[Column, Column, Column]:
+    """x, y and z of a place on a sphere of radius 1; the straight way between two is no longer than that along the ground."""
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
+
+
 def metres_to_segment(latitude: Column, longitude: Column, start: Column, end: Column) -> Column:
     """Distance from a point to the segment between two (latitude, longitude) structs, on the plane at the point."""
     east, north = F.lit(METRES_PER_DEGREE) * F.cos(F.radians(latitude)), F.lit(METRES_PER_DEGREE)

@@ -88,3 +88,9 @@ def capture_time_from_name(path: Column | str) -> Column:
     text = F.concat(part[0], F.lit("-"), part[1], F.lit("-"), part[2], F.lit(" "),
                     part[3], F.lit(":"), part[4], F.lit(":"), part[5], F.lit("Z"))
     return F.when(p.rlike(NAME_STAMP), _utc_text_to_timestamp(text))
+
+
+def clock_seconds(text: Column) -> Column:
+    """Seconds since midnight of an ``HH:MM:SS`` time, which may pass 24:00; NULL in any other form."""
+    part = [F.substring(text, k, 2).try_cast("int") for k in (1, 4, 7)]
+    return F.when(text.rlike("^[0-9]{2}:[0-5][0-9]:[0-5][0-9]$"), part[0] * 3600 + part[1] * 60 + part[2])

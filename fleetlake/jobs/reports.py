@@ -13,8 +13,10 @@ from fleetlake.jobs.common import Pipeline, given, report_day
 from fleetlake.operators import aggregates, ranking
 from fleetlake.operators.filters import located_points
 from fleetlake.operators.joins import flag_corridor, matching_keys, stop_visits, timetable_stop_ids
-from fleetlake.plans import journeys, kpis, network
+from fleetlake.plans import addresses, history, journeys, kpis, network, progress, silver
 from fleetlake.session import new_run_dir
+from fleetlake.sinks.writers import replace_table, write_snapshot
+from fleetlake.sources.tables import read_table
 
 
 def buses_by_region(spark: SparkSession, tables_dir: str, day: dt.date | str | None = None) -> DataFrame:
@@ -210,3 +212,66 @@ def stop_boardings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fewest buses to board from the best-served stop to every other, to find badly connected stops."""
     p = Pipeline(spark, tables_dir)
     return network.stop_boardings(stop_visits(p.stop_times, p.trips), new_run_dir(spark, "boardings"))
+
+
+def overlapping_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of lines that each share more than half of their stops, as candidates for merging or rerouting."""
+    p = Pipeline(spark, tables_dir)
+    return network.overlapping_lines(stop_visits(p.stop_times, p.trips))
+
+
+def stop_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A street address for every timetable stop: that of the nearest stop in the live catalogue that has one."""
+    p = Pipeline(spark, tables_dir)
+    return addresses.stop_addresses(p.stops, p.line_stops, new_run_dir(spark, "addresses"))
+
+
+def route_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every bus on its line's mapped route: how far along it is and how far off."""
+    p = Pipeline(spark, tables_dir)
+    return progress.route_progress(p.positions, p.trips, p.shapes, new_run_dir(spark, "progress"))
+
+
+def _passages(p: Pipeline) -> DataFrame:
+    work = new_run_dir(p.spark, "passages")
+    stops = progress.trip_stops(p.trips, p.stop_times, p.stops, p.shapes, f"{work}/stops")
+    return progress.stop_passages(progress.route_progress(p.positions, p.trips, p.shapes, f"{work}/positions"), stops)
+
+
+def timetable_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each bus passed each stop of its line, and how early or late that was."""
+    p = Pipeline(spark, tables_dir)
+    return progress.timetable_adherence(_passages(p), p.trips, p.stop_times)
+
+
+def passenger_wait(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long passengers wait for the next bus of a line, by hour, from the times buses passed its stops."""
+    return progress.passenger_wait(_passages(Pipeline(spark, tables_dir)))
+
+
+def line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of a line's catalogue entry with its period and the positions of that time.
+
+    The positions are stored with the entry that was valid for each.
+    """
+    p, path = Pipeline(spark, tables_dir), f"{new_run_dir(spark, 'line_history')}/positions"
+    versions = history.line_versions(silver.lines(p.raw("line_catalog")))
+    positions = history.positions_with_entry(p.positions, versions)
+    replace_table(positions, path, partition_by=["ref_date"])
+    return history.line_history(versions, read_table(spark, path, schema=positions.schema))
+
+
+def speed_percentiles(spark: SparkSession, tables_dir: str, first_day: str = "2025-09-14", last_day: str = "2025-09-15") -> DataFrame:
+    """Slow, typical and fast speeds of each line over a range of days, from stored daily summaries."""
+    path = f"{new_run_dir(spark, 'speeds')}/summaries"
+    summaries = journeys.speed_summaries(Pipeline(spark, tables_dir).positions)
+    write_snapshot(summaries, path, ["day"], keep_history=True)
+    return journeys.speed_percentiles(read_table(spark, path, schema=summaries.schema), report_day(first_day), report_day(last_day))
+
+
+def earliest_arrivals(spark: SparkSession, tables_dir: str, leave: str = "06:00:00") -> DataFrame:
+    """Travel time by timetable from the best-served stop to every other, leaving at a given time."""
+    p = Pipeline(spark, tables_dir)
+    hours, minutes, seconds = map(int, leave.split(":"))
+    start = network.best_served_stop(stop_visits(p.stop_times, p.trips))
+    return network.earliest_arrivals(p.stop_times, start, hours * 3600 + minutes * 60 + seconds, new_run_dir(spark, "arrivals"))

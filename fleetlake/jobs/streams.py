@@ -67,3 +67,11 @@ def last_position_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                f"{root}/checkpoints/last_position", available_now=True)
     query.awaitTermination()
     return streams.read_last_positions(spark, f"{root}/last_position")
+
+
+def service_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines on which no bus reported for more than ten minutes, kept current by a stream over the positions table."""
+    root = new_run_dir(spark, "service_gaps")
+    load_positions(given(spark, tables_dir, "position_snapshots"), f"{root}/positions")
+    streams.start_sightings_stream(spark, f"{root}/positions", f"{root}/sightings", f"{root}/checkpoints/sightings", available_now=True).awaitTermination()
+    return streams.read_service_gaps(spark, f"{root}/sightings")

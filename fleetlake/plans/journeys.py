@@ -6,13 +6,17 @@ Everything that follows within a vehicle reuses both.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.geo import great_circle_km, is_located, metres_to_segment
-from fleetlake.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, utc_hour
+from fleetlake.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, utc_date, utc_hour
 from fleetlake.operators.filters import located_points
 
+SKETCH_SIZE = 1600
+
 
 def vehicle_runs(positions: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
     """Each vehicle's reports split where the line changes or a gap is longer than ``max_gap_minutes``.
@@ -38,27 +42,48 @@ def vehicle_runs(positions: DataFrame, max_gap_minutes: int = 30) -> DataFrame:
     return runs.select("vehicle_id", "run_start", "run_end", "line_id", "reports", "distance_km")
 
 
-def line_hourly_speed(positions: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
-    """Per line and UTC hour: vehicles under way, distance covered and distance by time.
+def legs(positions: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
+    """vehicle_id, line_id, snapshot_at, km and micros between two successive located reports of a vehicle on one line.
 
-    A leg joins two successive located reports of a vehicle on one line, at most ``max_gap_minutes``
-    apart, and belongs to the hour it starts in. Standing vehicles count.
+    Reports more than ``max_gap_minutes`` apart make no leg. Standing vehicles count, with 0 km.
     """
     order = Window.partitionBy("vehicle_id").orderBy("snapshot_at")
     after = {c: F.lead(c).over(order) for c in ("line_id", "snapshot_at", "latitude", "longitude")}
-    rows = (positions.where(is_located() & F.col("vehicle_id").isNotNull() & F.col("snapshot_at").isNotNull())
-            .select("vehicle_id", *after).withColumns({f"_{c}": value for c, value in after.items()})
-            .withColumn("_micros", F.unix_micros("_snapshot_at") - F.unix_micros("snapshot_at"))
-            .where((F.col("line_id") == F.col("_line_id")) & (F.col("_micros") <= max_gap_minutes * MICROS_PER_MINUTE)))
     km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("_latitude"), F.col("_longitude"))
+    return (positions.where(is_located() & F.col("vehicle_id").isNotNull() & F.col("snapshot_at").isNotNull())
+            .select("vehicle_id", *after).withColumns({f"_{c}": value for c, value in after.items()})
+            .withColumn("micros", F.unix_micros("_snapshot_at") - F.unix_micros("snapshot_at"))
+            .where((F.col("line_id") == F.col("_line_id")) & (F.col("micros") <= max_gap_minutes * MICROS_PER_MINUTE))
+            .select("vehicle_id", "line_id", "snapshot_at", km.alias("km"), "micros"))
+
+
+def line_hourly_speed(positions: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
+    """Per line and UTC hour: vehicles under way, distance covered and distance by time, of the legs that start in it."""
     # Summed per vehicle where its rows already are, so a busy line sends one row per vehicle and hour.
-    per_vehicle = (rows.groupBy("vehicle_id", "line_id", utc_hour("snapshot_at").alias("hour"))
-                   .agg(F.sum(km).alias("km"), F.sum("_micros").alias("micros")))
+    per_vehicle = (legs(positions, max_gap_minutes).groupBy("vehicle_id", "line_id", utc_hour("snapshot_at").alias("hour"))
+                   .agg(F.sum("km").alias("km"), F.sum("micros").alias("micros")))
     hours = F.sum("micros") / F.lit(3600.0 * MICROS_PER_SECOND)
     return per_vehicle.groupBy("line_id", "hour").agg(
         F.count(F.lit(1)).alias("vehicles"), F.sum("km").alias("distance_km"), (F.sum("km") / hours).alias("speed_kmh"))
 
 
+def speed_summaries(positions: DataFrame) -> DataFrame:
+    """day, line_id, legs and a quantile sketch of their speeds: one row for each line and UTC day.
+
+    A sketch keeps a bounded number of speeds, however many legs there are; SKETCH_SIZE puts its error at 0.3 % of rank.
+    """
+    speed = F.col("km") / (F.col("micros") / F.lit(3600.0 * MICROS_PER_SECOND))
+    return (legs(positions).where("line_id is not null").groupBy(utc_date("snapshot_at").alias("day"), "line_id")
+            .agg(F.count(F.lit(1)).alias("legs"), F.kll_sketch_agg_double(speed, SKETCH_SIZE).alias("speeds")))
+
+
+def speed_percentiles(summaries: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """line_id, legs, p10_kmh, p50_kmh and p90_kmh over the days from first to last, from speed_summaries alone."""
+    merged = (summaries.where(F.col("day").between(F.lit(first_day), F.lit(last_day))).groupBy("line_id")
+              .agg(F.sum("legs").alias("legs"), F.kll_merge_agg_double("speeds", SKETCH_SIZE).alias("speeds")))
+    return merged.select("line_id", "legs", *[F.kll_sketch_get_quantile_double("speeds", F.lit(p / 100)).alias(f"p{p}_kmh") for p in (10, 50, 90)])
+
+
 def route_segments(trips: DataFrame, shapes: DataFrame) -> DataFrame:
     """sign, start and end of every piece of the shapes that the sign's trips follow.
 

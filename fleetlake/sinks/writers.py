@@ -99,7 +99,12 @@ def insert_missing(df: DataFrame, path: str, keys: Sequence[str], partition_by:
         if bound_by is not None:
             target = target.where(_within(bound_by, bounds if bounds is not None else value_range(batch, bound_by)))
         batch = new_rows(batch, target, keys, null_safe=True)
-    writer = batch.select(*writer_cols).write.mode("append")
+    rows = batch.select(*writer_cols)
+    if partition_by:
+        # A few files for each partition, split only where one grows large, each covering a span of its own in time.
+        order = [*partition_by, *([bound_by] if bound_by else [])]
+        rows = rows.hint("rebalance", *map(F.col, partition_by)).sortWithinPartitions(*order)
+    writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -136,36 +141,43 @@ def compact_table(table: DataFrame, path: str, by: str, order: str, file_bytes:
             .select(by, "rows", "files_before", "files_after"))
 
 
+def _free_copy(spark: SparkSession, namespace: str, name: str) -> str:
+    """The one of a published table's two copies that its view doesn't show."""
+    first, second = (f"{namespace}.{name}_copy_{n}" for n in (1, 2))
+    if not spark.catalog.tableExists(f"{namespace}.{name}"):
+        return first
+    shown = spark.sql(f"DESCRIBE EXTENDED {namespace}.{name}").where("col_name = 'View Text'").first()
+    return second if shown and shown["data_type"].endswith(first) else first
+
+
 def publish_tables(spark: SparkSession, tables: Mapping[str, str], namespace: str, location: str,
                    copy: bool = True, schemas: Mapping[str, StructType] | None = None,
                    partition_by: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Publishes stored tables under one SQL namespace, replacing earlier copies.
 
-    Each table is registered under a new versioned name, and its published name is a
-    view of it. Views change only after all tables are there, so a source that is missing or damaged
-    leaves the earlier publication whole. With ``copy`` the data is materialised into the
-    namespace, by the columns of ``partition_by``; without it the versioned table is an
-    external table over the stored files (no data moves, which is what a fact table of many
-    terabytes needs). Tables of earlier versions stay until someone drops them. Returns (table_name, row_count)
-    read through the published names.
+    Each published name is a view of one of two stored tables. A publication fills the one not in use, and views change
+    only after all tables are there, so a source that is missing or damaged leaves the earlier publication whole, and no
+    more than one earlier copy is ever kept. With ``copy`` the data is materialised into the namespace, by the columns of
+    ``partition_by``; without it the stored table is an external table over the given files (no data moves, which is what
+    a fact table of many terabytes needs). Returns (table_name, row_count) read through the published names.
     """
     schemas = schemas or {}
     sources = {name: read_with_fallback(spark, path, schema=schemas.get(name)) for name, path in tables.items()}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
-    version = spark.range(1).select(F.date_format(F.current_timestamp(), "yyyyMMddHHmmssSSS")).first()[0]
+    free = {name: _free_copy(spark, namespace, name) for name in sources}
     for name, df in sources.items():
-        stored = f"{namespace}.{name}_v{version}"
         if copy:
             writer = df.write.mode("overwrite").format("parquet")
             if (partition_by or {}).get(name):
                 writer = writer.partitionBy(*partition_by[name])
-            writer.saveAsTable(stored)
+            writer.saveAsTable(free[name])
         else:
-            spark.sql(f"CREATE TABLE {stored} USING parquet LOCATION '{tables[name]}'")
-            if any(c.isPartition for c in spark.catalog.listColumns(stored)):
-                spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
+            spark.sql(f"DROP TABLE IF EXISTS {free[name]}")
+            spark.sql(f"CREATE TABLE {free[name]} USING parquet LOCATION '{tables[name]}'")
+            if any(c.isPartition for c in spark.catalog.listColumns(free[name])):
+                spark.sql(f"ALTER TABLE {free[name]} RECOVER PARTITIONS")
     for name in sources:
-        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM {namespace}.{name}_v{version}")
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS SELECT * FROM {free[name]}")
     counts = [spark.table(f"{namespace}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name in tables]
     out = counts[0]

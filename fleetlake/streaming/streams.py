@@ -5,22 +5,26 @@
   so a replayed batch after a failure, or a re-landed document, adds nothing.
   No watermark drops late documents.
 * The activity stream keeps per-minute buses and per-hour lines current with a
-  watermark bounding lateness: one exact set-size aggregation per window,
-  evicted by the watermark, publishing the windows each micro-batch updated.
+  watermark bounding lateness: one small state row for each bus or line seen in
+  a window and one count for the window, all evicted by the watermark. It
+  publishes the windows each micro-batch updated.
 * The last-position stream keeps the newest row of every vehicle in the state
   store (one row per vehicle, bounded by the fleet) and publishes the rows a
   micro-batch updated.
+* Published values only grow: counts within a window, and positions in their own
+  order. Readers take the greatest, so neither a replayed micro-batch nor a new
+  checkpoint, which starts over, brings older values back.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from fleetlake import schemas
-from fleetlake.operators.dedupe import first_by
+from fleetlake.functions.times import MICROS_PER_MINUTE, utc_date
 from fleetlake.plans import gold, silver
 from fleetlake.sinks.writers import insert_missing, value_range
 from fleetlake.sources.feeds import with_landing
@@ -103,16 +107,15 @@ def start_fact_stream(spark: SparkSession, positions_path: str, dim_line_path: s
 
 def distinct_per_window(rows: DataFrame, key: str, width: str, lateness: str = "10 minutes",
                         time_col: str = "snapshot_at") -> DataFrame:
-    """Streaming count of distinct ``key`` values per tumbling window of ``width``, kept current.
+    """Streaming count of distinct ``key`` values per tumbling window of ``width``, kept current: window and value.
 
-    One stateful aggregation per window: the set of keys seen in it, so the count
-    is exact. The watermark bounds lateness: a window's state is dropped, and later
-    rows for it ignored, once the watermark passes its end. An open window holds at
-    most the distinct keys of that window (the fleet, or the line list).
+    Two stateful steps: the first lets each (window, key) through once, the second counts them. Both are dealt out by
+    their keys, so a busy window spreads over all tasks and no state row grows. The watermark bounds lateness: once it
+    passes a window's end, the window's state is dropped and later rows for it are ignored.
     """
     timed = (rows.where(F.col(time_col).isNotNull() & F.col(key).isNotNull())
-             .withWatermark(time_col, lateness))
-    return timed.groupBy(F.window(time_col, width)).agg(F.size(F.collect_set(key)).alias("value"))
+             .withWatermark(time_col, lateness).select(F.window(time_col, width).alias("window"), key))
+    return timed.dropDuplicates(["window", key]).groupBy("window").agg(F.count(F.lit(1)).alias("value"))
 
 
 def activity_counts(fact: DataFrame, lateness: str = "10 minutes") -> tuple[DataFrame, DataFrame]:
@@ -132,7 +135,7 @@ def start_activity_streams(spark: SparkSession, fact_path: str, target: str, che
                             F.col("value").cast("long").alias("value"))
 
         def publish(batch: DataFrame, batch_id: int, folder: str = f"{target}/{name}") -> None:
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(folder)
+            batch.write.mode("append").parquet(folder)
 
         writer = (out.writeStream.outputMode("update").foreachBatch(publish)
                   .option("checkpointLocation", f"{checkpoint}/{name}"))
@@ -141,11 +144,10 @@ def start_activity_streams(spark: SparkSession, fact_path: str, target: str, che
 
 
 def read_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Current count of every window: its row from the latest micro-batch that updated it."""
+    """Current count of every window, the greatest published."""
     if not path_exists(spark, folder):
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, value bigint")
-    updates = read_table(spark, folder)
-    return first_by(updates, ["window_start"], [F.col("batch_id").desc()]).drop("batch_id")
+    return read_table(spark, folder).groupBy("window_start", "window_end").agg(F.max("value").alias("value"))
 
 
 LAST_POSITION_ORDER = ["snapshot_at", "reported_at", "line_id", "latitude", "longitude"]
@@ -165,7 +167,7 @@ def start_last_position_stream(spark: SparkSession, fact_path: str, target: str,
     latest = newest_per_vehicle(table_stream(spark, fact_path, fact_schema()))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(target)
+        batch.write.mode("append").parquet(target)
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -173,10 +175,45 @@ def start_last_position_stream(spark: SparkSession, fact_path: str, target: str,
 
 
 def read_last_positions(spark: SparkSession, target: str) -> DataFrame:
-    """The live map table: each vehicle's row from the latest micro-batch that updated it."""
+    """The live map table: the newest published row of each vehicle."""
     if not path_exists(spark, target):
         return spark.createDataFrame([], schemas.stored_schema(
             ["vehicle_id", "line_id", "direction", "accessible", "latitude", "longitude", "snapshot_at",
              "reported_at"]))
-    updates = read_table(spark, target)
-    return first_by(updates, ["vehicle_id"], [F.col("batch_id").desc()]).drop("batch_id")
+    return newest_per_vehicle(read_table(spark, target))
+
+
+SIGHTING = ["line_id", "snapshot_at"]
+
+
+def start_sightings_stream(spark: SparkSession, positions_path: str, target: str, checkpoint: str, available_now: bool = False,
+                           interval: str = "2 minutes", max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keeps a table of the times at which any bus of each line reported, once each, from the positions table.
+
+    Late polls count however late, and order of arrival and restarts make no difference: the table is a set.
+    """
+    positions = table_stream(spark, positions_path, positions_schema(), max_files_per_trigger)
+
+    def insert(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.where("line_id is not null and snapshot_at is not null").select(*SIGHTING).distinct()
+        insert_missing(seen.withColumn("seen_on", utc_date("snapshot_at")), target, SIGHTING, ["seen_on"], dedupe_batch=False,
+                       bound_by="snapshot_at", bounds=value_range(batch, "snapshot_at"))
+
+    writer = positions.writeStream.foreachBatch(insert).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_service_gaps(spark: SparkSession, sightings_path: str, silence_minutes: int = 10) -> DataFrame:
+    """line_id, last_seen and next_seen of every time that no bus of a line reported for more than ``silence_minutes``.
+
+    A line that is silent up to the newest report of all lines has no next_seen yet. As gaps are read from the sightings, a
+    late poll that falls into one splits, shortens or removes it.
+    """
+    if not path_exists(spark, sightings_path):
+        return spark.createDataFrame([], "line_id int, last_seen timestamp, next_seen timestamp")
+    seen = read_table(spark, sightings_path, schema=StructType.fromDDL("line_id int, snapshot_at timestamp, seen_on date"))
+    newest = value_range(seen, "snapshot_at")[1]
+    following = F.lead("snapshot_at").over(Window.partitionBy("line_id").orderBy("snapshot_at"))
+    gap = F.coalesce(F.unix_micros("next_seen"), F.lit(newest)) - F.unix_micros("last_seen")
+    return (seen.select("line_id", F.col("snapshot_at").alias("last_seen"), following.alias("next_seen"))
+            .where(gap > silence_minutes * MICROS_PER_MINUTE))

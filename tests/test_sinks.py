@@ -5,6 +5,7 @@ import os
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fleetlake import schemas
 from fleetlake.operators.joins import new_rows
@@ -159,6 +160,25 @@ def test_publish_tables(spark, workdir, copy):
     with pytest.raises(RuntimeError):
         publish_tables(spark, {"missing": os.path.join(workdir, "nothing")}, ns, os.path.join(workdir, "db"))
     assert spark.table(f"{ns}.fact_position").count() == 2
+    for rows in (3, 4, 5):
+        later = os.path.join(workdir, f"fact{rows}")
+        replace_table(spark.range(rows).selectExpr("cast(id as int) vehicle_id", "date'2024-01-01' ref_date"), later, partition_by=["ref_date"])
+        publish_tables(spark, {"fact_position": later}, ns, os.path.join(workdir, "db"), copy=copy)
+        assert spark.table(f"{ns}.fact_position").count() == rows
+    # The view, what it shows and the copy before.
+    assert len(spark.catalog.listTables(ns)) == 3
+
+
+def test_insert_writes_few_files_sorted_by_time(spark, workdir):
+    rows = spark.range(4000, numPartitions=8).selectExpr("cast(id as int) vehicle_id", "timestamp_seconds(id * 7919 % 172800) snapshot_at")
+    rows = rows.withColumn("ref_date", F.to_date("snapshot_at"))
+    path = os.path.join(workdir, "positions")
+    for part in (rows.where("vehicle_id < 3000"), rows):
+        insert_missing(part, path, ["vehicle_id", "snapshot_at"], ["ref_date"], bound_by="snapshot_at")
+    stored = spark.read.parquet(path).withColumn("file", F.col("_metadata.file_path"))
+    assert stored.count() == 4000 and stored.select("file").distinct().count() == 4
+    for _, times in {f: [r.snapshot_at for r in stored.where(F.col("file") == f).collect()] for f, in stored.select("file").distinct().collect()}.items():
+        assert times == sorted(times)
 
 
 def test_timetable_load_from_gtfs_files(spark, workdir):

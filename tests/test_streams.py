@@ -4,6 +4,7 @@ import json
 import os
 
 from datasets import tables
+from pyspark.sql import functions as F
 
 from fleetlake import schemas
 from fleetlake.jobs.common import Pipeline
@@ -93,3 +94,22 @@ def test_fact_activity_and_last_position_streams(spark, workdir):
     for r in fact_rows.select("snapshot_at", "line_id").collect():
         by_hour.setdefault(str(r.snapshot_at.replace(minute=0, second=0, microsecond=0)), set()).add(r.line_id)
     assert hours == {k: len(v) for k, v in by_hour.items()}
+
+
+def test_new_checkpoint_brings_no_older_values_back(spark, workdir):
+    """Made-up facts: the second streams see only the older part of them."""
+    rows = [(v, 7, f"2024-01-02 00:0{m}:00") for m in range(3) for v in range(1 + m)] + [(0, 7, "2024-01-02 00:02:30")]
+    fact = spark.createDataFrame(rows, "vehicle_id int, line_id int, at string").selectExpr("vehicle_id", "line_id", "timestamp(at) snapshot_at")
+    for column, kind in [(f.name, f.dataType) for f in streams.fact_schema() if f.name not in fact.columns]:
+        fact = fact.withColumn(column, F.lit(None).cast(kind))
+    fact = fact.withColumn("ref_date", F.lit("2024-01-02").cast("date"))
+    act, live = os.path.join(workdir, "act"), os.path.join(workdir, "live")
+    for n, part in enumerate((fact, fact.where("vehicle_id = 0 and snapshot_at < timestamp'2024-01-02 00:02:00'"))):
+        replace_table(part, os.path.join(workdir, f"fact{n}"), partition_by=["ref_date"])
+        started = streams.start_activity_streams(spark, os.path.join(workdir, f"fact{n}"), act, os.path.join(workdir, f"a{n}"), available_now=True)
+        started.append(streams.start_last_position_stream(spark, os.path.join(workdir, f"fact{n}"), live, os.path.join(workdir, f"l{n}"), available_now=True))
+        for query in started:
+            query.awaitTermination()
+        assert sorted(r.value for r in streams.read_activity(spark, os.path.join(act, "minute")).collect()) == [1, 2, 3]
+        newest = {r.vehicle_id: r.snapshot_at.strftime("%M:%S") for r in streams.read_last_positions(spark, live).collect()}
+        assert newest == {0: "02:30", 1: "02:00", 2: "02:00"}

@@ -42,10 +42,10 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 3) -> DataFrame:
     # Sketches leave out empty strings, so every site's name starts with a mark.
     site = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("-"))
     found = (docs.where("doc_id is not null")
-             .select("doc_id", site.alias("site"),
+             .select("doc_id", F.xxhash64("text").alias("text_key"), site.alias("site"),
                      F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .withColumn("line", F.btrim("line", F.lit(BLANKS))).where("line != ''")
-             .select("doc_id", "site", "place", F.xxhash64("line").alias("line")))
+             .select("doc_id", "text_key", "site", "place", F.xxhash64("line").alias("line")))
     found = stored(found, "lines")
     # Copies only lower a line's count, so those of other documents need not be known.
     found = stored(found.join(boilerplate_lines(found, min_sites).select("line"), "line", "left_semi"), "recurring-lines")
@@ -56,13 +56,17 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 3) -> DataFrame:
     origin = (found.groupBy("line", "family").agg(F.min(F.struct("doc_id", "place", "site")).alias("first"))
               .select("line", "first.site", F.col("family").alias("doc_id"), "first.place"))
     spread = stored(boilerplate_lines(origin, min_sites), "boilerplate")
-    places = (found.join(spread, "line").groupBy("doc_id", "line", (F.col("family") == F.col("first_doc")).alias("stays"))
+    places = (found.join(spread, "line").groupBy("doc_id", "text_key", "line", (F.col("family") == F.col("first_doc")).alias("stays"))
               .agg(F.array_sort(F.collect_set("place")).alias("places")))
     again = F.when(F.col("stays"), F.slice("places", F.lit(2), F.size("places"))).otherwise(F.col("places"))
-    drop = (places.select(F.col("doc_id").alias("_id"), F.explode(again).alias("place"))
-            .groupBy("_id").agg(F.array_sort(F.collect_set("place")).alias("_places")))
-    out = docs.drop("removed_lines").join(drop, F.col("doc_id") == F.col("_id"), "left")
+    drop = (places.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.explode(again).alias("place"))
+            .groupBy("_id", "_key").agg(F.array_sort(F.collect_set("place")).alias("_places")))
+    # Other columns travel in one, so none of them can clash.
+    columns = [c for c in docs.columns if c != "removed_lines"]
+    out = (docs.select("doc_id", "text", F.struct(*[c for c in columns if c != "text"]).alias("_row"))
+           .join(drop, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_key")), "left"))
     cut = F.col("_places").isNotNull()
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("_places", k)), "\n")
-    return (out.withColumn("removed_lines", F.when(cut, F.size("_places")).otherwise(0))
-            .withColumn("text", F.when(cut, kept).otherwise(F.col("text"))).drop("_id", "_places"))
+    text = F.when(cut, kept).otherwise(F.col("text"))
+    return out.select(*[(text if c == "text" else F.col("_row")[c]).alias(c) for c in columns],
+                      F.when(cut, F.size("_places")).otherwise(0).alias("removed_lines"))

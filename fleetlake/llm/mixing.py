@@ -119,7 +119,9 @@ def mix(docs: DataFrame, targets: dict[str | None, float], seed: int = 17, uses:
     column named copies is replaced. Rows with the same doc_id and members are taken alike. Documents without
     words are never taken, nor is one whose sources have no target. The driver sees one row for each pattern of sources.
     """
-    docs = (docs.withColumn("_members", F.array_sort(F.array_distinct("members")))
+    columns = [c for c in docs.columns if c != "copies"]
+    # Other columns travel in one, so none of them can clash.
+    docs = (docs.select("doc_id", "size", F.array_sort(F.array_distinct("members")).alias("_members"), F.struct(*columns).alias("_row"))
             .withColumn("_bucket", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BUCKETS))))
     counted = docs.where("size > 0").groupBy("_members", "_bucket").agg(F.sum("size").alias("n"), F.count("*").alias("docs"))
     counted = stored(counted, "mix-buckets")
@@ -164,5 +166,4 @@ def mix(docs: DataFrame, targets: dict[str | None, float], seed: int = 17, uses:
     chosen = chosen.select(F.col("_number").alias("_n"), F.col("doc_id").alias("_id"), F.lit(1).alias("_more"))
     docs = docs.join(chosen, (numbered == F.col("_n")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     more = F.when(F.col("_bucket") < F.col("_edge"), 1).otherwise(F.coalesce("_more", F.lit(0)))
-    return (docs.withColumn("copies", F.when(F.col("size") > 0, F.coalesce(F.col("_all") + more, F.lit(0))).otherwise(0).cast("int"))
-            .drop("_members", "_bucket", "_of", "_all", "_edge", "_last", "_room", "_n", "_id", "_more"))
+    return docs.select("_row.*", F.when(F.col("size") > 0, F.coalesce(F.col("_all") + more, F.lit(0))).otherwise(0).cast("int").alias("copies"))

@@ -14,16 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.storage import stored
+from fleetlake.llm.vectors import matrix, width_of
 
 # Cells, vectors looked at to choose their pivots, and the sizes of a block of queries and of data.
 PIVOTS, PIVOT_ROWS, QUERY_BLOCK, DATA_BLOCK = 64, 4096, 1024, 8192
 
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    flat = column.flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1)
-
-
 def choose_pivots(rows: np.ndarray, count: int, rounds: int = 5) -> np.ndarray:
     """Centres of at most ``count`` cells of ``rows``, by a few rounds of k-means from spread-out rows."""
     rows = np.unique(rows, axis=0)
@@ -60,20 +56,25 @@ def reach(pivots: np.ndarray, data: dict[int, tuple[int, float]], queries: dict[
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = PIVOTS) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the ``k`` highest inner products of each query row.
 
-    ``vectors`` has vec_id (unique integers) and embedding, an array of numbers without null or non-finite ones and of
-    one length; scores are exact as long as they are whole numbers below 2^53. Ties go to the smaller vec_id. With
+    ``vectors`` has vec_id (integers) and embedding, an array of numbers without null or non-finite ones; shorter ones
+    count as if they ended in zeros. Rows without a vec_id take no part, and of rows that repeat one only that with the
+    least embedding. Scores are exact as long as they are whole numbers below 2^53. Ties go to the smaller vec_id. With
     fewer other rows than ``k`` all are returned; without queries, none.
     """
     spark = vectors.sparkSession
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"), is_query.alias("query"))
+    rows = (vectors.where("vec_id is not null and embedding is not null")
+            .select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v"), is_query.alias("query"))
+            .groupBy("vec_id").agg(F.min(F.struct("v", "query")).alias("row")).select("vec_id", "row.*"))
+    rows = stored(rows, "vectors")
+    width = width_of(rows.withColumnRenamed("v", "embedding"))
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOT_ROWS).select("v").toArrow()["v"].combine_chunks()
-    centres = choose_pivots(_matrix(sample), pivots) if len(sample) else np.zeros((1, 1))
+    centres = choose_pivots(matrix(sample, width), pivots) if len(sample) else np.zeros((1, width))
 
     def assign(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x = _matrix(batch.column("v"))
+            x = matrix(batch.column("v"), width)
             cell = np.argmin((centres ** 2).sum(1) - 2 * x @ centres.T, 1)
             away = np.sqrt(((x - centres[cell]) ** 2).sum(1))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32)), pa.array(away), pa.array(np.sqrt((x ** 2).sum(1)))],
@@ -103,7 +104,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, pivots: int = PIVO
     def solve(table: pa.Table) -> pa.Table:
         table = table.sort_by("vec_id")
         mask = table["query"].to_numpy()
-        ids, v = table["vec_id"].to_numpy(), _matrix(table["v"].combine_chunks())
+        ids, v = table["vec_id"].to_numpy(), matrix(table["v"].combine_chunks(), width)
         out, others = [], ids[~mask]
         for own, scores in zip(ids[mask], v[mask] @ v[~mask].T):
             scores[others == own] = -np.inf

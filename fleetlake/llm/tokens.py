@@ -84,7 +84,9 @@ class WordEncoder:
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(ids, firsts, lengths) for distinct words; letters and the marks after them are looked up apart."""
         stems = pc.utf8_rtrim(words, MARKS)
-        apart = pc.utf8_is_alpha(stems)
+        # Some letters turn into a letter and a mark when they are normalised or put in lower case; such words stay whole.
+        whole = pc.or_(pc.match_substring(stems, "\u0130"), pc.not_equal(pc.utf8_normalize(stems, "NFC"), stems))
+        apart = pc.and_not(pc.utf8_is_alpha(stems), whole)
         tails = pc.if_else(apart, pc.replace_substring_regex(words, r"^\pL+", ""), "")
         stems = pc.if_else(apart, pc.if_else(pc.string_is_ascii(stems), pc.ascii_lower(stems), stems), words)
         coded = pa.concat_arrays([stems, tails]).dictionary_encode()

@@ -54,3 +54,5 @@ def test_nearest_equals_brute_force(spark):
     few = neighbours.nearest(vectors.where("vec_id < 3"), F.lit(True)).collect()
     assert len(few) == 6
     assert neighbours.nearest(vectors.limit(0), F.lit(True)).count() == 0
+    odd = spark.createDataFrame([(None, [9], 0), (1, [1, 2], 0), (1, [3], 0), (2, [], 0), (3, None, 0), (4, [0, 5], 0)], vectors.schema)
+    assert sorted((r["query_id"], r["vec_id"], r["score"]) for r in neighbours.nearest(odd, F.col("vec_id") == 1).collect()) == [(1, 2, 0.0), (1, 4, 10.0)]

@@ -85,6 +85,23 @@ def test_rows_loaded_twice_are_kept_once(spark):
     assert sorted(map(str, map(tuple, out.collect()))) == sorted(map(str, [rows[k] for k in (0, 2, 4, 6, 7, 8)]))
 
 
+def test_a_repeated_doc_id_loses_no_text_and_extra_columns_stay(spark):
+    """Made-up rows under one doc_id: one text is a copy, the other is not."""
+    random.seed(8)
+    line = lambda: " ".join(str(random.random()) for _ in range(12))
+    notice, copied, own = "All rights reserved.", line(), [line() for _ in range(6)]
+    rows = [(1, copied, "a"), (5, copied, "b"), (5, f"{notice}\n{own[0]}", "b"), (5, f"{own[1]}\n{own[2]}", "b"), (6, f"{notice}\n{own[3]}", "a"),
+            (7, f"{notice}\n{own[4]}", "c"), (3, f"{notice}\n{own[5]}", "d")]
+    docs = spark.createDataFrame([(*r, k, k, k, k, k) for k, r in enumerate(rows)], "doc_id long, text string, source string, _id int, size int, members int, copies int, _row int")
+    cleaned = lines.remove_boilerplate(docs)
+    texts = {r["_id"]: r["text"] for r in cleaned.collect()}
+    assert texts == {k: own[{2: 0, 4: 3, 5: 4}[k]] if k in (2, 4, 5) else r[1] for k, r in enumerate(rows)}
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert {r["text"] for r in kept.collect()} == {r[1] for r in rows}
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.columns == docs.columns and set(map(tuple, mixed.collect())) == set(map(tuple, docs.collect()))
+
+
 def test_common_shingles_count_repeats():
     rng = np.random.default_rng(6)
     texts = [np.sort(rng.integers(0, 40, rng.integers(1, 60))).astype(np.uint32) for _ in range(50)]

@@ -61,3 +61,13 @@ def test_token_files_round_trip(spark, vocabulary, odd_docs, workdir):
         start += len(ids)
     huffman.write_token_files(odd_docs.limit(0), f"{workdir}/none", vocabulary)
     assert huffman.read_token_files(spark, f"{workdir}/none").count() == 0
+
+
+def test_ids_of_all_letters_before_marks(vocabulary):
+    """Letters that normalisation or lower case takes apart must not be split from what follows."""
+    words = WordEncoder(vocabulary)
+    letters = [chr(c) for c in range(0x3000) if chr(c).isalpha()] + [chr(c) for c in range(0xF900, 0xFFFF) if chr(c).isalpha()]
+    texts = [f"{x},{a}b{x}{x} {x}." for x, a in zip(letters, letters[1:])]
+    ids, bounds = words.encode(pa.array(texts))
+    plain = words.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    assert all(ids[bounds[k]:bounds[k + 1]].tolist() == e.ids for k, e in enumerate(plain))

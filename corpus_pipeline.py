@@ -33,23 +33,29 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each class of near copies, and one of the rows that repeat both doc_id and text."""
+    """Keeps one document of each class of near copies, and one of the rows that repeat both doc_id and text.
+
+    Where a doc_id has several texts, all of them stay, as only one may be the copy.
+    """
     rows = near.near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count("*").alias("n"))
     touched = stored(rows.where("doc_id != class_id or n > 1"), "near-copies")
-    again = (docs.join(touched.where("doc_id = class_id"), "doc_id", "left_semi").groupBy("doc_id", "text")
+    several = (docs.join(touched.where("doc_id != class_id and n > 1"), "doc_id", "left_semi").groupBy("doc_id")
+               .agg(F.count_distinct(F.xxhash64("text")).alias("texts")).where("texts > 1"))
+    stay = touched.where("doc_id = class_id").select("doc_id").union(several.select("doc_id"))
+    again = (docs.join(stay, "doc_id", "left_semi").groupBy("doc_id", "text")
              .agg(F.min(F.struct(docs.columns)).alias("row")).select("row.*"))
     return docs.join(touched, "doc_id", "left_anti").select(docs.columns).union(again)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats documents of sources that should weigh more; every document stays at least once."""
-    sized = docs.withColumn("size", mixing.word_count("text")).withColumn("members", F.array("source"))
-    sizes = {r["source"]: r["n"] for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()}
+    sized = docs.select("doc_id", mixing.word_count("text").alias("size"), F.array("source").alias("members"), F.struct(*docs.columns).alias("row"))
+    sizes = {r["source"]: r["n"] for r in sized.groupBy(F.col("members")[0].alias("source")).agg(F.sum("size").alias("n")).collect()}
     names = sorted(sizes, key=lambda x: (x is None, x))
     weights = [SOURCE_WEIGHTS[k % len(SOURCE_WEIGHTS)] for k in range(len(names))]
     targets = mixing.share_out([sizes[x] for x in names], weights, MIX_FACTOR * sum(sizes.values()), least=1)
     times = F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))
-    return mixing.mix(sized, dict(zip(names, targets))).withColumn("_time", F.explode(times)).select(docs.columns)
+    return mixing.mix(sized, dict(zip(names, targets))).select("row", F.explode(times)).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -127,9 +127,12 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int =
     found = map_steps(labelled_sample(docs, labels, label, rows), "text", run, "label int, doc_id long, words array<int>")
     table = found.toArrow().sort_by("doc_id")
     lists = table["words"].combine_chunks()
-    hashes, bounds = lists.flatten().to_numpy().astype(np.int64), lists.offsets.to_numpy().astype(np.int64)
-    target = table["label"].to_numpy().astype(float)
-    return learn(*_without_copies(hashes, bounds - bounds[0], target))
+    # Numbered from 0, the words need a count each, not one for every possible hash.
+    words, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    bounds, target = lists.offsets.to_numpy().astype(np.int64), table["label"].to_numpy().astype(float)
+    del table, lists
+    numbers, bounds, target = _without_copies(numbers.astype(np.int32), bounds - bounds[0], target)
+    return learn(words[numbers], bounds, target)
 
 
 def _without_copies(hashes: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -3,8 +3,7 @@
 Builders do no I/O and take the run time as a parameter (``None`` means the
 current time), so the same code serves batch jobs, streaming micro-batches and
 tests. Cleaning happens per row and per nested block before any shuffle; the
-position build shuffles once for the key deduplication (plus a round-robin
-spread of documents when the scan yields fewer tasks than cores).
+position build shuffles once for the key deduplication.
 """
 
 from __future__ import annotations

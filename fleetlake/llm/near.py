@@ -10,7 +10,7 @@ Signatures are cut into bands. Texts that share a band are candidates; within a
 first verified against the member that shares most bands with others, the original of a family
 of edited copies. Verified links are joined to classes. Where a band still holds several
 classes, texts that share too few shingles with all other classes are done. The rest are compared
-with those of the band that share most, and what is still open then, with each other in blocks.
+with those of other classes, in blocks that fit into a task.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.storage import stored
@@ -29,8 +29,6 @@ from fleetlake.llm.words import map_steps, mix, row_of, split_words
 
 SHINGLE, ROWS, BANDS = 5, 4, 32
 FILTER_BITS = 1 << 26
-# Texts of a band that all others are compared with before any two are.
-TRIES = 16
 # Texts and shingles, about, of one side of a block of comparisons.
 BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 19
 MARKS = string.punctuation + "“”‘’«»„…–—¡¿"
@@ -226,18 +224,6 @@ def linkable(member: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return stored(rows, "linkable-members")
 
 
-def _first_tries(member: DataFrame, tries: int = TRIES) -> DataFrame:
-    """Pairs (a, b) of texts in ``member`` with those of other classes among the ``tries`` of their band that share most.
-
-    The class of the band's first waits for the others to try.
-    """
-    order = Window.partitionBy("band", "code").orderBy(F.desc("common"), "first")
-    best = (member.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= tries).groupBy("band", "code")
-            .agg(F.min_by("class_id", "rank").alias("lead"), F.collect_list(F.struct(F.col("first").alias("b"), F.col("class_id").alias("of"))).alias("best")))
-    return (member.join(best, ["band", "code"]).where("class_id != lead").select(F.col("first").alias("a"), "class_id", F.inline("best"))
-            .where("class_id != of").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-
-
 def _similar_in_blocks(member: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """All similar pairs (a, b) of different classes that share a band in ``member`` (first, size, class_id, band, code).
 
@@ -333,18 +319,13 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int = ROWS, b
     pairs = stored(pairs, "candidates")
     texts = stored(listed(signed.select("doc_id", "shingles"), pairs.select("a").union(pairs.select("b"))), "candidate-texts")
     a, b = (texts.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
-    verified = lambda pairs: _similar(pairs.join(b, "b").join(a, "a").select("a", "b", "sa", "sb"), threshold)
-
-    def classed(rows: DataFrame) -> DataFrame:
-        return (rows.drop("class_id").join(classes, F.col("first") == F.col("id"), "left")
-                .withColumn("class_id", F.coalesce("class_id", "first")).drop("id"))
-
-    links = stored(verified(pairs), "hub-links")
-    classes = link_classes(links)
-    member = linkable(classed(member.drop("n")), texts, threshold)
-    links = stored(links.union(verified(stored(_first_tries(member), "more-candidates"))), "more-links")
+    links = stored(_similar(pairs.join(b, "b").join(a, "a").select("a", "b", "sa", "sb"), threshold), "hub-links")
     classes = link_classes(links)
-    member = linkable(classed(member), texts, threshold)
+    member = (member.drop("n").join(classes, F.col("first") == F.col("id"), "left")
+              .withColumn("class_id", F.coalesce("class_id", "first")).drop("id"))
+    # Once some texts are out, others share less with the rest.
+    for _ in range(2):
+        member = linkable(member, texts, threshold)
     classes = link_classes(links.union(_similar_in_blocks(member, texts, threshold)))
     named = (first.select("key", "first").join(classes, F.col("first") == F.col("id"), "left")
              .select("key", F.coalesce("class_id", "first").alias("class_id")))

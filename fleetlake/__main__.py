@@ -7,14 +7,18 @@
         --checkpoint s3://bucket/checkpoints/positions
     python -m fleetlake stream fact --source s3://bucket/silver/positions --dimension s3://bucket/gold/dim_line \
         --target s3://bucket/gold/fact_position --checkpoint s3://bucket/checkpoints/fact --once
+    python -m fleetlake timetable s3://bucket/landing/gtfs s3://bucket/warehouse
+    python -m fleetlake daily s3://bucket/landing s3://bucket/warehouse --day 2025-09-15 --publish gold
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from fleetlake.jobs import checks, loads, reports, storage, streams
+from fleetlake.jobs.daily import load_day
 from fleetlake.streaming import streams as stream_queries
 
 JOB_MODULES = (reports, loads, checks, storage, streams)
@@ -57,6 +61,16 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--interval", help="processing-time trigger; default per stream")
     stream.add_argument("--once", action="store_true", help="process what is available, then stop")
     stream.add_argument("--master", default=None, help="Spark master; default from the environment")
+    timetable = sub.add_parser("timetable", help="replace the timetable tables of a warehouse from GTFS text files")
+    timetable.add_argument("source", help="folder holding routes.txt, stops.txt, trips.txt, stop_times.txt and shapes.txt")
+    day = sub.add_parser("daily", help="load what landed on one day into a warehouse")
+    day.add_argument("source", help="landing root holding posicao, linhas and paradas")
+    day.add_argument("--day", default=str(dt.datetime.now(dt.timezone.utc).date()), help="UTC day (YYYY-MM-DD), today by default")
+    day.add_argument("--publish", metavar="NAMESPACE", help="publish the gold tables under this SQL namespace afterwards; "
+                     "needs a catalog that outlives the session")
+    for command in (timetable, day):
+        command.add_argument("warehouse", help="root of the stored tables, kept between runs")
+        command.add_argument("--master", default=None, help="Spark master; default from the environment")
     args = parser.parse_args(argv)
 
     jobs = packaged_jobs()
@@ -68,13 +82,20 @@ def main(argv: list[str] | None = None) -> None:
 
     from pyspark.sql import SparkSession
 
-    builder = SparkSession.builder.appName(f"fleetlake {getattr(args, 'job', None) or args.name}")
+    builder = SparkSession.builder.appName(f"fleetlake {getattr(args, 'job', None) or getattr(args, 'name', args.command)}")
     if args.master:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
     if args.command == "stream":
         run_stream(spark, args)
         return
+    if args.command == "timetable":
+        loads.load_timetable(spark, None, args.warehouse, gtfs_dir=args.source)
+        return
+    if args.command == "daily":
+        for table, rows in load_day(spark, args.source, args.warehouse, args.day, args.publish).items():
+            print(f"{table:16s}{rows}")
+        return
     job = jobs[args.job]
     kwargs = {"day": args.day} if args.day and "day" in inspect.signature(job).parameters else {}
     result = job(spark, args.tables_dir, **kwargs)

@@ -149,6 +149,13 @@ def positions_silver_load(spark: SparkSession, tables_dir: str, target: str | No
     return read_back(spark, target, "positions")
 
 
+def rejected_positions(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Replaces the quarantine table: every poll and vehicle entry the position load leaves out, with the reason."""
+    target = target or new_run_dir(spark, "rejected_positions")
+    replace_table(silver.rejected_positions(given(spark, tables_dir, "position_snapshots")), target, partition_by=["reason"])
+    return read_back(spark, target, "rejected_positions")
+
+
 def lines_silver_load(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Daily catalogue load of the latest fetch day, replacing the lines table; returns the table."""
     target = target or new_run_dir(spark, "lines")

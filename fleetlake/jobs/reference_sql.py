@@ -615,6 +615,33 @@ QUALIFY row_number() OVER (PARTITION BY cl, lt, sl ORDER BY fetched_at DESC, tl
 
 REFERENCE_SQL["line_snapshot"] = LINE_SNAPSHOT_SQL
 
+REJECTED_POSITIONS_SQL = """
+WITH blocks AS (
+    SELECT file_path, landed_at, captured_at, hr, unnest(l) AS b, generate_subscripts(l, 1) - 1 AS block
+    FROM position_snapshots WHERE hr IS NOT NULL AND l IS NOT NULL
+),
+entries AS (
+    SELECT *, unnest(b.vs) AS v, generate_subscripts(b.vs, 1) - 1 AS entry,
+           CASE WHEN b.cl IS NULL OR b.cl < 1000 THEN 'line_code'
+                WHEN b.c IS NULL OR regexp_matches(b.c, 'GUIN|TEST|TST') THEN 'sign' END AS refused,
+           CASE WHEN regexp_full_match(hr, '[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(strftime(timezone('UTC', captured_at), '%Y-%m-%d') || ' ' || hr, '%Y-%m-%d %H:%M')
+                WHEN regexp_full_match(hr, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(replace(hr, 'T', ' '), '%Y-%m-%d %H:%M:%S') END AS snapshot_at
+    FROM blocks
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY refused IS NULL, v.p, snapshot_at
+                                 ORDER BY landed_at, file_path, block, entry) AS place
+    FROM entries
+)
+SELECT file_path, CAST(block AS INTEGER) AS block, CAST(entry AS INTEGER) AS entry, b.c AS sign, b.cl AS line_id,
+       v.p AS vehicle_id, coalesce(refused, 'repeated') AS reason
+FROM placed WHERE refused IS NOT NULL OR place > 1
+UNION ALL SELECT file_path, NULL, NULL, NULL, NULL, NULL, 'document' FROM position_snapshots WHERE hr IS NULL OR l IS NULL"""
+
+REFERENCE_SQL["rejected_positions"] = REJECTED_POSITIONS_SQL
+
 # Jobs whose tables carry the run time; their statements omit it.
 RUN_TIME_JOBS = {"positions_silver_load", "fact_position_load", "lines_silver_load", "lines_history_load",
                  "line_stops_silver_load", "dim_line_build", "dim_stop_build", "partition_read", "fallback_read",

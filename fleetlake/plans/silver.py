@@ -71,6 +71,37 @@ def first_in_landing_order(candidates: DataFrame) -> DataFrame:
     return first_by(candidates, schemas.SNAPSHOT_KEY, [F.col(c).asc() for c in LANDING_ORDER])
 
 
+def rejected_positions(snapshots: DataFrame, min_code: int = config.MIN_LINE_CODE,
+                       markers: str = config.NON_SERVICE_SIGNS) -> DataFrame:
+    """What :func:`positions` leaves out, with the first reason that applies.
+
+    ``document``: a poll without snapshot time or line list, all else NULL. Of the other polls, one row per vehicle
+    entry: ``line_code`` (missing or below ``min_code``), ``sign`` (missing or not in service), or ``repeated`` (an
+    earlier accepted entry has the same vehicle and snapshot time). ``block`` and ``entry`` count from 0.
+
+    Only keys that occur twice are looked up again, so a key shared by many entries is reduced before it is shuffled.
+    """
+    order = ["landed_at", "file_path", "block", "entry"]
+    blocks = valid_snapshots(snapshots).select(
+        "landed_at", "file_path", parse_snapshot_time("hr", "captured_at").alias("snapshot_at"),
+        F.posexplode("l").alias("block", "b"))
+    known_code = F.col("b.cl").isNotNull() & (F.col("b.cl") >= min_code)
+    reason = F.when(~known_code, "line_code").when(~is_regular_service("b.c", "b.cl", min_code, markers), "sign")
+    entries = (blocks.select("landed_at", "file_path", "snapshot_at", "block", F.col("b.c").alias("sign"),
+                             F.col("b.cl").alias("line_id"), reason.alias("reason"), F.col("b.vs.p").alias("ids"))
+               .select("*", F.posexplode("ids").alias("entry", "vehicle_id")).drop("ids"))
+    accepted = entries.where(F.col("reason").isNull())
+    firsts = (accepted.groupBy(F.col("vehicle_id").alias("_vehicle"), F.col("snapshot_at").alias("_time"))
+              .agg(F.min(F.struct(*order)).alias("_first"), F.count(F.lit(1)).alias("_entries")).where("_entries > 1"))
+    same_key = F.col("vehicle_id").eqNullSafe(F.col("_vehicle")) & F.col("snapshot_at").eqNullSafe(F.col("_time"))
+    repeated = (accepted.join(firsts, same_key).where(F.struct(*order) > F.col("_first"))
+                .withColumn("reason", F.lit("repeated")))
+    documents = snapshots.where(F.col("hr").isNull() | F.col("l").isNull()).select("file_path", F.lit("document").alias("reason"))
+    return (entries.where(F.col("reason").isNotNull()).select(*schemas.REJECTED_POSITIONS)
+            .unionByName(repeated.select(*schemas.REJECTED_POSITIONS))
+            .unionByName(documents, allowMissingColumns=True))
+
+
 def positions(snapshots: DataFrame, as_of: dt.datetime | None = None, min_code: int = config.MIN_LINE_CODE,
               markers: str = config.NON_SERVICE_SIGNS) -> DataFrame:
     """Clean vehicle positions, one row per (vehicle, snapshot time); the vehicle count ``qv`` is discarded."""

@@ -71,6 +71,7 @@ SCHEDULE = {
 # Column order of the stored tables.
 POSITIONS = ["sign", "line_id", "direction", "first_terminal", "last_terminal", "vehicle_id", "accessible",
              "reported_at", "latitude", "longitude", "snapshot_at", "ref_date", "ingested_at"]
+REJECTED_POSITIONS = ["file_path", "block", "entry", "sign", "line_id", "vehicle_id", "reason"]
 LINES = ["line_id", "circular", "sign", "direction", "main_terminal", "secondary_terminal", "ref_date",
          "ingested_at"]
 LINE_STOPS = ["line_id", "stop_id", "stop_name", "address", "latitude", "longitude", "ref_date", "ingested_at"]
@@ -104,7 +105,8 @@ _COLUMN_TYPES = {
     "point_sequence": IntegerType(), "distance_m": DoubleType(), "region": StringType(), "origin": StringType(),
     "destination": StringType(), "built_at": TimestampType(), "line_count": IntegerType(),
     "is_corridor": BooleanType(), "signs": ArrayType(StringType()), "line_code": StringType(),
-    "line_type": IntegerType(), "dt": DateType(),
+    "line_type": IntegerType(), "dt": DateType(), "file_path": StringType(), "block": IntegerType(),
+    "entry": IntegerType(), "reason": StringType(),
 }
 
 
@@ -115,6 +117,7 @@ def stored_schema(columns: list[str], **overrides) -> StructType:
 
 STORED = {
     "positions": stored_schema(POSITIONS),
+    "rejected_positions": stored_schema(REJECTED_POSITIONS),
     "lines": stored_schema(LINES),
     "line_stops": stored_schema(LINE_STOPS),
     "routes": stored_schema(ROUTES),

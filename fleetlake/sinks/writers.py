@@ -7,7 +7,7 @@ idempotent, so a retried or replayed batch inserts only what is still missing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,7 +151,7 @@ def _free_copy(spark: SparkSession, namespace: str, name: str) -> str:
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, str], namespace: str, location: str,
-                   copy: bool = True, schemas: Mapping[str, StructType] | None = None,
+                   copy: bool | Collection[str] = True, schemas: Mapping[str, StructType] | None = None,
                    partition_by: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Publishes stored tables under one SQL namespace, replacing earlier copies.
 
@@ -159,21 +159,26 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, str], namespace: st
     only after all tables are there, so a source that is missing or damaged leaves the earlier publication whole, and no
     more than one earlier copy is ever kept. With ``copy`` the data is materialised into the namespace, by the columns of
     ``partition_by``; without it the stored table is an external table over the given files (no data moves, which is what
-    a fact table of many terabytes needs). Returns (table_name, row_count) read through the published names.
+    a fact table of many terabytes needs); a collection names the tables to copy. Returns (table_name, row_count) read through the published names.
     """
     schemas = schemas or {}
+    copied = set(tables if copy is True else copy or ())
     sources = {name: read_with_fallback(spark, path, schema=schemas.get(name)) for name, path in tables.items()}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
     free = {name: _free_copy(spark, namespace, name) for name in sources}
     for name, df in sources.items():
-        if copy:
+        if name in copied:
             writer = df.write.mode("overwrite").format("parquet")
             if (partition_by or {}).get(name):
                 writer = writer.partitionBy(*partition_by[name])
             writer.saveAsTable(free[name])
         else:
             spark.sql(f"DROP TABLE IF EXISTS {free[name]}")
-            spark.sql(f"CREATE TABLE {free[name]} USING parquet LOCATION '{tables[name]}'")
+            # A table that has no rows yet can't tell its columns itself.
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas[name]) if name in schemas else ""
+            parts = ", ".join((partition_by or {}).get(name, ())) if columns else ""
+            spark.sql(f"CREATE TABLE {free[name]} {columns and f'({columns})'} USING parquet "
+                      f"{parts and f'PARTITIONED BY ({parts})'} LOCATION '{tables[name]}'")
             if any(c.isPartition for c in spark.catalog.listColumns(free[name])):
                 spark.sql(f"ALTER TABLE {free[name]} RECOVER PARTITIONS")
     for name in sources:

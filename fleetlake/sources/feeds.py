@@ -112,6 +112,18 @@ def read_array_documents(spark: SparkSession, path: str, item_schema: StructType
     return parsed.select("file_path", F.inline("items"))
 
 
+def read_landed_arrays(spark: SparkSession, root: str, dataset: str, item_schema: StructType, day: dt.date | str) -> DataFrame | None:
+    """Items of one UTC day's array documents, ``dataset/YYYY/MM/DD/dataset_YYYYMMDD_HHMMSS.json`` under ``root``.
+
+    Adds ``fetched_at``, the time in the document's name. None when the day has no folder.
+    """
+    folder = day_folder(root, dataset, day)
+    if not path_exists(spark, folder):
+        return None
+    items = read_array_documents(spark, folder, item_schema)
+    return items.withColumn("fetched_at", capture_time_from_name(landing_name(dataset, "file_path"))).drop("file_path")
+
+
 def read_map_documents(spark: SparkSession, path: str, partitioned: bool = False) -> DataFrame:
     """Each whole file parsed as a map of line code text to stops; one row per entry.
 

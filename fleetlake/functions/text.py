@@ -1,8 +1,6 @@
 """Text column expressions: accent stripping, normalisation, display names, signs, terminals.
 
-Every function here returns a native Spark ``Column`` so that it stays inside
-whole-stage code generation; the one exception is the optional ``full_unicode``
-path of :func:`strip_accents`, which uses an Arrow-batched pandas UDF.
+Every function here returns a native Spark ``Column`` so that it stays on the JVM.
 """
 
 from __future__ import annotations
@@ -12,11 +10,10 @@ from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
-# A combining mark (general category Mn), in Java regex syntax.
-COMBINING_MARK = r"\p{Mn}"
+# Korean syllables are numbered by their leading consonant, vowel and optional trailing consonant.
+FIRST_SYLLABLE, LAST_SYLLABLE = "\uac00", "\ud7a3"
+LEADS, VOWELS, TRAILS = ("".join(map(chr, range(start, start + count))) for start, count in ((0x1100, 19), (0x1161, 21), (0x11A8, 27)))
 
 
 def _strip_marks(text: str) -> str:
@@ -24,49 +21,52 @@ def _strip_marks(text: str) -> str:
 
 
 @lru_cache(maxsize=1)
-def accent_translation() -> tuple[str, str]:
-    """Source and target alphabets for ``translate``.
-
-    Built by rule: every Basic Multilingual Plane character whose canonical
-    decomposition, with combining marks removed, is exactly one other character
-    (``é`` -> ``e``, ``Ç`` -> ``C``, ``Å`` -> ``A``). Characters that decompose
-    into several non-mark characters (Hangul syllables) are not listed; use
-    ``full_unicode=True`` for those.
+def accent_translation() -> tuple[str, str, dict[str, str]]:
+    """Source and target alphabets for ``translate``, and the characters that come apart into several.
+
+    Built by rule from the canonical decompositions without combining marks: ``é`` becomes ``e``, and a
+    combining mark by itself is deleted, as it stands beyond the end of the target. Korean syllables are left to
+    :func:`_letters`. No character from U+30000 on has a decomposition or is a combining mark but those from U+E0100 on.
     """
-    source, target = [], []
-    for code_point in range(0x80, 0x10000):
-        if 0xD800 <= code_point <= 0xDFFF:
-            continue
+    one, marks, several = {}, [], {}
+    for code_point in (*range(0x80, 0xD800), *range(0xE000, 0x30000), *range(0xE0100, 0xE01F0)):
         char = chr(code_point)
         stripped = _strip_marks(char)
-        if stripped != char and len(stripped) == 1:
-            source.append(char)
-            target.append(stripped)
-    return "".join(source), "".join(target)
-
-
-@pandas_udf(StringType())
-def _nfd_strip_udf(values):
-    return values.map(lambda v: None if v is None else _strip_marks(v))
-
-
-def strip_accents(col: Column | str, full_unicode: bool = False) -> Column:
+        if not stripped:
+            marks.append(char)
+        elif len(stripped) > 1 and not FIRST_SYLLABLE <= char <= LAST_SYLLABLE:
+            several[char] = stripped
+        elif len(stripped) == 1 and stripped != char:
+            one[char] = stripped
+    return "".join([*one, *marks]), "".join(one.values()), several
+
+
+def _letters(char: Column, several: dict[str, str]) -> Column:
+    """What a character comes apart into, if that is more than one character; else the character."""
+    number = F.ascii(char) - F.lit(ord(FIRST_SYLLABLE))
+    lead, vowel, trail = F.floor(number / 588), F.floor(number % 588 / 28), number % 28
+    syllable = F.concat(F.substr(F.lit(LEADS), (lead + 1).cast("int"), F.lit(1)), F.substr(F.lit(VOWELS), (vowel + 1).cast("int"), F.lit(1)),
+                        F.when(trail > 0, F.substr(F.lit(TRAILS), trail, F.lit(1))).otherwise(""))
+    known = F.str_to_map(F.lit(",".join(f"{k}:{v}" for k, v in several.items())), F.lit(","), F.lit(":"))
+    return F.when(char.between(FIRST_SYLLABLE, LAST_SYLLABLE), syllable).otherwise(F.coalesce(F.try_element_at(known, char), char))
+
+
+def strip_accents(col: Column | str) -> Column:
     """Unicode NFD with combining marks removed; case, spacing and NULL kept.
 
-    The native form maps precomposed letters with ``translate`` and then drops
-    free-standing combining marks, so text already in decomposed form is
-    handled too. ``ø``, ``ß`` and ``º`` have no decomposition and stay.
+    ``ø``, ``ß`` and ``º`` have no decomposition and stay. Only texts with letters that come apart into
+    several, such as Korean ones, are taken letter by letter.
     """
     c = F.col(col) if isinstance(col, str) else col
-    if full_unicode:
-        return _nfd_strip_udf(c)
-    source, target = accent_translation()
-    return F.regexp_replace(F.translate(c, source, target), COMBINING_MARK, "")
+    source, target, several = accent_translation()
+    apart = F.array_join(F.transform(F.split(c, ""), lambda x: _letters(x, several)), "")
+    holds_several = c.rlike(f"[{FIRST_SYLLABLE}-{LAST_SYLLABLE}{''.join(several)}]")
+    return F.translate(F.when(holds_several, apart).otherwise(c), source, target)
 
 
-def normalize_text(col: Column | str, full_unicode: bool = False) -> Column:
+def normalize_text(col: Column | str) -> Column:
     """Accent-stripped, then lower-cased text; NULL stays NULL."""
-    return F.lower(strip_accents(col, full_unicode))
+    return F.lower(strip_accents(col))
 
 
 def title_case(col: Column | str) -> Column:

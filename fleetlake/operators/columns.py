@@ -39,9 +39,9 @@ def derive_dates(df: DataFrame, dates: Mapping[str, str] | None = None) -> DataF
     return df.select("*", *[utc_date(src).alias(name) for name, src in dates.items()])
 
 
-def strip_accent_columns(df: DataFrame, cols: Sequence[str], full_unicode: bool = False) -> DataFrame:
+def strip_accent_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replaces text columns by their accent-stripped form, case and NULLs kept."""
-    return df.withColumns({c: strip_accents(c, full_unicode) for c in cols})
+    return df.withColumns({c: strip_accents(c) for c in cols})
 
 
 def round_coordinates(df: DataFrame, cols: Sequence[str] = ("latitude", "longitude"), digits: int = 6) -> DataFrame:

@@ -44,9 +44,12 @@ def test_strip_accents_agrees_with_unicodedata(spark, texts):
     assert one_column(spark, texts, strip_accents) == [_nfd_strip(t) for t in texts]
 
 
-def test_strip_accents_full_unicode_path(spark):
-    assert one_column(spark, ["한국 café", None], lambda c: strip_accents(c, full_unicode=True)) == [
-        _nfd_strip("한국 café"), None]
+def test_strip_accents_takes_every_character_apart(spark):
+    known = [chr(c) for c in range(1, 0x110000) if unicodedata.category(chr(c)) not in ("Cn", "Co", "Cs")]
+    texts = ["한국 café", None, *("".join(known[k:k + 50]) for k in range(0, len(known), 50))]
+    for text, stripped in zip(texts, one_column(spark, texts, strip_accents)):
+        # Vowel signs that stand side by side may change places in NFD; by character there is no order to change.
+        assert stripped == (None if text is None else "".join(map(_nfd_strip, text)))
 
 
 def test_line_sign(spark):

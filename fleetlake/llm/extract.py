@@ -1,10 +1,9 @@
-"""Main text of web pages by the maximum-scoring run of text blocks.
+"""Main text of web pages by the maximum-scoring run of words and tags.
 
-A page is a row of text blocks between block-level tags. Every word scores by the elements
-around it: positive in an article's paragraphs, negative under menus, adverts, footers and
-the like. The run of blocks with the highest sum, found in one pass, is the content; blocks
-inside it that score negative by themselves (notices, forms, comments) are left out. The scores
-are learnt from pages whose own markup names the article.
+Every word of a page brings one point, and every tag takes points off the words it holds: none for those that hold
+articles, such as paragraphs, many for menus, adverts, footers and the like. The run with the highest sum, found in one
+pass, is the content; parts inside it that score negative by themselves (notices, forms, comments) are left out. What a
+tag takes off is learnt from pages whose own markup names the article.
 """
 
 from __future__ import annotations
@@ -28,16 +27,23 @@ SILENT = frozenset("head script style template noscript svg canvas iframe object
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr br".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Parts of a page that are no article text, by element or by words in class, id and role; they hold where no labelled page tells.
+# Parts of a page that are no article text, by element or by words in class, id and role. They mark what isn't article text
+# inside the articles learnt from, and stand in for tags that no such page has.
 APART = frozenset("nav header footer aside form dialog menu".split())
 APART_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|nav\w*|menu|"
                          r"breadcrumbs?|header|footer|side-?bar|related|share|social|comments?|replies|disqus|newsletter|subscribe|"
                          r"signup|login|search|form|widget|copyright|complementary|navigation|contentinfo)(?:$|[\s_-])", re.I)
+# Names that tell of a part elsewhere, such as has-comments or no-sidebar.
+ABOUT_OTHERS = re.compile(r"(?:^|(?<=\s))(?:has|no|with|without|show|hide)[_-]\S+")
 PAGE_ROWS = 2000
+UNKNOWN_APART = 3.0
 
 
-def blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
-    """(text, elements around it) of every block with text; an element is its tag, and its class, id and role if it has one."""
+def blocks(page: str) -> list[tuple[str, tuple[tuple[str, int], ...]]]:
+    """(text, elements around it) of every block with text.
+
+    An element is its tag, with its class, id and role if it has one, and the place where it starts.
+    """
     out, stack, text, at = [], [], [], 0
 
     def end() -> None:
@@ -62,44 +68,54 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
             close = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = close.end() if close else len(page)
         elif tag[1]:
-            opened = [k for k, x in enumerate(stack) if x.split(" ")[0] == name]
+            opened = [k for k, x in enumerate(stack) if x[0].split(" ")[0] == name]
             del stack[opened[-1] if opened else len(stack):]
         elif name not in VOID:
-            if name == "p" and stack and stack[-1].split(" ")[0] == "p":
+            if name == "p" and stack and stack[-1][0].split(" ")[0] == "p":
                 stack.pop()
             names = " ".join(a or b or c for a, b, c in NAMES.findall(tag[3])).lower()
-            stack.append(f"{name} {names}".strip())
+            stack.append((f"{name} {names}".strip(), tag.start()))
     end()
     return out
 
 
 def _apart(element: str) -> bool:
+    """Whether an element by its tag or names isn't article text."""
     tag, _, names = element.partition(" ")
+    if tag in ("html", "body", "main"):
+        return False
+    names = ABOUT_OTHERS.sub("", names)
+    if tag == "article":
+        # An article may be named after its parts; only a plain name, such as comment, says what it is itself.
+        return any(map(APART_NAMES.fullmatch, names.split()))
     return tag in APART or bool(APART_NAMES.search(names))
 
 
-def _parts(around: tuple[str, ...]) -> list[str]:
-    """The parts of the page that hold a block, innermost first: named elements, articles and what stands apart from them."""
-    return [x for x in reversed(around) if " " in x or x in APART or x in ("article", "main")]
+def _article(around: tuple[tuple[str, int], ...]) -> int | None:
+    """The place of the outermost article among the elements around a block."""
+    return next((k for k, (x, _) in enumerate(around) if x.split(" ")[0] == "article"), None)
 
 
 def count_words(page: str) -> dict[str, tuple[int, int]]:
-    """For each part of a page with an article: words right in it that are article text, and words that are not."""
-    found = blocks(page)
+    """For each element of a page with an article: the words of article text in it, and the words that it keeps apart.
+
+    Words that are no article text count for the outermost element around them that holds none: the menu, not its lists.
+    """
+    found = [(text.count(" ") + 1, around, _article(around)) for text, around in blocks(page)]
+    if all(k is None for _, _, k in found):
+        return {}
+    good = [k is not None and not any(_apart(x) for x, _ in around) for _, around, k in found]
+    holders = {x for (_, around, _), is_good in zip(found, good) if is_good for x in around}
     out = defaultdict(lambda: (0, 0))
-    if any(x.split(" ")[0] == "article" for _, around in found for x in around):
-        for text, around in found:
-            parts, words = _parts(around), text.count(" ") + 1
-            inside = [k for k, x in enumerate(parts) if x.split(" ")[0] == "article"]
-            good = bool(inside) and not any(map(_apart, parts[:inside[0]]))
-            if parts:
-                a, b = out[parts[0]]
-                out[parts[0]] = (a + words, b) if good else (a, b + words)
+    for (words, around, _), is_good in zip(found, good):
+        for element in around if is_good else [x for x in around if x not in holders][:1]:
+            inside, outside = out[element[0]]
+            out[element[0]] = (inside + words, outside) if is_good else (inside, outside + words)
     return dict(out)
 
 
 def learn_scores(pages: DataFrame, rows: int = PAGE_ROWS) -> dict[str, float]:
-    """A score per word under each element, from at most ``rows`` pages (page_id, html) chosen by a hash of their ids."""
+    """What each element takes off a word in it, from at most ``rows`` pages (page_id, html) chosen by a hash of their ids."""
     def run(step):
         found = [(k, *v) for page in step.column("html").to_pylist() for k, v in count_words(page or "").items()]
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*found), (pa.string(), pa.int64(), pa.int64()))],
@@ -109,29 +125,11 @@ def learn_scores(pages: DataFrame, rows: int = PAGE_ROWS) -> dict[str, float]:
     labelled = pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").select("html")
     counted = (map_steps(labelled, "html", run, "element string, inside long, outside long")
                .groupBy("element").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).where("inside + outside >= 50"))
-    return {r["element"]: math.log((r["inside"] + 0.5) / (r["outside"] + 0.5)) for r in counted.collect()}
-
+    return {r["element"]: max(0.0, math.log((r["outside"] + 0.5) / (r["inside"] + 0.5))) for r in counted.collect()}
 
-def word_score(around: tuple[str, ...], scores: dict[str, float], article: bool) -> float:
-    """What each word of a block adds. The innermost part of the page that is known decides."""
-    parts = _parts(around)
-    for k, x in enumerate(parts):
-        if x in scores or _apart(x):
-            value = scores.get(x, -3.0)
-            # A notice within an article is left out without ending the run.
-            held = any(y.split(" ")[0] in ("article", "main") for y in parts[k + 1:])
-            return max(value, 0.0) if held else value
-        if x.split(" ")[0] in ("article", "main"):
-            return 1.0
-    # Text outside all parts is content only where the page names no article.
-    return -1.0 if article else 0.2
 
-
-def main_text(page: str, scores: dict[str, float]) -> str:
-    """The blocks of the best run, one per line; empty if no block scores positive."""
-    found = blocks(page)
-    article = any(x.split(" ")[0] == "article" for _, around in found for x in around)
-    values = [word_score(around, scores, article) * (text.count(" ") + 1) for text, around in found]
+def best_run(values: list[float]) -> tuple[int, int]:
+    """Start and end of the run with the highest sum, the earliest of equal ones; (0, 0) if no value is positive."""
     best, run, start, span = 0.0, 0.0, 0, (0, 0)
     for k, value in enumerate(values):
         if run <= 0:
@@ -139,7 +137,25 @@ def main_text(page: str, scores: dict[str, float]) -> str:
         run += value
         if run > best:
             best, span = run, (start, k + 1)
-    return "\n".join(found[k][0] for k in range(*span) if values[k] > 0)
+    return span
+
+
+def main_text(page: str, scores: dict[str, float]) -> str:
+    """The blocks of the best run, one per line; empty if no block scores positive.
+
+    Where a page names its article, words elsewhere count against the run, and what stands apart within the article
+    doesn't end it.
+    """
+    found = blocks(page)
+    places = [_article(around) for _, around in found]
+    named = any(k is not None for k in places)
+    values, kept = [], []
+    for (text, around), k in zip(found, places):
+        taken = sum(scores[x] if x in scores else UNKNOWN_APART * _apart(x) for x, _ in around)
+        each = -1.0 if named and k is None else max(1.0 - taken, -1.0)
+        kept.append(each > 0)
+        values.append((max(each, 0.0) if k is not None else each) * (text.count(" ") + 1))
+    return "\n".join(found[k][0] for k in range(*best_run(values)) if kept[k])
 
 
 def extract(pages: DataFrame, scores: dict[str, float]) -> DataFrame:

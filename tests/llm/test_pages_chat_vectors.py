@@ -21,6 +21,37 @@ def test_page_text(spark):
     assert extract.extract(pages.limit(0), {}).count() == 0
 
 
+def test_page_layouts():
+    text = "one two three four five six seven eight nine ten"
+    # What labelled pages teach, and nothing learnt.
+    for scores in ({"nav": 8.0, "footer": 8.0, "p": 0.0}, {}):
+        def found(page):
+            return extract.main_text(page, scores)
+
+        assert found(f'<article class="post has-comments"><p>{text}</p></article>') == text
+        assert found(f'<body class="single no-sidebar"><nav>a b c</nav><p>{text}</p><footer>x y</footer></body>') == text
+        # A short advert splits no text, and long comments don't outweigh it.
+        page = f'<nav>a b c</nav><div><p>{text}</p><div class="ad">Buy this now</div><p>{text}</p></div><div id=comments>{text * 9}</div>'
+        assert found(page) == f"{text}\n{text}"
+        assert found(f'<aside><article>teaser</article></aside><article><p>{text}</p><article class="comment">reader</article></article>') == text
+        assert found(f"<article>{'<p>long text</p>' * 20000}</article>").count("\n") == 19999
+
+
+def test_tags_learn_from_what_they_keep_apart():
+    page = "<body><div><ul><li>a b<li>c</ul></div><article><p>one two</p><ul><li>three</ul><div class=ad>x y</div></article></body>"
+    assert extract.count_words(page) == {"body": (3, 0), "article": (3, 0), "p": (2, 0), "ul": (1, 0), "li": (1, 0), "div": (0, 3), "div ad": (0, 2)}
+    assert extract.count_words("<p>no article</p>") == {}
+
+
+def test_best_run_equals_brute_force():
+    random = np.random.default_rng(8)
+    for size in (0, 1, 2, 9, 30):
+        for _ in range(40):
+            values = random.integers(-5, 5, size).tolist()
+            start, end = extract.best_run(values)
+            assert sum(values[start:end]) == max([0, *(sum(values[a:b]) for a in range(size) for b in range(a + 1, size + 1))])
+
+
 def test_chat_tree_reads_back(spark):
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     # Made-up turns, some with the template's own marks.

@@ -1,7 +1,7 @@
 """Where on its route every bus is, when it passes its stops, and how that compares with the timetable.
 
 A route is the line through its shape's points, on a plane in metres. Each place is measured against
-the pieces of its route in the grid cells around it; only those far from their route look further.
+the pieces of its route near its grid cell; only those far from their route look further.
 """
 
 from __future__ import annotations
@@ -13,14 +13,8 @@ from fleetlake.functions.geo import METRES_PER_DEGREE, is_located
 from fleetlake.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, clock_seconds, utc_hour
 from fleetlake.functions.values import to_int_id
 from fleetlake.operators.filters import located_points
-from fleetlake.operators.nearest import around, cell, in_rings
-
-# Sides of the grid cells in metres; the last is wider than the earth's circumference.
-CELL_METRES = (200.0, 2_000.0, 20_000.0, 50_000_000.0)
-# Pieces of a route that cross more cells than this, in either direction, are measured from everywhere.
-MOST_CELLS = 8
-# Places on a route that are equally near, in metres; the first counts.
-SAME_METRES = 0.001
+from fleetlake.operators.nearest import REACHES, SAME_METRES, cell, in_rings, nearest_piece, written
+
 # Length of the stretches by which passages are looked up.
 STRETCH_METRES = 500.0
 DAY_SECONDS = 86_400
@@ -45,42 +39,22 @@ def route_pieces(shapes: DataFrame) -> DataFrame:
 
 
 def place_on_routes(places: DataFrame, shapes: DataFrame, work_dir: str) -> DataFrame:
-    """distance_m and deviation_m of each distinct (shape_id, latitude, longitude) in ``places``; shapes without points have none.
+    """``places``, which have shape_id, latitude and longitude, with distance_m and deviation_m; those whose shape has no points are left out.
 
     distance_m is the length of the route from its first point to the nearest place on it, deviation_m the way there.
     """
-    route_pieces(shapes).write.parquet(f"{work_dir}/pieces")
-    pieces = shapes.sparkSession.read.schema(route_pieces(shapes).schema).parquet(f"{work_dir}/pieces")
-    key = ["shape_id", "latitude", "longitude"]
-    rows = (places.select(*key).distinct().join(pieces.groupBy("shape_id").agg(F.first("east").alias("east")), "shape_id")
-            .select(*key, (F.col("longitude") * F.col("east")).alias("at_x"), (F.col("latitude") * METRES_PER_DEGREE).alias("at_y")))
-    pieces = pieces.drop("east")
-    back_x, back_y = F.col("at_x") - F.col("x"), F.col("at_y") - F.col("y")
-    share = F.when(F.col("length") > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), (
-        back_x * F.col("dx") + back_y * F.col("dy")) / F.pow("length", F.lit(2.0))))).otherwise(0.0)
-
-    def search(rows: DataFrame, side: float) -> DataFrame:
-        side += 2 * SAME_METRES
-        low, high = ([cell(f(F.col(c), F.col(c) + F.col(f"d{c}")), side) for c in "xy"] for f in (F.least, F.greatest))
-        spans = pieces.withColumns({"low_x": low[0], "low_y": low[1], "high_x": high[0], "high_y": high[1]})
-        wide = (F.col("high_x") - F.col("low_x") > MOST_CELLS) | (F.col("high_y") - F.col("low_y") > MOST_CELLS)
-        drop = ["low_x", "low_y", "high_x", "high_y"]
-        cells = (spans.where(~wide).withColumn("cell_x", F.explode(F.sequence("low_x", "high_x")))
-                 .withColumn("cell_y", F.explode(F.sequence("low_y", "high_y"))).drop(*drop))
-        near = (rows.select("*", F.explode(around(2)).alias("step"))
-                .withColumn("cell_x", cell(F.col("at_x"), side) + F.col("step")[0]).withColumn("cell_y", cell(F.col("at_y"), side) + F.col("step")[1]))
-        pairs = (near.join(cells, ["shape_id", "cell_x", "cell_y"]).drop("cell_x", "cell_y", "step")
-                 .unionByName(rows.join(spans.where(wide).drop(*drop), "shape_id")))
-        away = F.hypot(back_x - F.col("share") * F.col("dx"), back_y - F.col("share") * F.col("dy"))
-        pairs = (pairs.withColumn("share", share)
-                 .select(*key, "part", (F.col("before") + F.col("share") * F.col("length")).alias("distance_m"), away.alias("away")))
-        pairs = pairs.withColumn("least", F.min("away").over(Window.partitionBy(*key))).where(F.col("away") <= F.col("least") + SAME_METRES)
-        best = (pairs.groupBy(*key).agg(F.min("least").alias("least"), F.min(F.struct("part", "distance_m")).alias("first"))
-                .select(*key, F.struct(F.col("least").alias("away"), "first.distance_m").alias("best")))
-        return rows.join(best, key, "left")
-
-    return (in_rings(rows, search, CELL_METRES, f"{work_dir}/places")
-            .select(*key, "best.distance_m", F.col("best.away").alias("deviation_m")))
+    pieces = written(route_pieces(shapes), f"{work_dir}/pieces")
+    routes = written(pieces.groupBy("shape_id").agg(F.first("east").alias("east")), f"{work_dir}/routes")
+    east, north = F.col("east"), F.lit(METRES_PER_DEGREE)
+    piece = F.struct("part", (F.col("x") / east).alias("x"), (F.col("y") / north).alias("y"), (F.col("dx") / east).alias("dx"), (F.col("dy") / north).alias("dy"), "length", "before")
+    pieces = pieces.withColumn("piece", piece)
+
+    def search(rows: DataFrame, reach: float) -> DataFrame:
+        at = rows.withColumns({"at_x": F.col("longitude") * east, "at_y": F.col("latitude") * north})
+        return nearest_piece(at, pieces, "shape_id", reach + 2 * SAME_METRES)
+
+    return (in_rings(places.join(routes, "shape_id"), search, REACHES, f"{work_dir}/places")
+            .select(*places.columns, "best.distance_m", F.col("best.away").alias("deviation_m")))
 
 
 def first_trips(trips: DataFrame) -> DataFrame:
@@ -97,7 +71,7 @@ def route_progress(positions: DataFrame, trips: DataFrame, shapes: DataFrame, wo
     rows = (positions.where(is_located() & F.col("vehicle_id").isNotNull() & F.col("snapshot_at").isNotNull())
             .select("vehicle_id", "snapshot_at", "sign", (F.col("direction") - 1).alias("direction"), "latitude", "longitude")
             .join(first_trips(trips), ["sign", "direction"]))
-    return (rows.join(place_on_routes(rows, shapes, work_dir), ["shape_id", "latitude", "longitude"])
+    return (place_on_routes(rows, shapes, work_dir)
             .select("vehicle_id", "snapshot_at", "trip_id", "distance_m", "deviation_m"))
 
 
@@ -108,7 +82,7 @@ def trip_stops(trips: DataFrame, stop_times: DataFrame, stops: DataFrame, shapes
     rows = (stop_times.select("trip_id", "stop_sequence", "stop_id").distinct()
             .join(first_trips(trips).select("trip_id", "shape_id"), "trip_id").join(located, "stop_id")
             .select("trip_id", "shape_id", "stop_sequence", "stop_id", "place.*"))
-    return (rows.join(place_on_routes(rows, shapes, work_dir), ["shape_id", "latitude", "longitude"])
+    return (place_on_routes(rows, shapes, work_dir)
             .select("trip_id", "stop_sequence", "stop_id", "distance_m"))
 
 

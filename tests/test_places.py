@@ -109,6 +109,16 @@ def test_places_on_a_loop_and_far_from_a_long_piece(spark, workdir):
     assert got == {1: (445.28, 111.32), 2: (0.0, round(2 * 111320 * math.cos(math.radians(1)), 3)), 3: (1669800.0, 222640.0)}
 
 
+def test_places_keep_their_own_columns(spark, workdir):
+    """Each place is measured as it is and stored once: no copies per grid cell and no join back to where it came from."""
+    shapes = spark.createDataFrame([(1, 0.0, 0.0, 1), (1, 0.0, 0.01, 2)], "shape_id int, latitude double, longitude double, point_sequence int")
+    places = spark.createDataFrame([("a", 1, 0.0, 0.001), ("b", 1, 0.0, 0.001), ("c", 1, 5.0, 0.0)], "bus string, shape_id int, latitude double, longitude double")
+    got = progress.place_on_routes(places, shapes, f"{workdir}/p")
+    assert {r.bus: (round(r.distance_m, 2), round(r.deviation_m, 2)) for r in got.collect()} == {"a": (111.32, 0.0), "b": (111.32, 0.0), "c": (0.0, 556600.0)}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def brute_passages(pipeline, followed):
     lines, leading = shape_lines(pipeline), {t.trip_id: t for t in leading_trips(pipeline).values()}
     located = {}

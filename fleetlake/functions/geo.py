@@ -27,14 +27,3 @@ def on_unit_sphere(latitude: Column, longitude: Column) -> tuple[Column, Column,
     """x, y and z of a place on a sphere of radius 1; the straight way between two is no longer than that along the ground."""
     lat, lon = F.radians(latitude), F.radians(longitude)
     return F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)
-
-
-def metres_to_segment(latitude: Column, longitude: Column, start: Column, end: Column) -> Column:
-    """Distance from a point to the segment between two (latitude, longitude) structs, on the plane at the point."""
-    east, north = F.lit(METRES_PER_DEGREE) * F.cos(F.radians(latitude)), F.lit(METRES_PER_DEGREE)
-    ax, ay = (start["longitude"] - longitude) * east, (start["latitude"] - latitude) * north
-    dx, dy = (end["longitude"] - start["longitude"]) * east, (end["latitude"] - start["latitude"]) * north
-    length = dx * dx + dy * dy
-    # How far along the segment its nearest point lies; a segment without length is its start.
-    t = F.when(length > 0, F.greatest(F.lit(0.0), F.least(F.lit(1.0), -(ax * dx + ay * dy) / length))).otherwise(0.0)
-    return F.sqrt(F.pow(ax + t * dx, 2) + F.pow(ay + t * dy, 2))

@@ -11,9 +11,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.geo import great_circle_km, is_located, metres_to_segment
+from fleetlake.functions.geo import METRES_PER_DEGREE, great_circle_km, is_located
 from fleetlake.functions.times import MICROS_PER_MINUTE, MICROS_PER_SECOND, utc_date, utc_hour
 from fleetlake.operators.filters import located_points
+from fleetlake.operators.nearest import REACHES, in_rings, nearest_piece, written
+from fleetlake.session import new_run_dir
 
 SKETCH_SIZE = 1600
 
@@ -98,17 +100,32 @@ def route_segments(trips: DataFrame, shapes: DataFrame) -> DataFrame:
     return followed.join(segments, "shape_id").select("sign", "start", "end").distinct()
 
 
-def route_deviation(positions: DataFrame, trips: DataFrame, shapes: DataFrame, off_route_m: float = 200.0) -> DataFrame:
+def route_deviation(positions: DataFrame, trips: DataFrame, shapes: DataFrame, off_route_m: float = 200.0, work_dir: str | None = None) -> DataFrame:
     """Per sign and date: located positions, those more than ``off_route_m`` from the sign's route, and the farthest.
 
-    Signs without a mapped route are left out. Vehicles seen again at one place are measured once. Places stay
-    where that count put them: the segments come to them, and their least distance needs no further shuffle.
+    Signs without a mapped route are left out. Vehicles seen again at one place are measured once, against the
+    segments near it; only places far from their route look further.
     """
-    place = ["sign", "ref_date", "latitude", "longitude"]
-    seen = positions.where(is_located()).groupBy(*place).agg(F.count(F.lit(1)).alias("n"))
-    away = metres_to_segment(F.col("latitude"), F.col("longitude"), F.col("start"), F.col("end"))
-    measured = (seen.join(route_segments(trips, shapes), "sign").groupBy(*place)
-                .agg(F.first("n").alias("n"), F.min(away).alias("away")))
+    work = work_dir or new_run_dir(positions.sparkSession, "deviation")
+    segments = written(route_segments(trips, shapes), f"{work}/segments")
+    farthest = F.greatest(F.abs("start.latitude"), F.abs("end.latitude"))
+    signs = written(segments.groupBy("sign").agg(F.max(farthest).alias("widest")), f"{work}/signs")
+    seen = positions.where(is_located()).groupBy("sign", "ref_date", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
+
+    def search(rows: DataFrame, reach: float) -> DataFrame:
+        # Cells count degrees of longitude as long as they are farthest from the equator, so that no segment within reach is missed.
+        top = F.least(F.lit(90.0), F.col("widest") + F.lit(2 * reach / METRES_PER_DEGREE))
+        widths, north = signs.select("sign", (F.lit(METRES_PER_DEGREE) * F.cos(F.radians(top))).alias("width")), F.lit(METRES_PER_DEGREE)
+        x, y, end_x, end_y = (F.col(f"{p}.{c}") for p in ("start", "end") for c in ("longitude", "latitude"))
+        piece = F.struct(F.lit(0).alias("part"), x.alias("x"), y.alias("y"), (end_x - x).alias("dx"), (end_y - y).alias("dy"), F.lit(0.0).alias("length"), F.lit(0.0).alias("before"))
+        pieces = segments.join(widths, "sign").select("sign", piece.alias("piece"), (x * F.col("width")).alias("x"), (y * north).alias("y"),
+                                                      ((end_x - x) * F.col("width")).alias("dx"), ((end_y - y) * north).alias("dy"))
+        at = rows.join(widths, "sign").withColumns({"at_x": F.col("longitude") * F.col("width"), "at_y": F.col("latitude") * north})
+        return nearest_piece(at.drop("width"), pieces, "sign", reach * 1.001)
+
+    east = F.lit(METRES_PER_DEGREE) * F.cos(F.radians("latitude"))
+    seen = seen.join(signs.select("sign"), "sign").withColumn("east", east)
+    measured, away = in_rings(seen, search, REACHES, f"{work}/places"), F.col("best.away")
     return measured.groupBy("sign", "ref_date").agg(
-        F.sum("n").alias("positions"), F.sum(F.when(F.col("away") > off_route_m, F.col("n")).otherwise(0)).alias("off_route"),
-        F.max("away").alias("max_deviation_m"))
+        F.sum("n").alias("positions"), F.sum(F.when(away > off_route_m, F.col("n")).otherwise(0)).alias("off_route"),
+        F.max(away).alias("max_deviation_m"))

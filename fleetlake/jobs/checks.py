@@ -11,7 +11,9 @@ from fleetlake.jobs.common import Pipeline, given
 from fleetlake.operators import quality
 from fleetlake.operators.filters import is_regular_service, valid_snapshots
 from fleetlake.operators.joins import timetable_stop_ids
-from fleetlake.plans import silver
+from fleetlake.operators.nearest import written
+from fleetlake.plans import gold, silver
+from fleetlake.session import new_run_dir
 
 
 def line_sign_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,12 +130,16 @@ def position_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def table_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per column of every silver and gold table: type, row count and non-null count."""
+    """One row per column of every silver and gold table: type, row count and non-null count.
+
+    Positions are cleaned once and stored; their own profile and that of the facts read them.
+    """
     p = Pipeline(spark, tables_dir)
+    positions = written(p.positions, new_run_dir(spark, "profile"))
     tables = {
         "lines": p.lines.select(*schemas.LINES),
         "line_stops": p.line_stops.select(*schemas.LINE_STOPS),
-        "positions": p.positions.select(*schemas.POSITIONS),
+        "positions": positions.select(*schemas.POSITIONS),
         "routes": p.routes.select(*schemas.ROUTES),
         "stops": p.stops.select(*schemas.STOPS),
         "trips": p.trips.select(*schemas.TRIPS),
@@ -141,7 +147,7 @@ def table_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "shapes": p.shapes.select(*schemas.SHAPES),
         "dim_line": p.dim_line.select(*schemas.DIM_LINE),
         "dim_stop": p.dim_stop.select(*schemas.DIM_STOP),
-        "fact_position": p.fact.select(*schemas.FACT_POSITION),
+        "fact_position": gold.fact_position(positions, p.dim_line).select(*schemas.FACT_POSITION),
     }
     return quality.table_catalog(tables)
 

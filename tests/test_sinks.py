@@ -258,3 +258,17 @@ def test_compaction_keeps_rows_and_cuts_by_time(spark, workdir):
     for name in ("whole", "small", "again"):
         new = spark.read.schema(df.schema).parquet(f"{workdir}/{name}")
         assert new.exceptAll(df).count() == 0 and df.exceptAll(new).count() == 0
+
+
+def test_compacted_files_hold_equally_many_rows(spark, workdir):
+    """One report a year late doesn't leave all others to one file."""
+    start = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    times = [start + dt.timedelta(minutes=k) for k in range(99)] + [start + dt.timedelta(days=365)]
+    rows = spark.createDataFrame([(k, t, start.date()) for k, t in enumerate(times)], "vehicle_id int, snapshot_at timestamp, ref_date date")
+    source = os.path.join(workdir, "many")
+    for part in (0, 1):
+        rows.where(F.col("vehicle_id") % 2 == part).coalesce(1).write.mode("append").partitionBy("ref_date").parquet(source)
+    table = spark.read.schema(rows.schema).parquet(source)
+    assert [tuple(r)[1:] for r in compact_table(table, f"{workdir}/few", "ref_date", "snapshot_at", file_bytes=1).collect()] == [(100, 2, 2)]
+    files = spark.read.parquet(f"{workdir}/few").groupBy(F.input_file_name()).count().collect()
+    assert [r["count"] for r in files] == [50, 50]

@@ -95,3 +95,11 @@ def test_table_column_profile_counts_every_column(spark):
             assert got.rows == len(rows)
             assert got.non_null == sum(r[field.name] is not None for r in rows)
             assert got.data_type == field.dataType.simpleString()
+
+
+def test_table_column_profile_reads_stored_positions(spark):
+    from datasets import tables
+
+    from fleetlake.jobs.checks import table_column_profile
+    plan = table_column_profile(spark, tables("odd"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "vehicle_pos" not in plan

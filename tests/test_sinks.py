@@ -70,6 +70,7 @@ def test_land_raw_round_trip(spark, workdir):
     folder = os.path.join(root, "dataset=posicao", "year=2024", "month=1", "day=2")
     back = spark.read.schema(schemas.POSITION_DOCUMENT).json(folder)
     assert sorted(map(str, back.collect())) == sorted(map(str, rows.select("hr", "l").collect()))
+    assert all(name.endswith(".gz") for name in os.listdir(folder) if not name.startswith((".", "_")))
 
 
 def test_read_schedule_binds_by_name(spark, workdir):

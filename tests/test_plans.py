@@ -1,5 +1,7 @@
 """Physical plan checks: the position build stays native and shuffles once; dimensions are broadcast."""
 
+import re
+
 from datasets import tables
 
 from fleetlake.jobs.common import Pipeline
@@ -19,6 +21,11 @@ def test_positions_plan_is_native_with_one_shuffle(spark):
     assert "WindowGroupLimit" in text
 
 
+def test_entries_of_a_vehicle_are_shuffled_to_one_task(spark):
+    text = plan(silver.positions(read_given_table(spark, tables("sf0.001"), "position_snapshots")))
+    assert re.search(r"Exchange hashpartitioning\(vehicle_id#\d+, _apart#\d+", text)
+
+
 def test_scan_prunes_columns_and_pushes_day_filter(spark):
     p = Pipeline(spark, tables("sf0.001"))
     text = plan(p.lines)

@@ -39,20 +39,22 @@ def written(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def in_rings(rows: DataFrame, search: Callable[[DataFrame, float], DataFrame], sides: Sequence[float], work_dir: str) -> DataFrame:
-    """``rows`` with a column ``best``, what ``search`` found nearest; NULL where the last ring holds nothing either.
+def in_rings(rows: DataFrame, search: Callable[[DataFrame, float], DataFrame], sides: Sequence[float], work_dir: str,
+             kept: Sequence[str] | None = None) -> DataFrame:
+    """``rows``, or their columns ``kept``, with ``best``, what ``search`` found nearest; NULL where the last ring holds nothing either.
 
     ``search(rows, side)`` looks at cells of that side and adds ``best``, a struct whose ``away`` is a distance in the
-    unit of ``sides``. With the last side, cells must reach everything. Each ring is stored under ``work_dir``.
+    unit of ``sides``. With the last side, cells must reach everything. Each ring is stored under ``work_dir``, with the
+    other columns only for rows that go on to the next.
     """
-    done = None
+    done, kept = None, list(kept or rows.columns)
     for ring, side in enumerate(sides):
         settled = F.coalesce(F.col("best.away") <= side, F.lit(False)) | F.lit(ring == len(sides) - 1)
-        found, path = search(rows, side).withColumn("settled", settled), f"{work_dir}/ring={ring}"
-        found = written(found, path)
-        part = found.where("settled").drop("settled")
+        onward = F.when(~settled, F.struct(*rows.columns)).alias("onward")
+        found = written(search(rows, side).select(*kept, "best", onward), f"{work_dir}/ring={ring}")
+        part = found.where("onward is null").drop("onward")
         done = done.unionByName(part) if done else part
-        rows = found.where("not settled").select(rows.columns)
+        rows = found.where("onward is not null").select("onward.*")
         if rows.isEmpty():
             break
     return done
@@ -71,7 +73,7 @@ def with_pieces(rows: DataFrame, pieces: DataFrame, route: str, reach: float) ->
     wide = (F.col("high_x") - F.col("low_x") > MOST_CELLS) | (F.col("high_y") - F.col("low_y") > MOST_CELLS)
     cells = (spans.where(~wide).withColumn("cell_x", F.explode(F.sequence("low_x", "high_x"))).withColumn("cell_y", F.explode(F.sequence("low_y", "high_y")))
              .groupBy(route, "cell_x", "cell_y").agg(F.collect_list("piece").alias("near")))
-    found = (rows.withColumns({"cell_x": cell(F.col("at_x"), side), "cell_y": cell(F.col("at_y"), side)})
+    found = (rows.withColumns({"cell_x": cell(F.col("at_x"), side), "cell_y": cell(F.col("at_y"), side)}).drop("at_x", "at_y")
              .join(cells, [route, "cell_x", "cell_y"], "left").drop("cell_x", "cell_y"))
     far = spans.where(wide)
     if far.isEmpty():

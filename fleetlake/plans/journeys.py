@@ -125,7 +125,7 @@ def route_deviation(positions: DataFrame, trips: DataFrame, shapes: DataFrame, o
 
     east = F.lit(METRES_PER_DEGREE) * F.cos(F.radians("latitude"))
     seen = seen.join(signs.select("sign"), "sign").withColumn("east", east)
-    measured, away = in_rings(seen, search, REACHES, f"{work}/places"), F.col("best.away")
+    measured, away = in_rings(seen, search, REACHES, f"{work}/places", ["sign", "ref_date", "n"]), F.col("best.away")
     return measured.groupBy("sign", "ref_date").agg(
         F.sum("n").alias("positions"), F.sum(F.when(away > off_route_m, F.col("n")).otherwise(0)).alias("off_route"),
         F.max(away).alias("max_deviation_m"))

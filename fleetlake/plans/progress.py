@@ -6,6 +6,8 @@ the pieces of its route near its grid cell; only those far from their route look
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,9 +40,10 @@ def route_pieces(shapes: DataFrame) -> DataFrame:
     return pieces.select("shape_id", "east", "part", "x", "y", "dx", "dy", "length", before.alias("before"))
 
 
-def place_on_routes(places: DataFrame, shapes: DataFrame, work_dir: str) -> DataFrame:
+def place_on_routes(places: DataFrame, shapes: DataFrame, work_dir: str, kept: Sequence[str] | None = None) -> DataFrame:
     """``places``, which have shape_id, latitude and longitude, with distance_m and deviation_m; those whose shape has no points are left out.
 
+    ``kept`` names the columns to return besides; all of ``places`` by default.
     distance_m is the length of the route from its first point to the nearest place on it, deviation_m the way there.
     """
     pieces = written(route_pieces(shapes), f"{work_dir}/pieces")
@@ -53,8 +56,9 @@ def place_on_routes(places: DataFrame, shapes: DataFrame, work_dir: str) -> Data
         at = rows.withColumns({"at_x": F.col("longitude") * east, "at_y": F.col("latitude") * north})
         return nearest_piece(at, pieces, "shape_id", reach + 2 * SAME_METRES)
 
-    return (in_rings(places.join(routes, "shape_id"), search, REACHES, f"{work_dir}/places")
-            .select(*places.columns, "best.distance_m", F.col("best.away").alias("deviation_m")))
+    kept = list(kept or places.columns)
+    return (in_rings(places.join(routes, "shape_id"), search, REACHES, f"{work_dir}/places", kept)
+            .select(*kept, "best.distance_m", F.col("best.away").alias("deviation_m")))
 
 
 def first_trips(trips: DataFrame) -> DataFrame:
@@ -70,9 +74,8 @@ def route_progress(positions: DataFrame, trips: DataFrame, shapes: DataFrame, wo
     """
     rows = (positions.where(is_located() & F.col("vehicle_id").isNotNull() & F.col("snapshot_at").isNotNull())
             .select("vehicle_id", "snapshot_at", "sign", (F.col("direction") - 1).alias("direction"), "latitude", "longitude")
-            .join(first_trips(trips), ["sign", "direction"]))
-    return (place_on_routes(rows, shapes, work_dir)
-            .select("vehicle_id", "snapshot_at", "trip_id", "distance_m", "deviation_m"))
+            .join(first_trips(trips), ["sign", "direction"]).drop("sign", "direction"))
+    return place_on_routes(rows, shapes, work_dir, ["vehicle_id", "snapshot_at", "trip_id"])
 
 
 def trip_stops(trips: DataFrame, stop_times: DataFrame, stops: DataFrame, shapes: DataFrame, work_dir: str) -> DataFrame:
@@ -82,8 +85,7 @@ def trip_stops(trips: DataFrame, stop_times: DataFrame, stops: DataFrame, shapes
     rows = (stop_times.select("trip_id", "stop_sequence", "stop_id").distinct()
             .join(first_trips(trips).select("trip_id", "shape_id"), "trip_id").join(located, "stop_id")
             .select("trip_id", "shape_id", "stop_sequence", "stop_id", "place.*"))
-    return (place_on_routes(rows, shapes, work_dir)
-            .select("trip_id", "stop_sequence", "stop_id", "distance_m"))
+    return place_on_routes(rows, shapes, work_dir, ["trip_id", "stop_sequence", "stop_id"]).drop("deviation_m")
 
 
 def stop_passages(progress: DataFrame, stops: DataFrame, max_gap_minutes: int = 10) -> DataFrame:

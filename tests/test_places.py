@@ -119,6 +119,15 @@ def test_places_keep_their_own_columns(spark, workdir):
     assert "Exchange" not in plan and "Join" not in plan
 
 
+def test_only_places_that_look_further_are_stored_whole(spark, workdir):
+    shapes = spark.createDataFrame([(1, 0.0, 0.0, 1), (1, 0.0, 0.01, 2)], "shape_id int, latitude double, longitude double, point_sequence int")
+    places = spark.createDataFrame([("near", 1, 0.0, 0.001), ("far", 1, 5.0, 0.0)], "bus string, shape_id int, latitude double, longitude double")
+    assert progress.place_on_routes(places, shapes, f"{workdir}/p", ["bus"]).columns == ["bus", "distance_m", "deviation_m"]
+    stored = spark.read.parquet(f"{workdir}/p/places/ring=0")
+    assert stored.columns == ["bus", "best", "onward"]
+    assert {r.bus: r.onward and r.onward.latitude for r in stored.collect()} == {"near": None, "far": 5.0}
+
+
 def brute_passages(pipeline, followed):
     lines, leading = shape_lines(pipeline), {t.trip_id: t for t in leading_trips(pipeline).values()}
     located = {}

@@ -13,13 +13,17 @@ Each block decodes by itself, and all its checkpoints at once by table lookups.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm.storage import stored
 from fleetlake.llm.tokens import encoder
-from fleetlake.llm.words import map_steps, steps
+from fleetlake.llm.words import steps
 
 MAX_BITS, CHECKPOINT = 18, 256
 
@@ -110,40 +114,62 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
     spark = docs.sparkSession
 
-    def count(step):
-        found = encoder(tokenizer).counts(step.column("text"))
-        found[end_id] += step.num_rows
-        ids = np.flatnonzero(found)
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found[ids])], ["id", "n"])
-
-    counted = map_steps(docs.select("text"), "text", count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
-    rows = counted.collect()  # one row for each id of the vocabulary at most
-    counts = np.zeros(max([end_id, *(r["id"] for r in rows)]) + 1, np.int64)
-    counts[[r["id"] for r in rows]] = [r["n"] for r in rows]
-    lengths = code_lengths(counts)
-    codes = canonical_codes(lengths)
-    spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
-
-    def run(batches):
+    def encode(batches):
         first = 0
         for step in steps(batches, "text"):
             ids, bounds = encoder(tokenizer).encode(step.column("text"), end_id)
-            cuts = np.searchsorted(bounds, np.arange(0, bounds[-1] + block_ids, block_ids)).clip(0, step.num_rows)
+            cuts = np.unique(np.searchsorted(bounds, np.arange(0, bounds[-1] + block_ids, block_ids)).clip(0, step.num_rows))
             out = []
-            for a, b in zip(np.unique(cuts)[:-1], np.unique(cuts)[1:]):
+            for a, b in pairwise(cuts):
                 own = ids[bounds[a]:bounds[b]]
-                bits, offsets = encode_ids(own, lengths, codes)
-                out.append({"part": step.column("part")[0].as_py(), "first": first, "bits": bits, "offsets": offsets,
-                            "doc_ids": step.column("doc_id")[a:b].to_pylist(), "lengths": np.diff(bounds[a:b + 1])})
+                out.append({"part": step.column("part")[0].as_py(), "first": first, "doc_ids": step.column("doc_id")[a:b].to_pylist(),
+                            "lengths": np.diff(bounds[a:b + 1]), "ids": own.astype("<u2" if own.max() < 1 << 16 else "<u4").tobytes()})
                 first += len(own)
             yield pa.RecordBatch.from_pylist(out, pa.schema([
                 ("part", pa.int32()), ("first", pa.int64()), ("doc_ids", pa.list_(step.column("doc_id").type)),
-                ("lengths", pa.list_(pa.int64())), ("offsets", pa.list_(pa.int64())), ("bits", pa.binary())]))
+                ("lengths", pa.list_(pa.int64())), ("ids", pa.binary())]))
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered = ordered.withColumn("part", F.spark_partition_id())
-    (ordered.mapInArrow(run, f"part int, first long, doc_ids array<{dict(ordered.dtypes)['doc_id']}>, lengths array<long>, "
-                             "offsets array<long>, bits binary").write.parquet(f"{path}/blocks"))
+    place = f"part int, first long, doc_ids array<{dict(ordered.dtypes)['doc_id']}>, lengths array<long>"
+    # The code needs the counts of all ids before the first one is written, so plain ids are kept: texts are encoded once.
+    blocks = stored(ordered.mapInArrow(encode, f"{place}, ids binary"), "token-ids")
+
+    def count(batches):
+        found = np.zeros(0, np.int64)
+        for batch in batches:
+            for r in range(batch.num_rows):
+                own = np.bincount(_block_ids(batch, r))
+                if len(own) > len(found):
+                    own, found = found, own
+                found[:len(own)] += own
+        ids = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(found[ids])], ["id", "n"])
+
+    counted = blocks.select("lengths", "ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    rows = counted.collect()  # one row for each id of the vocabulary at most
+    counts = np.zeros(max([end_id, *(r["id"] for r in rows)]) + 1, np.int64)
+    counts[[r["id"] for r in rows]] = [r["n"] for r in rows]
+    lengths = code_lengths(counts)
+    codes = canonical_codes(lengths)
+    spark.createDataFrame([(lengths.tobytes(),)], "lengths binary").coalesce(1).write.parquet(f"{path}/code")
+
+    def compress(batches):
+        for batch in batches:
+            for r in range(batch.num_rows):
+                bits, offsets = encode_ids(_block_ids(batch, r), lengths, codes)
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c)[r:r + 1] for c in ("part", "first", "doc_ids", "lengths")),
+                     pa.array([offsets], pa.list_(pa.int64())), pa.array([bits], pa.binary())],
+                    ["part", "first", "doc_ids", "lengths", "offsets", "bits"])
+
+    blocks.mapInArrow(compress, f"{place}, offsets array<long>, bits binary").write.parquet(f"{path}/blocks")
+
+
+def _block_ids(batch: pa.RecordBatch, row: int) -> np.ndarray:
+    """The plain ids of a block, stored in two or four bytes each."""
+    data, count = batch.column("ids")[row].as_buffer(), pc.sum(batch.column("lengths")[row].values).as_py()
+    return np.frombuffer(data, f"<u{len(data) // count}")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

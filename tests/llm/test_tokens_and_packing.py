@@ -63,6 +63,26 @@ def test_token_files_round_trip(spark, vocabulary, odd_docs, workdir):
     assert huffman.read_token_files(spark, f"{workdir}/none").count() == 0
 
 
+def test_token_files_encode_each_text_once(spark, vocabulary, workdir, monkeypatch):
+    seen, own = spark.sparkContext.accumulator(0), huffman.encoder
+
+    class Counting:
+        def __init__(self, path):
+            self.path = path
+
+        def __getattr__(self, name):
+            def call(texts, *rest):
+                seen.add(len(texts))
+                return getattr(own(self.path), name)(texts, *rest)
+            return call
+
+    monkeypatch.setattr(huffman, "encoder", Counting)
+    docs = spark.createDataFrame([(k, f"text {k}") for k in range(50)], "doc_id long, text string")
+    huffman.write_token_files(docs, f"{workdir}/files", vocabulary)
+    assert seen.value == 50
+    assert huffman.read_token_files(spark, f"{workdir}/files").count() == 50
+
+
 def test_ids_of_all_letters_before_marks(vocabulary):
     """Letters that normalisation or lower case takes apart must not be split from what follows."""
     words = WordEncoder(vocabulary)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import string
 import zlib
 from collections import Counter
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -45,6 +46,24 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs & (1 << HASH_BITS) - 1, np.searchsorted(pairs, np.arange(len(words.bounds)) << HASH_BITS)
 
 
+def numbered(values: np.ndarray, step: int = 1 << 18) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct, counts, numbers): the distinct values in ascending order, how often each occurs and which one stands at each place.
+
+    Numbers are 32-bit and found step by step, as the driver holds the words of all labelled texts at once.
+    """
+    distinct, counts = np.unique(values, return_counts=True)
+    numbers = np.empty(len(values), np.int32)
+    for a in range(0, len(values), step):
+        numbers[a:a + step] = np.searchsorted(distinct, values[a:a + step])
+    return distinct, counts, numbers
+
+
+def kept_bounds(keep: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts once only the marked elements are left."""
+    sizes = (np.count_nonzero(keep[a:b]) for a, b in pairwise(bounds))
+    return np.concatenate([[0], np.cumsum(np.fromiter(sizes, np.int64, len(bounds) - 1))])
+
+
 class FactorizationMachine(NamedTuple):
     """``words`` are the hashes with a weight, ascending."""
 
@@ -75,10 +94,10 @@ def learn(hashes: np.ndarray, bounds: np.ndarray, labels: np.ndarray, epochs: in
 
     Words found in fewer than ``MIN_DOCS`` texts are left out. Without both labels the score is constant.
     """
-    words, at, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    words, counts, at = numbered(hashes)
     often = counts >= MIN_DOCS
     keep = often[at]
-    at, bounds = (np.cumsum(often) - 1)[at[keep]], np.concatenate([[0], np.cumsum(keep)])[bounds]
+    at, bounds = (np.cumsum(often, dtype=np.int32) - 1)[at[keep]], kept_bounds(keep, bounds)
     words, random = words[often], np.random.default_rng(seed)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
     model = FactorizationMachine(float(np.log(share / (1 - share))), words, np.zeros(len(words)),
@@ -127,19 +146,21 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int =
     found = map_steps(labelled_sample(docs, labels, label, rows), "text", run, "label int, doc_id long, words array<int>")
     table = found.toArrow().sort_by("doc_id")
     lists = table["words"].combine_chunks()
-    # Numbered from 0, the words need a count each, not one for every possible hash.
-    words, numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     bounds, target = lists.offsets.to_numpy().astype(np.int64), table["label"].to_numpy().astype(float)
+    # Numbered from 0, the words need a count each, not one for every possible hash.
+    words, counts, numbers = numbered(lists.flatten().to_numpy())
     del table, lists
-    numbers, bounds, target = _without_copies(numbers.astype(np.int32), bounds - bounds[0], target)
+    pa.default_memory_pool().release_unused()
+    numbers, bounds, target = _without_copies(numbers, counts, bounds - bounds[0], target)
     return learn(words[numbers], bounds, target)
 
 
-def _without_copies(hashes: np.ndarray, bounds: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _without_copies(words: np.ndarray, counts: np.ndarray, bounds: np.ndarray,
+                    labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Leaves out texts that share half of their ten rarest words with one earlier text."""
-    counts, keep, owner = np.bincount(hashes, minlength=1), np.ones(len(labels), bool), {}
+    keep, owner = np.ones(len(labels), bool), {}
     for k in range(len(labels)):
-        own = hashes[bounds[k]:bounds[k + 1]]
+        own = words[bounds[k]:bounds[k + 1]]
         own = own[counts[own] > 1]
         rare = own[np.argsort(counts[own], kind="stable")[:10]].tolist()
         shared = Counter(owner[w] for w in rare if w in owner).most_common(1)
@@ -147,7 +168,7 @@ def _without_copies(hashes: np.ndarray, bounds: np.ndarray, labels: np.ndarray)
         for w in rare:
             owner.setdefault(w, k)
     inner = np.repeat(keep, np.diff(bounds))
-    return hashes[inner], np.concatenate([[0], np.cumsum(np.diff(bounds)[keep])]), labels[keep]
+    return words[inner], np.concatenate([[0], np.cumsum(np.diff(bounds)[keep])]), labels[keep]
 
 
 def score(docs: DataFrame, model: FactorizationMachine, column: str = "score") -> DataFrame:

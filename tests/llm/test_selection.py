@@ -1,6 +1,7 @@
 """Mixing, near duplicates, boilerplate lines, toxicity and quality on small made-up rows."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -166,6 +167,16 @@ def test_toxicity_learns_words_and_pairs(spark, odd_docs):
     assert toxicity.train(docs, labels.limit(0)).words.size == 0
 
 
+def test_toxicity_learns_in_little_memory():
+    random = np.random.default_rng(3)
+    hashes, bounds = random.integers(0, 5000, 1_000_000, dtype=np.int32), np.arange(0, 1_000_001, 500)
+    tracemalloc.start()
+    toxicity.learn(hashes, bounds, np.arange(2000) % 2.0, epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * hashes.nbytes
+
+
 def test_quality_counts_and_monotone_trees(spark, odd_docs):
     text = "a b c d e f g h i\nx #\nx #\n a b c d e f g h j | é"
     counts = quality.text_counts(pa.array([None, text, ""]))

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from fleetlake import schemas
 from fleetlake.functions.times import capture_time_from_name, utc_date
-from fleetlake.sources.tables import path_exists
+from fleetlake.sources.tables import grouped_listing, path_exists
 
 
 # Stands for a value that is not there; no text of a feed can be it.
@@ -52,8 +52,9 @@ def read_position_documents(spark: SparkSession, path: str, dataset: str = "posi
     the declared nested schema become NULL (a quoted vehicle id, for example);
     a truncated document gives NULL ``hr`` and ``l``.
     """
-    raw = (spark.read.schema(schemas.POSITION_DOCUMENT).option("mode", "PERMISSIVE")
-           .option("recursiveFileLookup", "true").json(path))
+    with grouped_listing(spark):
+        raw = (spark.read.schema(schemas.POSITION_DOCUMENT).option("mode", "PERMISSIVE")
+               .option("recursiveFileLookup", "true").json(path))
     return with_landing(raw, dataset)
 
 
@@ -72,7 +73,8 @@ def read_fetched_documents(spark: SparkSession, path: str, item_schema: StructTy
 
     ``fetched_us`` is the fetch time in epoch microseconds. Further ``key=value`` folders, such as the search term, become text columns.
     """
-    docs = spark.read.text(path)
+    with grouped_listing(spark):
+        docs = spark.read.text(path)
     if "fetched_us" not in docs.columns:
         return spark.createDataFrame([], StructType([*item_schema.fields]).add("fetched_at", "timestamp").add("search_term", "string"))
     keys = [F.col(c).cast("string").alias(c) for c in docs.columns if c not in ("value", "fetched_us")]
@@ -96,7 +98,8 @@ def _whole_files(spark: SparkSession, path: str, partitioned: bool) -> DataFrame
     reader = spark.read.option("wholetext", "true")
     if not partitioned:
         reader = reader.option("recursiveFileLookup", "true")
-    return reader.text(path)
+    with grouped_listing(spark):
+        return reader.text(path)
 
 
 def read_array_documents(spark: SparkSession, path: str, item_schema: StructType = schemas.CATALOG_HIT,
@@ -163,9 +166,10 @@ def read_latest_snapshot(spark: SparkSession, directory: str, dataset: str = "po
     empty = spark.createDataFrame([], schemas.POSITION_SNAPSHOT)
     if not path_exists(spark, directory):
         return empty
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", pattern).load(directory)
-               .select("path", "modificationTime"))
+    with grouped_listing(spark):
+        listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                   .option("pathGlobFilter", pattern).load(directory)
+                   .select("path", "modificationTime"))
     newest = listing.orderBy(landing_time("path", "modificationTime").desc(), F.col("path").desc()).limit(1).collect()
     if not newest:
         return empty

@@ -11,7 +11,7 @@ from fleetlake import schemas
 from fleetlake.operators.joins import new_rows
 from fleetlake.sinks.writers import compact_table, insert_missing, land_raw, replace_table, write_snapshot
 from fleetlake.sources import feeds
-from fleetlake.sources.tables import read_partition, read_table, read_with_fallback
+from fleetlake.sources.tables import LISTING_TASKS, read_partition, read_table, read_with_fallback
 
 
 def keys(spark, values):
@@ -273,3 +273,15 @@ def test_compacted_files_hold_equally_many_rows(spark, workdir):
     assert [tuple(r)[1:] for r in compact_table(table, f"{workdir}/few", "ref_date", "snapshot_at", file_bytes=1).collect()] == [(100, 2, 2)]
     files = spark.read.parquet(f"{workdir}/few").groupBy(F.input_file_name()).count().collect()
     assert [r["count"] for r in files] == [50, 50]
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, workdir):
+    spark.range(60).selectExpr("id", "id AS folder").write.partitionBy("folder").parquet(f"{workdir}/t")
+    before, sc = spark.conf.get(LISTING_TASKS, None), spark.sparkContext
+    sc.setJobGroup(workdir, "lists folders")
+    table = read_table(spark, f"{workdir}/t", schema="id long, folder int")
+    jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup(workdir)]
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tasks = [sc.statusTracker().getStageInfo(s).numTasks for j in jobs for s in j.stageIds]
+    assert tasks and max(tasks) <= 4 * sc.defaultParallelism
+    assert table.count() == 60 and spark.conf.get(LISTING_TASKS, None) == before

@@ -225,7 +225,7 @@ def linkable(member: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
 
 
 def _similar_in_blocks(member: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """All similar pairs (a, b) of different classes that share a band in ``member`` (first, size, class_id, band, code).
+    """Pairs (a, b) of classes with similar texts that share a band in ``member`` (first, size, class_id, band, code).
 
     Texts of a band's largest class meet only those of its other classes.
     """
@@ -248,38 +248,40 @@ def _similar_in_blocks(member: DataFrame, texts: DataFrame, threshold: float) ->
 
     def run(cell: pa.Table) -> pa.Table:
         texts = [np.frombuffer(x.as_buffer(), np.uint32) for x in cell.column("shingles")]
-        ids, of = cell.column("first").to_numpy(), cell.column("class_id").to_numpy()
+        of = cell.column("class_id").to_numpy()
         size, common = np.array([len(t) for t in texts]), common_shingles(texts)
         alike = common >= threshold * (size[:, None] + size - common)
         a, b = np.nonzero(alike & (of[:, None] > of))
-        return pa.table({"a": ids[a], "b": ids[b]})
+        return pa.table({"a": of[a], "b": of[b]}).group_by(["a", "b"]).aggregate([])
 
     return (cells.join(texts.withColumnRenamed("doc_id", "first"), "first").groupBy("band", "code", "i", "j")
             .applyInArrow(run, "a long, b long"))
 
 
+def _lead_on(links: DataFrame) -> bool:
+    """Whether some id in ``links`` (a, b) leads to several others, or to one that leads further."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("out"), F.lit(0).alias("met"))
+    ends = ends.union(links.select("b", F.lit(0), F.lit(1))).groupBy("id").agg(F.sum("out").alias("out"), F.max("met").alias("met"))
+    return ends.where("out > 1 or (out = 1 and met = 1)").agg(F.count("*")).first()[0] > 0
+
+
 def link_classes(links: DataFrame) -> DataFrame:
-    """(id, class_id) of every id in ``links`` (a, b); the class is the smallest id that links lead to.
+    """(id, class_id) of every id in ``links`` (a, b) but the classes' own; the class is the smallest id that links lead to.
 
-    Alternates two steps until nothing changes: neighbours move to their smallest common neighbour, first those
-    with larger ids, then the others. Chains of n links take about log n rounds.
+    Alternates two steps until every id leads straight to its class: neighbours move to their smallest
+    common neighbour, first those with larger ids, then the others. Chains of n links take about log n rounds, links
+    that lead there from the start take none.
     """
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links")
-    before = None
-    while True:
-        both = links.union(links.select("b", "a"))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).select(F.col("a").alias("of"), F.least("a", "low").alias("low"))
-        large = (both.join(low, F.col("a") == F.col("of")).where("b > a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+    while _lead_on(links):
+        low = (links.union(links.select("b", "a")).groupBy("a").agg(F.min("b").alias("low"))
+               .select(F.col("a").alias("of"), F.least("a", "low").alias("low")))
+        large = links.join(low, F.col("b") == F.col("of")).select("a", F.col("low").alias("b"))
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = (large.join(low.withColumnRenamed("a", "of"), F.col("a") == F.col("of")).where("b > low")
                  .select(F.col("b").alias("a"), F.col("low").alias("b")))
-        links = stored(small.union(low.select("a", F.col("low").alias("b"))).where("a > b").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
-    return links.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("id"), F.col("b").alias("class_id"))
+        links = stored(small.union(low.select("a", F.col("low").alias("b"))).distinct(), "links")
+    return links.select(F.col("a").alias("id"), F.col("b").alias("class_id"))
 
 
 def listed(rows: DataFrame, ids: DataFrame) -> DataFrame:
@@ -326,7 +328,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, rows: int = ROWS, b
     # Once some texts are out, others share less with the rest.
     for _ in range(2):
         member = linkable(member, texts, threshold)
-    classes = link_classes(links.union(_similar_in_blocks(member, texts, threshold)))
+    classes = link_classes(classes.toDF("a", "b").union(_similar_in_blocks(member, texts, threshold)))
     named = (first.select("key", "first").join(classes, F.col("first") == F.col("id"), "left")
              .select("key", F.coalesce("class_id", "first").alias("class_id")))
     found = (signed.select("doc_id", "key").join(named, "key").groupBy(F.col("doc_id").alias("_id"))

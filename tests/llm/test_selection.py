@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetlake.llm import lines, mixing, near, quality, toxicity
+from fleetlake.llm.storage import stored
 
 
 def test_targets_are_shared_again_above_the_limit():
@@ -62,6 +63,16 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert near.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_are_followed_only_until_they_lead_to_classes(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(near, "stored", lambda df, name: written.append(name) or stored(df, name))
+    classes = lambda links: dict(near.link_classes(spark.createDataFrame(links, "a long, b long")).collect())
+    assert classes([(3, 1), (1, 2), (5, 4), (5, 4), (6, 6)]) == {2: 1, 3: 1, 5: 4} and len(written) == 1
+    assert classes([]) == {} and len(written) == 2
+    chain = [(k, k + 1) for k in range(9)] + [(20, 19), (20, 11), (19, 30), (12, 30)]
+    assert classes(chain) == {k: 0 for k in range(1, 10)} | {k: 11 for k in (12, 19, 20, 30)}
+
+
 def test_near_copies_are_found_among_texts_with_a_long_shared_passage(spark):
     random.seed(5)
     words = lambda n: [str(random.random()) for _ in range(n)]

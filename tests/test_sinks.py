@@ -285,3 +285,27 @@ def test_many_folders_are_listed_in_few_tasks(spark, workdir):
     tasks = [sc.statusTracker().getStageInfo(s).numTasks for j in jobs for s in j.stageIds]
     assert tasks and max(tasks) <= 4 * sc.defaultParallelism
     assert table.count() == 60 and spark.conf.get(LISTING_TASKS, None) == before
+
+
+def test_compaction_reads_a_table_twice(spark, workdir):
+    """Once to count its rows and once to write them; the new files are only listed."""
+    schema, start = "vehicle_id int, snapshot_at timestamp, ref_date date", dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    source, reads = os.path.join(workdir, "many"), spark.sparkContext.accumulator(0)
+    rows = spark.createDataFrame([(k, start + dt.timedelta(minutes=k), start.date()) for k in range(50)], schema)
+    rows.repartition(5).write.partitionBy("ref_date").parquet(source)
+
+    def seen(vehicle):
+        reads.add(1)
+        return vehicle
+
+    table = spark.read.schema(schema).parquet(source)
+    counted = table.where(F.udf(seen, "int")("vehicle_id") >= 0)
+    assert [tuple(r)[1:] for r in compact_table(counted, f"{workdir}/few", "ref_date", "snapshot_at").collect()] == [(50, 5, 1)]
+    assert reads.value == 2 * 50
+
+
+def test_compaction_of_a_table_without_rows(spark, workdir):
+    schema = "vehicle_id int, snapshot_at timestamp, ref_date date"
+    spark.createDataFrame([], schema).write.partitionBy("ref_date").parquet(f"{workdir}/none")
+    assert compact_table(spark.read.schema(schema).parquet(f"{workdir}/none"), f"{workdir}/new", "ref_date", "snapshot_at").collect() == []
+    assert spark.read.schema(schema).parquet(f"{workdir}/new").count() == 0

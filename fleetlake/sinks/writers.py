archive_replay: poll documents are archived without being sorted

Symptom: each task that writes the archive holds all of its documents as text before it writes one, and spills them to disk where they don't fit.
Evidence: Spark sorts rows by day folder before a partitioned write; 740 polls, 65 MB as stored, took 386 MB in one task, so larger inputs to a task no longer fit into its share of memory.
Fix: the archive writer keeps a file open for each of up to 32 days in a task, so documents pass straight through; documents of any further days are sorted as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1095 -> 985 s, shuffle 3.60 -> 3.55 GB, spill 0.36 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5740 -> 5264 s, shuffle 22.22 -> 21.29 GB, spill 4.96 -> 0.00 GB, read 13.84 -> 13.87 GB, longest task 68 -> 78 s, peak JVM execution memory of a task 772 -> 470 MB; with hot keys, at 1 GB of input CPU 1111 -> 1055 s, shuffle 3.61 -> 3.55 GB, spill 0.34 -> 0.00 GB, read 2.28 -> 2.28 GB, longest task 42 -> 36 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,7 +7,9 @@ idempotent, so a retried or replayed batch inserts only what is still missing.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,24 @@ from fleetlake.operators.joins import new_rows
 from fleetlake.sources.tables import FILE_LISTING, path_exists, read_table, read_with_fallback
 
 ARCHIVE_PARTITIONS = ["dataset", "year", "month", "day"]
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_unsorted = Lock()
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession, folders: int = 32) -> Iterator[None]:
+    """Writers inside keep a file open for each of up to ``folders`` partition folders in a task, so rows pass straight through.
+
+    Spark otherwise sorts a task's rows by folder first, which holds them all in memory, or on disk where they don't
+    fit. Rows of any further folders are still sorted. The session's setting is back in place afterwards.
+    """
+    with _unsorted:
+        before = spark.conf.get(OPEN_FILES)
+        spark.conf.set(OPEN_FILES, str(max(int(before), folders)))
+        try:
+            yield
+        finally:
+            spark.conf.set(OPEN_FILES, before)
 
 
 def archive_rows(df: DataFrame, dataset: str, payload: Sequence[str], dated_by: str,
@@ -36,8 +56,10 @@ def archive_rows(df: DataFrame, dataset: str, payload: Sequence[str], dated_by:
 def land_raw(df: DataFrame, root: str, dataset: str, payload: Sequence[str], dated_by: str,
              landing: Sequence[str] = ()) -> None:
     """Appends raw payloads as compressed JSON lines under ``root/dataset=/year=/month=/day=`` (UTC capture date)."""
-    (archive_rows(df, dataset, payload, dated_by, landing).write.mode("append")
-     .partitionBy(*ARCHIVE_PARTITIONS).text(root, compression="gzip"))
+    rows = archive_rows(df, dataset, payload, dated_by, landing)
+    # Documents are large and a task has those of few days.
+    with unsorted_writes(df.sparkSession):
+        rows.write.mode("append").partitionBy(*ARCHIVE_PARTITIONS).text(root, compression="gzip")
 
 
 def replace_table(df: DataFrame, path: str, files: int | None = None,

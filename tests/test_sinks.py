@@ -5,11 +5,12 @@ import os
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetlake import schemas
 from fleetlake.operators.joins import new_rows
-from fleetlake.sinks.writers import compact_table, insert_missing, land_raw, replace_table, write_snapshot
+from fleetlake.sinks.writers import OPEN_FILES, compact_table, insert_missing, land_raw, replace_table, write_snapshot
 from fleetlake.sources import feeds
 from fleetlake.sources.tables import LISTING_TASKS, read_partition, read_table, read_with_fallback
 
@@ -309,3 +310,18 @@ def test_compaction_of_a_table_without_rows(spark, workdir):
     spark.createDataFrame([], schema).write.partitionBy("ref_date").parquet(f"{workdir}/none")
     assert compact_table(spark.read.schema(schema).parquet(f"{workdir}/none"), f"{workdir}/new", "ref_date", "snapshot_at").collect() == []
     assert spark.read.schema(schema).parquet(f"{workdir}/new").count() == 0
+
+
+def test_archive_passes_documents_on_unsorted(spark, workdir, monkeypatch):
+    """Also with more days in a task than it keeps files open for, with a missing time, and with repeated documents."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS by_day (v INT, day INT) USING parquet PARTITIONED BY (day) LOCATION '{workdir}/by_day'")
+    plan, write, plans = "EXPLAIN INSERT INTO by_day SELECT CAST(id AS INT), CAST(id % 3 AS INT) FROM range(9)", DataFrameWriter.text, []
+    monkeypatch.setattr(DataFrameWriter, "text", lambda self, *a, **k: (plans.append(spark.sql(plan).first()[0]), write(self, *a, **k)))
+    start, before = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc), spark.conf.get(OPEN_FILES)
+    rows = [(f"{k:03d}", start + dt.timedelta(days=k % 50) if k % 60 else None) for k in range(120)]
+    docs = spark.createDataFrame([*rows, rows[7]], "hr string, captured_at timestamp").coalesce(1)
+    land_raw(docs, f"{workdir}/archive", "posicao", ["hr"], "captured_at")
+    assert "Sort" in spark.sql(plan).first()[0] and len(plans) == 1 and "Sort" not in plans[0]
+    assert spark.conf.get(OPEN_FILES) == before
+    landed = spark.read.schema("hr string, year int, month int, day int").json(f"{workdir}/archive/dataset=posicao").collect()
+    assert sorted((r.hr, r.year and dt.date(r.year, r.month, r.day)) for r in landed) == sorted((h, t and t.date()) for h, t in [*rows, rows[7]])

@@ -5,12 +5,13 @@ import os
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetlake import schemas
 from fleetlake.operators.joins import new_rows
-from fleetlake.sinks.writers import OPEN_FILES, compact_table, insert_missing, land_raw, replace_table, write_snapshot
+from fleetlake.sinks.writers import OPEN_FILES, STORED_TIMES, compact_table, insert_missing, land_raw, replace_table, write_snapshot
 from fleetlake.sources import feeds
 from fleetlake.sources.tables import LISTING_TASKS, read_partition, read_table, read_with_fallback
 
@@ -325,3 +326,21 @@ def test_archive_passes_documents_on_unsorted(spark, workdir, monkeypatch):
     assert spark.conf.get(OPEN_FILES) == before
     landed = spark.read.schema("hr string, year int, month int, day int").json(f"{workdir}/archive/dataset=posicao").collect()
     assert sorted((r.hr, r.year and dt.date(r.year, r.month, r.day)) for r in landed) == sorted((h, t and t.date()) for h, t in [*rows, rows[7]])
+
+
+def test_later_inserts_skip_stored_rows_of_other_times(spark, workdir):
+    """Stored files tell the range of their times; rows without a time and those stored in the older form are still found."""
+    path, before = os.path.join(workdir, "positions"), spark.conf.get(STORED_TIMES)
+    start = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    schema = "vehicle_id int, snapshot_at timestamp, ref_date date"
+    rows = spark.createDataFrame([(k, start + dt.timedelta(minutes=k), start.date()) for k in range(50)] + [(None, None, None)], schema)
+    rows.where("vehicle_id < 10").write.partitionBy("ref_date").parquet(path)
+    old = {f for _, _, names in os.walk(path) for f in names}
+    for _ in range(2):
+        insert_missing(rows, path, schemas.SNAPSHOT_KEY, ["ref_date"], bound_by="snapshot_at")
+    assert spark.read.schema(schema).parquet(path).exceptAll(rows).count() == 0 and spark.read.parquet(path).count() == 51
+    assert spark.conf.get(STORED_TIMES) == before == "INT96"
+    files = [os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet") and f not in old]
+    times = [ParquetFile(f).metadata.row_group(0).column(1) for f in files if "ref_date=2024" in f]
+    assert [(t.path_in_schema, t.statistics.min, t.statistics.max) for t in times] == [
+        ("snapshot_at", start + dt.timedelta(minutes=10), start + dt.timedelta(minutes=49))]
